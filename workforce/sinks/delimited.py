@@ -30,6 +30,9 @@ def write_delimited(df: DataFrame, path: str, overwrite: bool = False) -> None:
 def read_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a folder written by :func:`write_delimited` with its schema.
 
-    Quoted values may span lines, so each part file is parsed whole.
+    Quoted values may span lines, so each part file is parsed whole. The
+    parser reports an unquoted empty field as ``nullValue``; a sentinel that
+    differs from the empty text keeps a quoted empty field as empty text.
     """
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    options = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": "", "multiLine": "true"}
+    return spark.read.schema(schema).options(**options).csv(path)

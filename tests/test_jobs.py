@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 from bruteforce import positional_rows
-from conftest import as_tuples, data_dir, same_rows
+from helpers import as_tuples, data_dir, same_rows
 
 from workforce.plans import jobs
 from workforce.sinks.delimited import read_delimited

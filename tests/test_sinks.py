@@ -7,7 +7,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 from bruteforce import header_rows
-from conftest import as_tuples, data_dir, duck, same_rows
+from helpers import as_tuples, data_dir, duck, same_rows
 
 from workforce.plans import documents as docs
 from workforce.plans import layout, staging

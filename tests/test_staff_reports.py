@@ -3,7 +3,7 @@
 import json
 
 import pytest
-from conftest import as_tuples, data_dir, duck, same_rows
+from helpers import as_tuples, data_dir, duck, same_rows
 
 from workforce.plans import staff_reports as sr
 

@@ -97,3 +97,26 @@ def counts_to_map(
     return counts.agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct(F.col(key), F.col("count"))))).alias(name)
     )
+
+
+def snapshot(
+    df: DataFrame, key: str = "department", missing_label: str = "(none)", salary_col: str = "salary"
+) -> DataFrame:
+    """One row: total rows, mean salary to two decimals, and rows per key as a map.
+
+    Per key it keeps the row count, the salary sum and the number of salaries,
+    then rolls those up in a second, tiny aggregate: the mean is the total
+    salary over the number of salaries, never a mean of means. A null key is
+    renamed ``missing_label`` so map keys stay unique.
+    """
+    rows = df.select(F.coalesce(F.col(key), F.lit(missing_label)).alias(key), F.col(salary_col).alias("salary"))
+    per_key = rows.groupBy(key).agg(
+        row_count().alias("count"), F.sum("salary").alias("salary_sum"), F.count("salary").alias("salaries")
+    )
+    mean = F.sum("salary_sum") / F.sum("salaries")
+    counts = F.map_from_entries(F.array_sort(F.collect_list(F.struct(F.col(key), F.col("count")))))
+    return per_key.agg(
+        F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("total_records"),
+        F.coalesce(F.round(mean, 2), F.lit(0.0)).alias("avg_salary"),
+        F.coalesce(counts, F.create_map().cast("map<string,bigint>")).alias(f"{key}_counts"),
+    )

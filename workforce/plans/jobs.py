@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce import catalog
+from workforce.operators import aggregates as agg
 from workforce.operators.filters import HIGH_SALARY_THRESHOLD, filter_valid_ids
 from workforce.operators.ordering import sort_by_count
 from workforce.operators.projections import assign_age_band
@@ -17,6 +18,7 @@ from workforce.sinks.delimited import write_delimited
 from workforce.sinks.documents import append_documents
 from workforce.sources import landed
 from workforce.storage import path_exists
+from workforce.plans.landed_reports import DELIMITED_ROWS_SQL
 from workforce.workspace import new_work_dir
 
 EXPLORATION_COLUMNS = ["report", "group_key", "count", "avg_salary", "min_salary", "max_salary"]
@@ -65,6 +67,22 @@ def exploration_reports(rows: DataFrame) -> DataFrame:
     )
 
 
+_BAND_SQL = "CASE WHEN age < 30 THEN 'Young' WHEN age < 50 THEN 'Middle' WHEN age >= 50 THEN 'Senior' END"
+
+EXPLORATION_JOB_SQL = f"""
+WITH parsed AS ({DELIMITED_ROWS_SQL}),
+kept AS (SELECT * FROM parsed WHERE id IS NOT NULL AND id > 0)
+SELECT 'total_records' AS report, NULL::VARCHAR AS group_key, count(*) AS count,
+       NULL::DOUBLE AS avg_salary, NULL::DOUBLE AS min_salary, NULL::DOUBLE AS max_salary FROM kept
+UNION ALL
+SELECT 'department_analysis', department, count(*), avg(salary), min(salary), max(salary) FROM kept GROUP BY department
+UNION ALL
+SELECT 'city_distribution', city, count(*), NULL, NULL, NULL FROM kept GROUP BY city
+UNION ALL
+SELECT 'age_group_analysis', {_BAND_SQL}, count(*), avg(salary), NULL, NULL FROM kept GROUP BY 2
+"""
+
+
 def exploration_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the headerless files, report, and write three result folders.
 
@@ -128,6 +146,16 @@ def export_reports(rows: DataFrame, threshold: float = HIGH_SALARY_THRESHOLD) ->
     return total.unionByName(high).unionByName(summary)
 
 
+EXPORT_JOB_SQL = f"""
+WITH parsed AS ({DELIMITED_ROWS_SQL})
+SELECT 'total' AS report, NULL::VARCHAR AS group_key, count(id) AS count, NULL::DOUBLE AS avg_salary FROM parsed
+UNION ALL
+SELECT 'high_salary_count', NULL, count(id), NULL FROM parsed WHERE salary > 50000
+UNION ALL
+SELECT 'department_summary', department, count(id), avg(salary) FROM parsed GROUP BY department
+"""
+
+
 def export_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report keyed totals and send the department summary to two sinks.
 
@@ -145,6 +173,38 @@ def export_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     summary = reports.where(F.col("report") == "department_summary").select(
         F.col("group_key").alias("department"), F.col("count").alias("emp_count"), "avg_salary"
     )
+    send_to_both(summary, collection, folder)
+    return reports.select(*EXPORT_COLUMNS)
+
+
+def send_to_both(summary: DataFrame, collection: str, folder: str) -> None:
+    """Append ``summary`` to a document collection and write it as a delimited folder.
+
+    The folder target is checked before anything is appended, so a retry that
+    would fail on an existing folder cannot leave duplicate documents behind.
+    """
+    spark = summary.sparkSession
+    if path_exists(spark, folder):
+        raise FileExistsError(f"result folder already exists: {folder}")
     append_documents(summary, collection)
     write_delimited(summary, folder)
-    return reports.select(*EXPORT_COLUMNS)
+
+
+FANOUT_DEPARTMENT_SUMMARY_SQL = """
+SELECT department, count(id) AS emp_count, avg(salary) AS avg_salary FROM staff GROUP BY department
+"""
+
+
+def fanout_department_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compute the department summary once and send identical copies to two sinks.
+
+    The summary is stored once, then appended to the ``results`` collection
+    and written to the ``department_summary`` delimited folder from that
+    stored copy, so both sinks receive exactly the same rows.
+    """
+    out = out_dir or new_work_dir(spark, "fanout")
+    staff = catalog.staff(spark, data_dir)
+    summary = agg.salary_stats(staff, "department", count_name="emp_count", count_column="id", extremes=None)
+    stored = _store(summary, f"{out}/summary")
+    send_to_both(stored, f"{out}/results", f"{out}/department_summary")
+    return stored

@@ -359,28 +359,9 @@ def counts_to_map(spark: SparkSession, data_dir: str, missing_label: str = "(non
 def summary_snapshot(
     spark: SparkSession, data_dir: str, at: dt.datetime | None = None, missing_label: str = "(none)"
 ) -> DataFrame:
-    """The dashboard snapshot in one scan: total rows, mean salary, rows per department, time.
-
-    Per department it keeps the row count, the salary sum and the number of
-    salaries, then rolls those up; the mean is the total salary over the number
-    of salaries, never a mean of means.
-    """
-    rows = _staff(spark, data_dir).select(
-        F.coalesce(F.col("department"), F.lit(missing_label)).alias("department"), "salary"
-    )
-    per_department = rows.groupBy("department").agg(
-        F.count(F.lit(1)).alias("count"), F.sum("salary").alias("salary_sum"), F.count("salary").alias("salaries")
-    )
-    mean = F.sum("salary_sum") / F.sum("salaries")
-    return per_department.agg(
-        F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("total_records"),
-        F.coalesce(F.round(mean, 2), F.lit(0.0)).alias("avg_salary"),
-        F.coalesce(
-            F.map_from_entries(F.array_sort(F.collect_list(F.struct("department", "count")))),
-            F.create_map().cast("map<string,bigint>"),
-        ).alias("department_counts"),
-        _report_time(at).alias("last_update"),
-    )
+    """The dashboard snapshot in one scan: total rows, mean salary, rows per department, time."""
+    snap = agg.snapshot(_staff(spark, data_dir), "department", missing_label)
+    return snap.select("total_records", "avg_salary", "department_counts", _report_time(at).alias("last_update"))
 
 
 def records_to_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ from bruteforce import positional_rows
 from helpers import as_tuples, data_dir, same_rows
 
 from workforce.plans import jobs
+from workforce.schemas import RESULT_DOCUMENT_SCHEMA
 from workforce.sinks.delimited import read_delimited
+from workforce.sinks.documents import read_collection
 
 
 def _band(age):
@@ -81,7 +83,7 @@ def test_export_job(spark, scratch, scale):
     assert got.columns == jobs.EXPORT_COLUMNS
     same_rows(as_tuples(got), expected_export(folder))
     summary = [(r[1], r[2], r[3]) for r in as_tuples(got) if r[0] == "department_summary"]
-    docs = spark.read.schema("department STRING, emp_count BIGINT, avg_salary DOUBLE").json(os.path.join(out, "results"))
+    docs = read_collection(spark, os.path.join(out, "results"), RESULT_DOCUMENT_SCHEMA)
     same_rows(as_tuples(docs), summary)
     folder_rows = read_delimited(spark, os.path.join(out, "mongodb_analysis"), "department STRING, emp_count BIGINT, avg_salary DOUBLE")
     same_rows(as_tuples(folder_rows), summary)

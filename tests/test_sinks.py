@@ -140,10 +140,10 @@ def test_append_documents_inserts_only(spark, scratch):
         (s[0], s[1], s[2], s[5], s[4], s[3], s[6].isoformat() if s[6] else None) for s in staff
     )
     assert new == want
-    from workforce.sinks.documents import append_documents, as_documents
+    from workforce.sinks.documents import append_documents, as_documents, read_collection
 
     append_documents(as_documents(spark.createDataFrame(staff[:3], EMPLOYEE_SCHEMA)), path)
-    assert spark.read.schema(after.schema).json(path).count() == len(rows) + 3
+    assert read_collection(spark, path).count() == len(rows) + 3
 
 
 def test_document_import_job_counts(spark, scratch):
@@ -152,3 +152,15 @@ def test_document_import_job_counts(spark, scratch):
     before = duck("SELECT count(*) FROM staff_docs", folder)[1][0][0]
     imported = len(header_rows(folder))
     assert tuple(got) == (before, imported, before + imported)
+
+
+def test_json_collection_round_trip(spark, scratch):
+    from workforce.sinks.documents import append_documents, read_collection
+
+    folder = data_dir("odd")
+    path = os.path.join(scratch, "json-collection")
+    source = spark.read.parquet(os.path.join(folder, "staff_docs.parquet"))
+    append_documents(source, path, fmt="json")
+    append_documents(source, path, fmt="json")
+    back = as_tuples(read_collection(spark, path, fmt="json").select(*source.columns))
+    assert Counter(back) == Counter({k: 2 * v for k, v in Counter(as_tuples(source)).items()})

@@ -15,6 +15,7 @@ from workforce.functions.parsing import (
     parse_int,
     parse_long,
     quoted_fields,
+    struct_to_array,
     text_or_null,
 )
 from workforce.functions.records import record_json
@@ -33,6 +34,7 @@ __all__ = [
     "parse_long",
     "quoted_fields",
     "record_json",
+    "struct_to_array",
     "text_or_null",
     "timestamp_text",
 ]

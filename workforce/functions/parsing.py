@@ -35,19 +35,21 @@ def is_blank(cleaned) -> Column:
 
 
 def quoted_fields(cleaned, width: int) -> Column:
-    """Split a CSV line into ``width`` text fields, honouring double quotes.
+    """Parse a CSV line into a struct of ``width`` text fields ``f0``, ``f1``, ..., honouring quotes.
 
     A field that opens with a double quote runs to its closing quote, and a
     doubled quote inside it stands for one quote. Missing fields are null and
-    extra fields are dropped. Returns an array of ``width`` strings.
+    extra fields are dropped. Select the struct once and read its fields in a
+    later projection, so that the line is parsed once per row.
     """
     schema = ", ".join(f"f{i} STRING" for i in range(width))
-    parsed = F.from_csv(
-        _col(cleaned),
-        schema,
-        {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"},
-    )
-    return F.array(*[parsed.getField(f"f{i}") for i in range(width)])
+    return F.from_csv(_col(cleaned), schema, {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"})
+
+
+def struct_to_array(fields, width: int) -> Column:
+    """The fields ``f0 .. f{width-1}`` of a parsed struct as an array."""
+    c = _col(fields)
+    return F.array(*[c.getField(f"f{i}") for i in range(width)])
 
 
 def delimited_fields(cleaned, width: int, sep: str = ",") -> Column:

@@ -1,9 +1,11 @@
-"""Document collections stored as folders of JSON Lines.
+"""Document collections stored as folders of part files.
 
 A collection is appended to, never updated in place: each write adds new part
 files, so existing documents stay unchanged and a rerun adds its documents
-again. The storage format is an argument, so another Spark data source can
-stand in for JSON Lines.
+again. Documents are stored as Parquet by default, which keeps counts in file
+metadata and lets filters skip data; the format is an argument, so JSON Lines
+(``fmt="json"``) or another Spark data source can hold the collection instead.
+Fields are always written and read by name.
 """
 
 import secrets
@@ -16,12 +18,14 @@ from pyspark.sql.types import StructType
 from workforce.schemas import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA
 
 
-def append_documents(df: DataFrame, path: str, fmt: str = "json") -> None:
+def append_documents(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Insert one document per row; fields are written by name."""
     df.write.mode("append").format(fmt).save(path)
 
 
-def read_collection(spark: SparkSession, path: str, schema: StructType = DOCUMENT_SCHEMA, fmt: str = "json") -> DataFrame:
+def read_collection(
+    spark: SparkSession, path: str, schema: StructType = DOCUMENT_SCHEMA, fmt: str = "parquet"
+) -> DataFrame:
     """Every document of a collection, fields matched by name into ``schema``."""
     return spark.read.schema(schema).format(fmt).load(path)
 

@@ -25,6 +25,7 @@ from workforce.functions.parsing import (
     parse_int,
     parse_long,
     quoted_fields,
+    struct_to_array,
     text_or_null,
 )
 from workforce.operators.joins import join_lookup
@@ -45,10 +46,23 @@ FIELD_PARSERS = {
 MAX_HEADER_FIELDS = 32
 
 
+def dataset_files(landed_files: DataFrame, dataset: str) -> tuple[DataFrame, int]:
+    """The paths of every landed file of one dataset, and how many there are."""
+    files = landed_files.where(F.col("dataset") == F.lit(dataset)).select("file_name")
+    return files, files.count()
+
+
 def dataset_lines(landed_files: DataFrame, staff_lines: DataFrame, dataset: str) -> DataFrame:
     """The lines of every landed file of one dataset, retry copies included."""
-    files = landed_files.where(F.col("dataset") == F.lit(dataset)).select("file_name")
-    return join_lookup(staff_lines.select("file_name", "line_no", "line"), files, "file_name", "left_semi")
+    files, count = dataset_files(landed_files, dataset)
+    return lines_of(staff_lines, files, count)
+
+
+def lines_of(staff_lines: DataFrame, files: DataFrame, file_count: int) -> DataFrame:
+    """The lines of the listed files; the file list is broadcast when ``file_count`` allows."""
+    return join_lookup(
+        staff_lines.select("file_name", "line_no", "line"), files, "file_name", "left_semi", rows_at_most=file_count
+    )
 
 
 def _text_lines(lines: DataFrame) -> DataFrame:
@@ -67,9 +81,12 @@ def parse_positional(lines: DataFrame, quoted: bool = True, names: Sequence[str]
     quote; without it every comma splits and quotes are plain text, so a quoted
     value holding a comma shifts the fields after it.
     """
-    split = quoted_fields if quoted else delimited_fields
     text = _text_lines(lines)
-    parts = text.select("file_name", "line_no", split("text", len(names)).alias("f"))
+    if quoted:
+        parsed = text.select("file_name", "line_no", quoted_fields("text", len(names)).alias("s"))
+        parts = parsed.select("file_name", "line_no", struct_to_array("s", len(names)).alias("f"))
+    else:
+        parts = text.select("file_name", "line_no", delimited_fields("text", len(names)).alias("f"))
     return parts.select("file_name", "line_no", *_typed(F.col("f"), names))
 
 
@@ -85,21 +102,31 @@ def scan_delimited_unquoted(
     return parse_positional(dataset_lines(landed_files, staff_lines, dataset), quoted=False)
 
 
-def parse_with_header(lines: DataFrame, names: Sequence[str] = EMPLOYEE_FIELDS + ["hire_date"]) -> DataFrame:
+def _field_arrays(text: DataFrame, width: int, *keep: str) -> DataFrame:
+    parsed = text.select(*keep, quoted_fields("text", width).alias("s"))
+    return parsed.select(*keep, struct_to_array("s", width).alias("f"))
+
+
+def parse_with_header(
+    lines: DataFrame, names: Sequence[str] = EMPLOYEE_FIELDS + ["hire_date"], file_count: int | None = None
+) -> DataFrame:
     """Type the lines of header files, mapping fields by the names on each file's line 1.
 
     Header names compare after trimming, ignoring case. A wanted name missing
-    from a header gives null. Line 1 itself gives no row.
+    from a header gives null. Line 1 itself gives no row. Data lines are
+    parsed only as far as the furthest wanted column of any header, which one
+    small aggregate over the header lines finds. There is at most one header
+    per file, so a known ``file_count`` bounds the header table.
     """
     text = _text_lines(lines)
-    headers = text.where(F.col("line_no") == 1).select(
-        "file_name",
-        F.transform(quoted_fields("text", MAX_HEADER_FIELDS), lambda h: F.lower(F.trim(h))).alias("header"),
-    )
-    body = text.where(F.col("line_no") != 1).select(
-        "file_name", "line_no", quoted_fields("text", MAX_HEADER_FIELDS).alias("f")
+    headers = _field_arrays(text.where(F.col("line_no") == 1), MAX_HEADER_FIELDS, "file_name").select(
+        "file_name", F.transform("f", lambda h: F.lower(F.trim(h))).alias("header")
     )
-    joined = join_lookup(body, headers, "file_name", "left")
+    positions = [F.array_position(F.col("header"), F.lit(n.lower())) for n in names]
+    furthest = headers.agg(F.max(F.greatest(*positions))).collect()[0][0]
+    width = max(int(furthest or 0), 1)
+    body = _field_arrays(text.where(F.col("line_no") != 1), width, "file_name", "line_no")
+    joined = join_lookup(body, headers, "file_name", "left", rows_at_most=file_count)
     out = []
     for n in names:
         position = F.array_position(F.col("header"), F.lit(n.lower()))
@@ -109,7 +136,8 @@ def parse_with_header(lines: DataFrame, names: Sequence[str] = EMPLOYEE_FIELDS +
 
 def scan_csv_header(landed_files: DataFrame, staff_lines: DataFrame, dataset: str = DATED_DATASET) -> DataFrame:
     """Header CSV employee files, typed by header name, hiring dates included."""
-    return parse_with_header(dataset_lines(landed_files, staff_lines, dataset))
+    files, count = dataset_files(landed_files, dataset)
+    return parse_with_header(lines_of(staff_lines, files, count), file_count=count)
 
 
 class NoUsableSource(Exception):

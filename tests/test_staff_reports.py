@@ -106,3 +106,18 @@ def test_format_report_columns(spark):
         assert len(row.avg_salary_text.split(".")[1]) == 2
         for text, value in ((row.min_salary_text, lo), (row.max_salary_text, hi)):
             assert float(text.replace(",", "")) == pytest.approx(value, abs=0.0005 + 1e-9)
+
+
+def test_rejected_rows_written_beside_kept_rows(spark, scratch):
+    import os
+
+    folder = data_dir("odd")
+    out = os.path.join(scratch, "validated")
+    rejected = sr.rejected_rows_report(spark, folder, out)
+    assert {"outcome=kept", "outcome=rejected"} <= set(os.listdir(out))
+    _, expected = duck(sr.REJECTED_ROWS_SQL, folder)
+    same_rows(as_tuples(rejected), expected)
+    kept = spark.read.parquet(os.path.join(out, "outcome=kept")).select(*[c for c in rejected.columns if c != "reason"])
+    _, valid = duck(sr.FILTER_VALID_IDS_SQL, folder)
+    same_rows(as_tuples(kept), valid)
+    assert "PartitionFilters: [isnotnull(outcome" in rejected._jdf.queryExecution().executedPlan().toString()

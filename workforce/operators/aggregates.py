@@ -113,7 +113,7 @@ def snapshot(
     per_key = rows.groupBy(key).agg(
         row_count().alias("count"), F.sum("salary").alias("salary_sum"), F.count("salary").alias("salaries")
     )
-    mean = F.sum("salary_sum") / F.sum("salaries")
+    mean = F.try_divide(F.sum("salary_sum"), F.sum("salaries"))
     counts = F.map_from_entries(F.array_sort(F.collect_list(F.struct(F.col(key), F.col("count")))))
     return per_key.agg(
         F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("total_records"),

@@ -25,14 +25,33 @@ def rejected_rows(df: DataFrame, id_col: str = "id", reason_col: str = "reason")
     ``missing_id`` marks a null id and ``non_positive_id`` an id of 0 or below.
     Together with :func:`filter_valid_ids` the rows are exactly the input.
     """
+    reason = rejection_reason(id_col)
+    return df.where(reason.isNotNull()).withColumn(reason_col, reason)
+
+
+def rejection_reason(id_col: str = "id") -> Column:
+    """Why id validation drops a row, or null for a row it keeps."""
     ident = F.col(id_col)
-    reason = F.when(ident.isNull(), F.lit("missing_id")).otherwise(F.lit("non_positive_id"))
-    return df.where(ident.isNull() | (ident <= 0)).withColumn(reason_col, reason)
+    return F.when(ident.isNull(), F.lit("missing_id")).when(ident <= 0, F.lit("non_positive_id"))
 
 
-def split_by_id(df: DataFrame, id_col: str = "id", reason_col: str = "reason") -> tuple[DataFrame, DataFrame]:
-    """The cleaned rows and, as a separate output beside them, the rejected rows."""
-    return filter_valid_ids(df, id_col), rejected_rows(df, id_col, reason_col)
+def write_validated(
+    df: DataFrame, path: str, id_col: str = "id", reason_col: str = "reason", outcome_col: str = "outcome"
+) -> None:
+    """Write cleaned and rejected rows side by side in one pass over the input.
+
+    Rows land in ``path/outcome=kept`` or ``path/outcome=rejected``; rejected
+    rows carry their reason. Readers of either output prune to its folder.
+    """
+    reason = rejection_reason(id_col)
+    outcome = F.when(reason.isNull(), F.lit("kept")).otherwise(F.lit("rejected"))
+    (
+        df.withColumn(reason_col, reason)
+        .withColumn(outcome_col, outcome)
+        .write.mode("errorifexists")
+        .partitionBy(outcome_col)
+        .parquet(path)
+    )
 
 
 def filter_high_salary(

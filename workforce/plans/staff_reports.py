@@ -9,17 +9,19 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from workforce import catalog
 from workforce.functions.formatting import dollars_text, grouped_number_text, timestamp_text
 from workforce.functions.records import record_json
 from workforce.operators import aggregates as agg
-from workforce.operators.filters import filter_high_salary, filter_valid_ids, rejected_rows
+from workforce.operators.filters import filter_high_salary, filter_valid_ids, rejected_rows, write_validated
 from workforce.operators.ordering import ascending, number_rows, preview_rows, sort_by_count
 from workforce.operators.projections import LISTING_COLUMNS, assign_age_band, project_columns
 from workforce.operators.scaling import scale_to_largest as scale_counts
 from workforce.operators.sketches import approx_distinct, frequent_values
-from workforce.schemas import EMPLOYEE_COLUMNS
+from workforce.schemas import EMPLOYEE_COLUMNS, EMPLOYEE_SCHEMA
+from workforce.workspace import new_work_dir
 
 VALID = "id IS NOT NULL AND id > 0"
 # The listing order: id, then every other column, ascending with nulls last.
@@ -257,8 +259,21 @@ FROM staff WHERE id IS NULL OR id <= 0
 """
 
 
-def rejected_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows id validation drops, with the reason, so they can be inspected."""
+def rejected_rows_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows id validation drops, with the reason, so they can be inspected.
+
+    The cleaning pass writes the kept rows and, beside them, the rejected rows
+    under ``out_dir``; the rejected output is read back.
+    """
+    out = out_dir or new_work_dir(spark, "validated")
+    write_validated(_staff(spark, data_dir), out)
+    schema = StructType(EMPLOYEE_SCHEMA.fields + [StructField("reason", StringType()), StructField("outcome", StringType())])
+    written = spark.read.schema(schema).parquet(out)
+    return written.where(F.col("outcome") == "rejected").select(*EMPLOYEE_COLUMNS, "reason")
+
+
+def rejected_rows_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows id validation drops, with the reason, computed without writing anything."""
     return rejected_rows(_staff(spark, data_dir))
 
 

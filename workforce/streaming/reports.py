@@ -53,13 +53,13 @@ def summary_from_state(state: DataFrame) -> DataFrame:
         F.lit("department").alias("report"),
         F.col("department").alias("group_key"),
         "count",
-        (F.col("salary_sum") / F.col("salaries")).alias("avg_salary"),
+        F.try_divide(F.col("salary_sum"), F.col("salaries")).alias("avg_salary"),
         "min_salary",
         "max_salary",
     )
     total = state.agg(
         F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("count"),
-        F.coalesce(F.round(F.sum("salary_sum") / F.sum("salaries"), 2), F.lit(0.0)).alias("avg_salary"),
+        F.coalesce(F.round(F.try_divide(F.sum("salary_sum"), F.sum("salaries")), 2), F.lit(0.0)).alias("avg_salary"),
     ).select(
         F.lit("total").alias("report"),
         F.lit(None).cast("string").alias("group_key"),

@@ -22,12 +22,15 @@ def write_clustered(
     partitions: int | None = None,
     overwrite: bool = False,
 ) -> None:
-    """Write ``df`` partitioned by ``partition_col`` and sorted by ``sort_cols`` within it."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Write ``df`` partitioned by ``partition_col`` and sorted by ``sort_cols`` within it.
+
+    Without ``partitions`` the number of write tasks is left to adaptive
+    execution, which sizes them from the data.
+    """
     keys = [partition_col, *sort_cols]
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
     (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
+        ranged.sortWithinPartitions(*keys)
         .write.mode("overwrite" if overwrite else "errorifexists")
         .partitionBy(partition_col)
         .parquet(path)

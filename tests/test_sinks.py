@@ -124,7 +124,7 @@ def test_document_reports_match_sql(spark, scale):
 
 def test_append_documents_inserts_only(spark, scratch):
     folder = data_dir("odd")
-    path = os.path.join(scratch, "collection")
+    path = docs.writable_collection(spark, folder)
     after = docs.append_staff_documents(spark, folder, path)
     existing = duck("SELECT * FROM staff_docs", folder)[1]
     staff = _staff(folder)
@@ -148,10 +148,15 @@ def test_append_documents_inserts_only(spark, scratch):
 
 def test_document_import_job_counts(spark, scratch):
     folder = data_dir("odd")
-    got = docs.document_import_job(spark, folder, os.path.join(scratch, "collection")).collect()[0]
+    got = docs.document_import_job(spark, folder).collect()[0]
     before = duck("SELECT count(*) FROM staff_docs", folder)[1][0][0]
     imported = len(header_rows(folder))
     assert tuple(got) == (before, imported, before + imported)
+    path = os.path.join(scratch, "collection")
+    first = docs.document_import_job(spark, folder, path).collect()[0]
+    again = docs.document_import_job(spark, folder, path).collect()[0]
+    assert tuple(first) == (0, imported, imported)
+    assert tuple(again) == (imported, imported, 2 * imported)
 
 
 def test_json_collection_round_trip(spark, scratch):

@@ -56,8 +56,15 @@ def document_department_summary(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def writable_collection(spark: SparkSession, data_dir: str, collection_dir: str | None = None) -> str:
-    """A writable copy of the data folder's collection, existing document ids kept."""
-    path = collection_dir or new_work_dir(spark, "collection")
+    """The collection to append to.
+
+    A given ``collection_dir`` is used as it stands. Without one, a writable
+    copy of the data folder's collection is made in a new folder, keeping the
+    existing document ids.
+    """
+    if collection_dir is not None:
+        return collection_dir
+    path = new_work_dir(spark, "collection")
     append_documents(catalog.staff_docs(spark, data_dir).select(*DOCUMENT_COLUMNS), path)
     return path
 
@@ -65,6 +72,9 @@ def writable_collection(spark: SparkSession, data_dir: str, collection_dir: str
 def append_staff_documents(spark: SparkSession, data_dir: str, collection_dir: str | None = None) -> DataFrame:
     """Append one new document per staff row to the collection and return the whole collection.
 
+    Without ``collection_dir`` the appends go to a fresh copy of the data
+    folder's collection.
+
     Insert only: existing documents keep their ids and values, repeated rows
     become separate documents, and a rerun appends the same rows again.
     """
@@ -78,6 +88,8 @@ def document_import_job(spark: SparkSession, data_dir: str, collection_dir: str
 
     Each non-blank data line becomes one new document, even when every field
     is null; fields map by header name and are typed (bad values become null).
+    Without ``collection_dir`` the import goes to a fresh copy of the data
+    folder's collection.
     """
     path = writable_collection(spark, data_dir, collection_dir)
     before = read_collection(spark, path).count()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from workforce.plans.dashboard import dashboard_tables_job
-from workforce.plans.documents import document_import_job
+from workforce.plans.documents import document_import_job, writable_collection
 from workforce.plans.jobs import exploration_job, export_job
 from workforce.plans.staging import stage_raw_files
 from workforce.workspace import new_work_dir
@@ -19,8 +19,9 @@ def full_run_sequence(spark: SparkSession, data_dir: str, out_dir: str | None =
     steps = []
     staged = stage_raw_files(spark, data_dir, f"{out}/staged")
     steps.append(("stage_raw_files", f"{out}/staged", staged.count()))
-    imported = document_import_job(spark, data_dir, f"{out}/collection")
-    steps.append(("document_import", f"{out}/collection", imported.count()))
+    collection = writable_collection(spark, data_dir)
+    imported = document_import_job(spark, data_dir, collection)
+    steps.append(("document_import", collection, imported.count()))
     explored = exploration_job(spark, data_dir, f"{out}/exploration")
     steps.append(("exploration", f"{out}/exploration", explored.count()))
     exported = export_job(spark, data_dir, f"{out}/export")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from workforce.schemas import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA
+from workforce.storage import path_exists
 
 
 def append_documents(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -26,7 +27,12 @@ def append_documents(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 def read_collection(
     spark: SparkSession, path: str, schema: StructType = DOCUMENT_SCHEMA, fmt: str = "parquet"
 ) -> DataFrame:
-    """Every document of a collection, fields matched by name into ``schema``."""
+    """Every document of a collection, fields matched by name into ``schema``.
+
+    A collection nothing has been appended to yet is empty.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).format(fmt).load(path)
 
 

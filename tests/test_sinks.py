@@ -169,3 +169,18 @@ def test_json_collection_round_trip(spark, scratch):
     append_documents(source, path, fmt="json")
     back = as_tuples(read_collection(spark, path, fmt="json").select(*source.columns))
     assert Counter(back) == Counter({k: 2 * v for k, v in Counter(as_tuples(source)).items()})
+
+
+def test_clustered_write_spreads_identical_rows(spark, scratch):
+    from workforce.sinks.clustered import write_clustered
+
+    # One made-up row repeated 3,000 times stands for a group of copies holding most of the data.
+    hot = [(1, "Same", 40, "Oslo", 50000.0, "Ops", None)] * 3000
+    rest = [(i, f"P{i}", 30, "Lima", float(i), "Lab", None) for i in range(2, 200)]
+    df = spark.createDataFrame(hot + rest, EMPLOYEE_SCHEMA).repartition(4)
+    path = os.path.join(scratch, "hot")
+    write_clustered(df, path, partitions=4)
+    files = [f for f in os.listdir(os.path.join(path, "department=Ops")) if f.endswith(".parquet")]
+    assert len(files) > 1
+    back = spark.read.schema(EMPLOYEE_SCHEMA).parquet(path)
+    assert back.where("department = 'Ops'").count() == 3000

@@ -41,11 +41,16 @@ def number_rows(df: DataFrame, order: Sequence[Column], position: str = "positio
     partition and its index inside it, and the sorted rows are checkpointed so
     that the tags stay fixed. Each partition's offset is the sum of the sizes
     of the partitions before it; that table has one row per partition, so
-    broadcasting it is bounded by the partition count.
+    broadcasting it is bounded by the partition count. A per-row tie-breaker
+    ends the sort key, so that many identical rows spread over several range
+    partitions instead of one; identical rows are interchangeable, so the
+    numbering is unchanged.
     """
-    part, row = "__part", "__row"
+    part, row, tie = "__part", "__row", "__tie"
     tagged = (
-        df.orderBy(*order)
+        df.withColumn(tie, F.monotonically_increasing_id())
+        .orderBy(*order, F.col(tie))
+        .drop(tie)
         .withColumn(part, F.spark_partition_id())
         .withColumn(row, F.monotonically_increasing_id())
         .checkpoint(eager=True)

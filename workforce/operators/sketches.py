@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(df: DataFrame, column: str, name: str, relative_error: float = 0.01) -> DataFrame:
+def approx_distinct(df: DataFrame, column: str, name: str, relative_error: float = 0.015) -> DataFrame:
     """Estimated number of distinct non-null values (HyperLogLog++).
 
-    ``relative_error`` is the sketch's relative standard deviation; the default
-    keeps estimates well within 5% of the exact count.
+    ``relative_error`` is the sketch's relative standard deviation. At the
+    default a 5% error is more than three standard deviations away, and small
+    cardinalities are counted almost exactly. Each partition sends one
+    fixed-size sketch to the final merge, whatever the number of values.
     """
     return df.agg(F.approx_count_distinct(F.col(column), rsd=relative_error).cast("long").alias(name))
 

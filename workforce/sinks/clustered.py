@@ -28,9 +28,15 @@ def write_clustered(
     execution, which sizes them from the data.
     """
     keys = [partition_col, *sort_cols]
-    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    # A per-row tie-breaker ends the range key, so rows sharing one key value,
+    # even identical copies, spread over several tasks.
+    tie = "__tie"
+    tagged = df.withColumn(tie, F.monotonically_increasing_id())
+    range_keys = [*keys, tie]
+    ranged = tagged.repartitionByRange(partitions, *range_keys) if partitions else tagged.repartitionByRange(*range_keys)
     (
         ranged.sortWithinPartitions(*keys)
+        .drop(tie)
         .write.mode("overwrite" if overwrite else "errorifexists")
         .partitionBy(partition_col)
         .parquet(path)

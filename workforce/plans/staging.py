@@ -8,20 +8,28 @@ from workforce.sinks.staging import stage_files
 from workforce.workspace import new_work_dir
 
 
-def stage_raw_files(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+def stage_raw_files(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, manifest_dir: str | None = None
+) -> DataFrame:
     """Copy every landed file into ``target_dir`` once and report what is staged per dataset.
 
     Existing targets are skipped, so a rerun copies nothing and reports the
-    same. The report counts the landed files of each dataset and their lines,
-    blank lines included, a retried copy adding its lines again.
+    same. The staging pass stores a manifest, one row per file with its
+    target, whether it was copied now and its line count, in ``manifest_dir``.
+    The report is built from that manifest, so the lines are read once: per
+    dataset, the landed files and their lines, blank lines included, a retried
+    copy adding its lines again.
     """
     target = target_dir or new_work_dir(spark, "staged")
+    manifest_path = manifest_dir or new_work_dir(spark, "staging-manifest")
     files = catalog.landed_files(spark, data_dir)
-    lines = catalog.staff_lines(spark, data_dir)
-    stage_files(files.select("file_name"), lines, target).write.format("noop").mode("overwrite").save()
-    per_file = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
+    stage_files(files.select("file_name"), catalog.staff_lines(spark, data_dir), target).write.mode(
+        "errorifexists"
+    ).parquet(manifest_path)
+    manifest = spark.read.parquet(manifest_path)
     return (
-        files.join(per_file, "file_name", "left")
+        files.select("file_name", "dataset")
+        .join(manifest.select("file_name", "lines"), "file_name", "left")
         .groupBy("dataset")
         .agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("lines"))
     )

@@ -153,10 +153,13 @@ def scan_first_available(landed_files: DataFrame, staff_lines: DataFrame, candid
     one row per candidate, reaches the driver.
     """
     spark = landed_files.sparkSession
+    names = list(dict.fromkeys(candidates))
     ranked = spark.createDataFrame(list(enumerate(candidates)), "rank INT, file_name STRING")
-    landed = landed_files.join(F.broadcast(ranked), "file_name", "left_semi").select("file_name")
+    # The candidate list is the caller's and short, so it filters both scans
+    # directly; the IN list is pushed into the Parquet reader.
+    landed = landed_files.where(F.col("file_name").isin(names)).select("file_name").distinct()
     content = (
-        _text_lines(staff_lines.join(F.broadcast(ranked), "file_name", "left_semi"))
+        _text_lines(staff_lines.where(F.col("file_name").isin(names)))
         .groupBy("file_name")
         .agg(F.count(F.lit(1)).alias("non_blank"))
     )

@@ -184,3 +184,11 @@ def test_clustered_write_spreads_identical_rows(spark, scratch):
     assert len(files) > 1
     back = spark.read.schema(EMPLOYEE_SCHEMA).parquet(path)
     assert back.where("department = 'Ops'").count() == 3000
+
+
+def test_path_checks_without_a_jvm(scratch):
+    from workforce.storage import _arrow_exists
+
+    assert _arrow_exists(scratch)
+    assert not _arrow_exists(os.path.join(scratch, "nothing-here"))
+    assert _arrow_exists("file:" + scratch)

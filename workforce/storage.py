@@ -4,8 +4,26 @@ from pyspark.sql import SparkSession
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when something already exists at ``path``."""
-    jvm = spark.sparkContext._jvm
+    """True when something already exists at ``path``.
+
+    A classic session asks Hadoop's FileSystem, which knows every scheme the
+    cluster is configured for. A session without a JVM gateway (Spark Connect)
+    asks Arrow's file systems instead.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:
+        return _arrow_exists(path)
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    return bool(hadoop_path.getFileSystem(conf).exists(hadoop_path))
+
+
+def _arrow_exists(path: str) -> bool:
+    from pyarrow import fs as pafs
+
+    if "://" in path:
+        filesystem, inner = pafs.FileSystem.from_uri(path)
+    else:
+        filesystem, inner = pafs.LocalFileSystem(), path.removeprefix("file:")
+    return filesystem.get_file_info(inner).type != pafs.FileType.NotFound

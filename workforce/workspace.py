@@ -19,7 +19,13 @@ def work_root(spark: SparkSession) -> str:
     also set as its checkpoint folder. A cluster session without the setting
     is an error, because a machine-local folder is not visible to executors.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage") from None
+        return configured.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")

@@ -48,3 +48,12 @@ def test_first_available_file(spark, scratch):
     with pytest.raises(NoUsableFile) as err:
         read_first_available(spark, [missing, empty])
     assert "missing" in str(err.value) and "no non-blank line" in str(err.value)
+
+
+def test_first_available_file_default(spark, scratch):
+    default = spark.createDataFrame(
+        [(1, "Ann", 30, "Oslo", 50000.0, "Ops")],
+        "id BIGINT, name STRING, age INT, city STRING, salary DOUBLE, department STRING",
+    )
+    got = read_first_available(spark, [os.path.join(scratch, "missing.csv")], default=default).collect()
+    assert [(r.source, r.id) for r in got] == [("default", 1)]

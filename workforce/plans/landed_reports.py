@@ -53,8 +53,13 @@ def scan_csv_header(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.scan_csv_header(catalog.landed_files(spark, data_dir), catalog.staff_lines(spark, data_dir))
 
 
-def scan_first_available(spark: SparkSession, data_dir: str, candidates: Sequence[str]) -> DataFrame:
-    """The first candidate file that is landed and has a non-blank line, typed by position."""
+def scan_first_available(
+    spark: SparkSession, data_dir: str, candidates: Sequence[str], default: DataFrame | None = None
+) -> DataFrame:
+    """The first candidate file that is landed and has a non-blank line, typed by position.
+
+    ``default`` rows stand in only when no candidate is usable.
+    """
     return landed.scan_first_available(
-        catalog.landed_files(spark, data_dir), catalog.staff_lines(spark, data_dir), candidates
+        catalog.landed_files(spark, data_dir), catalog.staff_lines(spark, data_dir), candidates, default
     )

@@ -77,11 +77,15 @@ class NoUsableFile(Exception):
     """Raised when none of the candidate files exists with at least one non-blank line."""
 
 
-def read_first_available(spark: SparkSession, candidates: Sequence[str], quoted: bool = True) -> DataFrame:
+def read_first_available(
+    spark: SparkSession, candidates: Sequence[str], quoted: bool = True, default: DataFrame | None = None
+) -> DataFrame:
     """Read the first candidate file that exists and holds a non-blank line.
 
     Candidates are a caller's short list, tried in order; each check reads at
-    most one non-blank line. With none usable the error names each problem.
+    most one non-blank line. With none usable, the caller's ``default`` rows
+    are returned with ``source`` set to ``default``; without one the error
+    names each problem.
     """
     problems = []
     for path in candidates:
@@ -94,4 +98,6 @@ def read_first_available(spark: SparkSession, candidates: Sequence[str], quoted:
             continue
         rows = read_employee_files(spark, path, quoted)
         return rows.select(F.col("file_name").alias("source"), *EMPLOYEE_FIELDS)
+    if default is not None:
+        return default.select(F.lit("default").alias("source"), *EMPLOYEE_FIELDS)
     raise NoUsableFile("no usable employee file among the candidates: " + "; ".join(problems))

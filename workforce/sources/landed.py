@@ -144,13 +144,23 @@ class NoUsableSource(Exception):
     """Raised when none of the candidate files exists with at least one non-blank line."""
 
 
-def scan_first_available(landed_files: DataFrame, staff_lines: DataFrame, candidates: Sequence[str]) -> DataFrame:
+DEFAULT_SOURCE = "default"
+
+
+def scan_first_available(
+    landed_files: DataFrame,
+    staff_lines: DataFrame,
+    candidates: Sequence[str],
+    default: DataFrame | None = None,
+) -> DataFrame:
     """Read the first candidate file that is landed and holds a non-blank line.
 
     Candidates are tried in the order given. Missing and empty files are
-    skipped; when none is usable the error names each path's problem. The
-    result carries the winning path in ``source``. Only the candidates' status,
-    one row per candidate, reaches the driver.
+    skipped. When none is usable, the caller's ``default`` rows (with the
+    employee fields) are returned with ``source`` set to ``default``; without
+    a default the error names each path's problem. The result carries the
+    winning path in ``source``. Only the candidates' status, one row per
+    candidate, reaches the driver.
     """
     spark = landed_files.sparkSession
     names = list(dict.fromkeys(candidates))
@@ -180,4 +190,7 @@ def scan_first_available(landed_files: DataFrame, staff_lines: DataFrame, candid
             lines = staff_lines.where(F.col("file_name") == F.lit(chosen))
             rows = parse_positional(lines, quoted=True)
             return rows.select(F.col("file_name").alias("source"), *[c for c in rows.columns if c != "file_name"])
+    if default is not None:
+        numbered = default.select(*EMPLOYEE_FIELDS).withColumn("line_no", F.monotonically_increasing_id() + 1)
+        return numbered.select(F.lit(DEFAULT_SOURCE).alias("source"), "line_no", *EMPLOYEE_FIELDS)
     raise NoUsableSource("no usable employee file among the candidates: " + "; ".join(problems))

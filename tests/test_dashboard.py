@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pandas as pd
 from bruteforce import positional_rows
-from helpers import as_tuples, data_dir
+from helpers import as_tuples, data_dir, same_rows
 
 from workforce.plans import dashboard, full_run
 
@@ -74,14 +74,23 @@ def test_dashboard_tables_match_plain_python(spark):
     assert {r[2]: r[3] for r in by_report["age_group"]} == {k: len(v) for k, v in bands.items()}
 
 
-def test_full_run_reports_each_step(spark, scratch):
+def test_full_run_reads_the_staged_files(spark, scratch):
     import os
 
+    from workforce.plans import jobs
+
     folder = data_dir("odd")
     out = os.path.join(scratch, "run")
     steps = {r.step: r for r in full_run.full_run_sequence(spark, folder, out).collect()}
-    assert list(steps) == ["stage_raw_files", "document_import", "exploration", "export", "dashboard_tables"]
+    assert list(steps) == [
+        "stage_employees", "stage_employees_dated", "document_import", "exploration", "export", "dashboard_tables",
+    ]
+    files = pd.read_parquet(f"{folder}/landed_files.parquet")
+    assert steps["stage_employees"].rows == (files.dataset == "employees").sum()
+    assert steps["stage_employees_dated"].rows == (files.dataset == "employees_dated").sum()
     assert steps["document_import"].rows == 1
-    assert steps["stage_raw_files"].rows == 2
-    for name in ("exploration", "export", "dashboard"):
-        assert os.path.isdir(os.path.join(out, name))
+    from_staged = as_tuples(spark.read.parquet(os.path.join(out, "exploration", "reports")))
+    from_tables = as_tuples(jobs.exploration_job(spark, folder, os.path.join(scratch, "direct")))
+    same_rows(from_staged, from_tables)
+    exported = as_tuples(spark.read.parquet(os.path.join(out, "export", "reports")))
+    same_rows(exported, as_tuples(jobs.export_job(spark, folder, os.path.join(scratch, "direct-export"))))

@@ -96,10 +96,19 @@ def dashboard_tables_job(
     landed_files = catalog.landed_files(spark, data_dir)
     lines = catalog.staff_lines(spark, data_dir)
     chosen = list(candidates) if candidates is not None else earliest_files(landed_files)
-    rows = scan_first_available(landed_files, lines, chosen).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = scan_first_available(landed_files, lines, chosen)
+    return store_dashboard(rows, out_dir or new_work_dir(spark, "dashboard"), at)
+
+
+def store_dashboard(rows: DataFrame, out: str, at: dt.datetime | None = None) -> DataFrame:
+    """Compute the dashboard tables from one source's rows and store them under ``out``.
+
+    The rows are held in memory (spilling to disk) while the five tables are
+    computed from them, and released afterwards.
+    """
+    held = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        out = out_dir or new_work_dir(spark, "dashboard")
-        dashboard_tables(rows, at).write.mode("errorifexists").parquet(out)
+        dashboard_tables(held, at).write.mode("errorifexists").parquet(out)
     finally:
-        rows.unpersist()
-    return spark.read.parquet(out).select(*DASHBOARD_COLUMNS)
+        held.unpersist()
+    return rows.sparkSession.read.parquet(out).select(*DASHBOARD_COLUMNS)

@@ -83,6 +83,16 @@ def append_staff_documents(spark: SparkSession, data_dir: str, collection_dir: s
     return read_collection(spark, path)
 
 
+def import_documents(spark: SparkSession, rows: DataFrame, collection: str) -> DataFrame:
+    """Append one new document per typed row to ``collection``; report its size before and after."""
+    before = read_collection(spark, collection).count()
+    append_documents(as_documents(rows), collection)
+    after = read_collection(spark, collection).count()
+    return spark.createDataFrame(
+        [(before, after - before, after)], "documents_before BIGINT, imported BIGINT, documents_after BIGINT"
+    )
+
+
 def document_import_job(spark: SparkSession, data_dir: str, collection_dir: str | None = None) -> DataFrame:
     """Bulk-append the header CSV files to the collection; report its size before and after.
 
@@ -92,10 +102,5 @@ def document_import_job(spark: SparkSession, data_dir: str, collection_dir: str
     folder's collection.
     """
     path = writable_collection(spark, data_dir, collection_dir)
-    before = read_collection(spark, path).count()
     rows = landed.scan_csv_header(catalog.landed_files(spark, data_dir), catalog.staff_lines(spark, data_dir))
-    append_documents(as_documents(rows), path)
-    after = read_collection(spark, path).count()
-    return spark.createDataFrame(
-        [(before, after - before, after)], "documents_before BIGINT, imported BIGINT, documents_after BIGINT"
-    )
+    return import_documents(spark, rows, path)

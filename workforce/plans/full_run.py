@@ -1,31 +1,57 @@
-"""The whole sequence: stage files, import documents, explore, export, dashboard."""
+"""The whole sequence: stage files, import documents, explore, export, dashboard.
+
+Like the original workflow, the later steps read the staged files, not the
+landed tables: each dataset is staged into its own folder, the headerless
+files feed exploration, export and the dashboard, and the header files feed
+the document import.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from workforce.plans.dashboard import dashboard_tables_job
-from workforce.plans.documents import document_import_job, writable_collection
-from workforce.plans.jobs import exploration_job, export_job
-from workforce.plans.staging import stage_raw_files
+from workforce import catalog
+from workforce.plans.dashboard import earliest_files, store_dashboard
+from workforce.plans.documents import import_documents, writable_collection
+from workforce.plans.jobs import explore, export
+from workforce.schemas import DATED_DATASET, HEADERLESS_DATASET
+from workforce.sinks.staging import stage_files, target_name
+from workforce.sources.files import read_employee_files, read_first_available, read_header_files
 from workforce.workspace import new_work_dir
 
 
+def stage_dataset(spark: SparkSession, data_dir: str, dataset: str, target: str) -> DataFrame:
+    """Stage every landed file of one dataset under ``target``; returns the stored manifest."""
+    files = catalog.landed_files(spark, data_dir).where(F.col("dataset") == dataset).select("file_name")
+    manifest = f"{target}/_manifest"
+    stage_files(files, catalog.staff_lines(spark, data_dir), target).write.mode("errorifexists").parquet(manifest)
+    return spark.read.parquet(manifest)
+
+
 def full_run_sequence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run every job in order under ``out_dir`` and report each step's output size.
 
     Returns one row per step with the folder it wrote and the number of rows in
-    its report.
+    its report. A fresh copy of the data folder's collection receives the import.
     """
     out = out_dir or new_work_dir(spark, "full-run")
+    staged = {d: f"{out}/staged/{d}" for d in (HEADERLESS_DATASET, DATED_DATASET)}
     steps = []
-    staged = stage_raw_files(spark, data_dir, f"{out}/staged")
-    steps.append(("stage_raw_files", f"{out}/staged", staged.count()))
+    for dataset, target in staged.items():
+        manifest = stage_dataset(spark, data_dir, dataset, target)
+        steps.append((f"stage_{dataset}", target, manifest.count()))
     collection = writable_collection(spark, data_dir)
-    imported = document_import_job(spark, data_dir, collection)
+    imported = import_documents(spark, read_header_files(spark, staged[DATED_DATASET], glob="*.csv"), collection)
     steps.append(("document_import", collection, imported.count()))
-    explored = exploration_job(spark, data_dir, f"{out}/exploration")
+    rows = read_employee_files(spark, staged[HEADERLESS_DATASET], quoted=False, glob="*.csv")
+    explored = explore(rows, f"{out}/exploration")
     steps.append(("exploration", f"{out}/exploration", explored.count()))
-    exported = export_job(spark, data_dir, f"{out}/export")
+    exported = export(rows, f"{out}/export")
     steps.append(("export", f"{out}/export", exported.count()))
-    dashboard = dashboard_tables_job(spark, data_dir, out_dir=f"{out}/dashboard")
+    candidates = [
+        f"{staged[HEADERLESS_DATASET]}/{target_name(f)}"
+        for f in earliest_files(catalog.landed_files(spark, data_dir))
+    ]
+    first = read_first_available(spark, candidates)
+    dashboard = store_dashboard(first.withColumn("line_no", F.monotonically_increasing_id()), f"{out}/dashboard")
     steps.append(("dashboard_tables", f"{out}/dashboard", dashboard.count()))
     return spark.createDataFrame(steps, "step STRING, output STRING, rows BIGINT")

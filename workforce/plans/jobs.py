@@ -83,16 +83,13 @@ SELECT 'age_group_analysis', {_BAND_SQL}, count(*), avg(salary), NULL, NULL FROM
 """
 
 
-def exploration_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean the headerless files, report, and write three result folders.
+def explore(rows: DataFrame, out: str) -> DataFrame:
+    """Report on typed employee rows and write the three result folders under ``out``.
 
     Writes ``department_analysis``, ``city_distribution`` (largest first, ties
-    by city) and ``age_group_analysis`` as headerless comma-separated folders
-    under ``out_dir``; an existing folder is an error. Returns the tagged
-    report table.
+    by city) and ``age_group_analysis`` as headerless comma-separated folders;
+    an existing folder is an error. Returns the tagged report table.
     """
-    out = out_dir or new_work_dir(spark, "exploration")
-    rows = landed.scan_delimited_unquoted(catalog.landed_files(spark, data_dir), catalog.staff_lines(spark, data_dir))
     reports = _store(exploration_reports(rows), f"{out}/reports")
 
     def report(name):
@@ -119,6 +116,17 @@ def exploration_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return reports.select(*EXPLORATION_COLUMNS)
 
 
+def exploration_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean the headerless landed files, report, and write three result folders.
+
+    Lines are split on every comma, as the original scripts read them. See
+    :func:`explore` for the outputs.
+    """
+    out = out_dir or new_work_dir(spark, "exploration")
+    rows = landed.scan_delimited_unquoted(catalog.landed_files(spark, data_dir), catalog.staff_lines(spark, data_dir))
+    return explore(rows, out)
+
+
 def export_reports(rows: DataFrame, threshold: float = HIGH_SALARY_THRESHOLD) -> DataFrame:
     """Keyed total, high-earner count and department summary over uncleaned rows, in one pass."""
     ident, salary = F.col("id"), F.col("salary")
@@ -156,19 +164,17 @@ SELECT 'department_summary', department, count(id), avg(salary) FROM parsed GROU
 """
 
 
-def export_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Report keyed totals and send the department summary to two sinks.
+def export(rows: DataFrame, out: str) -> DataFrame:
+    """Report keyed totals over typed rows and send the department summary to two sinks.
 
     The summary is appended to the ``results`` document collection (fields
     department, emp_count, avg_salary) and written to the ``mongodb_analysis``
-    delimited folder. The folder target is checked first, so a rerun that
-    would fail on it cannot append duplicate documents.
+    delimited folder under ``out``. The folder target is checked first, so a
+    rerun that would fail on it cannot append duplicate documents.
     """
-    out = out_dir or new_work_dir(spark, "export")
     folder, collection = f"{out}/mongodb_analysis", f"{out}/results"
-    if path_exists(spark, folder):
+    if path_exists(rows.sparkSession, folder):
         raise FileExistsError(f"result folder already exists: {folder}")
-    rows = landed.scan_delimited_unquoted(catalog.landed_files(spark, data_dir), catalog.staff_lines(spark, data_dir))
     reports = _store(export_reports(rows), f"{out}/reports")
     summary = reports.where(F.col("report") == "department_summary").select(
         F.col("group_key").alias("department"), F.col("count").alias("emp_count"), "avg_salary"
@@ -177,6 +183,16 @@ def export_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return reports.select(*EXPORT_COLUMNS)
 
 
+def export_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Without cleaning, report keyed totals of the headerless landed files and export the summary.
+
+    See :func:`export` for the sinks.
+    """
+    out = out_dir or new_work_dir(spark, "export")
+    rows = landed.scan_delimited_unquoted(catalog.landed_files(spark, data_dir), catalog.staff_lines(spark, data_dir))
+    return export(rows, out)
+
+
 def send_to_both(summary: DataFrame, collection: str, folder: str) -> None:
     """Append ``summary`` to a document collection and write it as a delimited folder.
 

@@ -192,3 +192,21 @@ def test_path_checks_without_a_jvm(scratch):
     assert _arrow_exists(scratch)
     assert not _arrow_exists(os.path.join(scratch, "nothing-here"))
     assert _arrow_exists("file:" + scratch)
+
+
+def test_staging_streams_a_file_across_batches(spark, scratch):
+    from workforce.sinks.staging import stage_files
+
+    # Made-up lines of one large file and one file without lines.
+    lines = [("/in/big.csv", i + 1, f"{i},Name {i},30,Oslo,{i}.5,Ops") for i in range(25_000)]
+    content = spark.createDataFrame(lines, "file_name STRING, line_no BIGINT, line STRING").repartition(3)
+    files = spark.createDataFrame([("/in/big.csv",), ("/in/empty.csv",)], "file_name STRING")
+    target = os.path.join(scratch, "staged")
+    report = {r.file_name: r for r in stage_files(files, content, target).collect()}
+    assert (report["/in/big.csv"].staged, report["/in/big.csv"].lines) == (True, 25_000)
+    assert (report["/in/empty.csv"].staged, report["/in/empty.csv"].lines) == (True, 0)
+    with open(os.path.join(target, "in", "big.csv"), encoding="utf-8") as fh:
+        assert fh.read() == "".join(t[2] + "\n" for t in lines)
+    assert os.path.getsize(os.path.join(target, "in", "empty.csv")) == 0
+    again = {r.file_name: r.staged for r in stage_files(files, content, target).collect()}
+    assert again == {"/in/big.csv": False, "/in/empty.csv": False}

@@ -1,8 +1,8 @@
 """Landing raw files in an input area, each under its own name, once.
 
 The lines of each file are shuffled to one task by file name, sorted by line
-number and streamed to storage batch by batch, so no file is held in memory
-whole. A file is first written under a hidden temporary name and then moved to
+number and streamed to storage batch by batch, one write per run of a file's
+lines in a batch, so no file is held in memory whole. A file is first written under a hidden temporary name and then moved to
 its final name only if that name is still free; a retried task therefore never
 leaves a partial file behind and never replaces a staged one. Hidden names are
 ignored by Spark's file sources, so a stream reading the area never sees a
@@ -28,6 +28,7 @@ def _stage_partition(target_root: str):
     def write(batches):
         import uuid
 
+        import numpy as np
         import pandas as pd
         from pyarrow import fs as pafs
 
@@ -63,14 +64,19 @@ def _stage_partition(target_root: str):
                 state["stream"] = filesystem.open_output_stream(state["temp"])
 
         for batch in batches:
-            for file_name, line in zip(batch["file_name"], batch["line"]):
-                if file_name != state["file"]:
+            names = batch["file_name"].to_numpy()
+            if len(names) == 0:
+                continue
+            # Rows arrive sorted by file, so each file is one run of rows.
+            cuts = [0, *(np.flatnonzero(names[1:] != names[:-1]) + 1), len(names)]
+            for begin, end in zip(cuts[:-1], cuts[1:]):
+                if names[begin] != state["file"]:
                     finish()
-                    start(file_name)
-                if line is not None:
-                    state["lines"] += 1
-                    if state["stream"] is not None:
-                        state["stream"].write(line.encode("utf-8") + b"\n")
+                    start(names[begin])
+                chunk = batch["line"].iloc[begin:end].dropna()
+                state["lines"] += len(chunk)
+                if state["stream"] is not None and len(chunk):
+                    state["stream"].write(("\n".join(chunk) + "\n").encode("utf-8"))
             if done:
                 yield pd.DataFrame(done, columns=columns)
                 done.clear()

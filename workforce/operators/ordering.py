@@ -41,12 +41,12 @@ def number_rows(df: DataFrame, order: Sequence[Column], position: str = "positio
     A window over the whole table would pull every row into one task. Instead
     the rows are range-partitioned and sorted, each row is tagged with its
     partition and its index inside it, and the sorted rows are checkpointed to
-    the shared checkpoint folder so that the tags stay fixed. Each partition's offset is the sum of the sizes
-    of the partitions before it; that table has one row per partition, so
-    broadcasting it is bounded by the partition count. A per-row tie-breaker
-    ends the sort key, so that many identical rows spread over several range
-    partitions instead of one; identical rows are interchangeable, so the
-    numbering is unchanged.
+    the shared checkpoint folder so that the tags stay fixed. Each partition's
+    offset is the sum of the sizes of the partitions before it; that table has
+    one row per partition, so broadcasting it is bounded by the partition
+    count. A per-row tie-breaker ends the sort key, so that many identical rows
+    spread over several range partitions instead of one; identical rows are
+    interchangeable, so the numbering is unchanged.
     """
     part, row, tie = "__part", "__row", "__tie"
     work_root(df.sparkSession)

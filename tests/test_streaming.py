@@ -82,3 +82,22 @@ def test_restart_resumes_without_rereading(spark, scratch):
     st.drain(third)
     assert sum(p["numInputRows"] for p in third.recentProgress) == 0
     same_rows(as_tuples(st.read_published(spark, paths[2]).select("department", "count")), list(counts.items()))
+
+
+def test_polling_stream_stops_cleanly_and_resumes(spark, scratch):
+    folder = data_dir("odd")
+    paths = _paths(scratch)
+    poll = {"processingTime": "1 second"}
+    _stage(spark, folder, paths[0], "2026-03-31")
+    first = st.start_department_counts(spark, *paths, poll)
+    first.processAllAvailable()
+    first.stop()
+    assert not first.isActive and first.exception() is None
+    _stage(spark, folder, paths[0])
+    second = st.start_department_counts(spark, *paths, poll)
+    second.processAllAvailable()
+    second.stop()
+    counts = defaultdict(int)
+    for r in positional_rows(folder, quoted=True):
+        counts[r[7]] += 1
+    same_rows(as_tuples(st.read_published(spark, paths[2]).select("department", "count")), list(counts.items()))

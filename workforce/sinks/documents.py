@@ -19,21 +19,37 @@ from workforce.schemas import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA
 from workforce.storage import path_exists
 
 
-def append_documents(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Insert one document per row; fields are written by name."""
-    df.write.mode("append").format(fmt).save(path)
+def append_documents(df: DataFrame, path: str | None, fmt: str = "parquet", options: dict | None = None) -> None:
+    """Insert one document per row; fields are written by name.
+
+    ``options`` go to the data source, so a database connector that takes its
+    collection from options can be used with ``path=None``.
+    """
+    writer = df.write.mode("append").format(fmt).options(**(options or {}))
+    if path is None:
+        writer.save()
+    else:
+        writer.save(path)
 
 
 def read_collection(
-    spark: SparkSession, path: str, schema: StructType = DOCUMENT_SCHEMA, fmt: str = "parquet"
+    spark: SparkSession,
+    path: str | None,
+    schema: StructType = DOCUMENT_SCHEMA,
+    fmt: str = "parquet",
+    options: dict | None = None,
 ) -> DataFrame:
     """Every document of a collection, fields matched by name into ``schema``.
 
-    A collection nothing has been appended to yet is empty.
+    A folder nothing has been appended to yet is an empty collection. With
+    ``path=None`` the data source finds the collection from ``options``.
     """
+    reader = spark.read.schema(schema).format(fmt).options(**(options or {}))
+    if path is None:
+        return reader.load()
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).format(fmt).load(path)
+    return reader.load(path)
 
 
 def fresh_document_ids(inserted_at: int | None = None) -> Column:

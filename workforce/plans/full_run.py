@@ -6,6 +6,7 @@ files feed exploration, export and the dashboard, and the header files feed
 the document import.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,11 +43,16 @@ def full_run_sequence(spark: SparkSession, data_dir: str, out_dir: str | None =
     collection = writable_collection(spark, data_dir)
     imported = import_documents(spark, read_header_files(spark, staged[DATED_DATASET], glob="*.csv"), collection)
     steps.append(("document_import", collection, imported.count()))
+    # Exploration and export read the same staged files; parse them once for both.
     rows = read_employee_files(spark, staged[HEADERLESS_DATASET], quoted=False, glob="*.csv")
-    explored = explore(rows, f"{out}/exploration")
-    steps.append(("exploration", f"{out}/exploration", explored.count()))
-    exported = export(rows, f"{out}/export")
-    steps.append(("export", f"{out}/export", exported.count()))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        explored = explore(rows, f"{out}/exploration")
+        steps.append(("exploration", f"{out}/exploration", explored.count()))
+        exported = export(rows, f"{out}/export")
+        steps.append(("export", f"{out}/export", exported.count()))
+    finally:
+        rows.unpersist()
     candidates = [
         f"{staged[HEADERLESS_DATASET]}/{target_name(f)}"
         for f in earliest_files(catalog.landed_files(spark, data_dir))

@@ -49,7 +49,8 @@ def test_duplicate_files_by_brute_force(spark):
 
 
 def test_merge_document_copies_fills_gaps(spark):
-    # Fields in document order: doc_id, id, name, age, department, salary, city, hire_date.
+    # Made-up document copies, fields in document order:
+    # doc_id, id, name, age, department, salary, city, hire_date.
     rows = [
         ("a", 1, "Ann", 30, "Ops", 100.0, None, "2020-01-02"),
         ("b", 1, "Ann", None, "Ops", 100.0, "Oslo", "2020-01-02T00:00:00.000Z"),

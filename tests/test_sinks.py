@@ -20,6 +20,7 @@ def _staff(folder):
 
 
 def test_write_delimited_round_trips_odd_values(spark, scratch):
+    # Made-up rows with padded, quoted, comma-holding, multi-line and empty values.
     rows = [
         (1, "  padded  ", 30, "Oslo", 1.5, "Ops", dt.date(2020, 1, 2)),
         (2, 'say "hi", twice', None, "", 12345678.0, None, None),

@@ -211,3 +211,19 @@ def test_staging_streams_a_file_across_batches(spark, scratch):
     assert os.path.getsize(os.path.join(target, "in", "empty.csv")) == 0
     again = {r.file_name: r.staged for r in stage_files(files, content, target).collect()}
     assert again == {"/in/big.csv": False, "/in/empty.csv": False}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_layout_and_document_jobs_match_sql(spark, scale):
+    folder = data_dir(scale)
+    for job, sql in (
+        (layout.write_delimited_staff, layout.WRITE_DELIMITED_SQL),
+        (layout.clustered_layout_job, layout.CLUSTERED_LAYOUT_JOB_SQL),
+        (layout.clustered_department_lookup, layout.CLUSTERED_DEPARTMENT_LOOKUP_SQL),
+        (docs.scan_documents, docs.SCAN_DOCUMENTS_SQL),
+        (docs.document_import_job, docs.DOCUMENT_IMPORT_JOB_SQL),
+    ):
+        df = job(spark, folder)
+        columns, expected = duck(sql, folder)
+        assert df.columns == columns
+        same_rows(as_tuples(df), expected)

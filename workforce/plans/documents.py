@@ -31,6 +31,14 @@ def typed_documents(docs: DataFrame) -> DataFrame:
     )
 
 
+SCAN_DOCUMENTS_SQL = """
+SELECT doc_id, id, name, age, city, salary, department,
+       CASE WHEN regexp_full_match(substr(hire_date, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN try_cast(substr(hire_date, 1, 10) AS DATE) END AS hire_date
+FROM staff_docs
+"""
+
+
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document of the employee collection in the typed employee schema."""
     return typed_documents(catalog.staff_docs(spark, data_dir).select(*DOCUMENT_COLUMNS))
@@ -93,6 +101,20 @@ def import_documents(spark: SparkSession, rows: DataFrame, collection: str) -> D
     )
 
 
+DOCUMENT_IMPORT_JOB_SQL = r"""
+WITH files AS (SELECT file_name FROM landed_files WHERE dataset = 'employees_dated'),
+body AS (
+    SELECT regexp_replace(regexp_replace(s.line, '\r$', ''), '^\x{FEFF}', '') AS text
+    FROM staff_lines s SEMI JOIN files USING (file_name) WHERE s.line_no <> 1
+),
+counts AS (
+    SELECT (SELECT count(*) FROM staff_docs) AS documents_before,
+           (SELECT count(*) FROM body WHERE trim(text) <> '') AS imported
+)
+SELECT documents_before, imported, documents_before + imported AS documents_after FROM counts
+"""
+
+
 def document_import_job(spark: SparkSession, data_dir: str, collection_dir: str | None = None) -> DataFrame:
     """Bulk-append the header CSV files to the collection; report its size before and after.
 

@@ -9,6 +9,16 @@ from workforce.sinks.delimited import read_delimited, write_delimited
 from workforce.workspace import new_work_dir
 
 
+# Both write-and-read-back jobs return the employee table unchanged.
+WRITE_DELIMITED_SQL = "SELECT id, name, age, city, salary, department, hire_date FROM staff"
+CLUSTERED_LAYOUT_JOB_SQL = WRITE_DELIMITED_SQL
+
+CLUSTERED_DEPARTMENT_LOOKUP_SQL = """
+SELECT id, name, age, city, salary, department, hire_date FROM staff
+WHERE department = 'Engineering' AND salary BETWEEN 40000 AND 60000
+"""
+
+
 def write_delimited_staff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the employee table as headerless CSV part files and read it back."""
     path = out_dir or new_work_dir(spark, "delimited")

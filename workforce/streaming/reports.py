@@ -73,12 +73,32 @@ def summary_from_state(state: DataFrame) -> DataFrame:
 
 def _publisher(publish_dir: str, shape: Callable[[DataFrame], DataFrame]):
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        shape(batch).write.mode("overwrite").parquet(publish_dir)
+        # The published shape may read the batch more than once; hold it so
+        # the micro-batch, and its state update, is computed once.
+        held = batch.persist()
+        try:
+            shape(held).write.mode("overwrite").parquet(publish_dir)
+        finally:
+            held.unpersist()
 
     return publish
 
 
-def _start(aggregated: DataFrame, checkpoint_dir: str, publish_dir: str, shape, trigger: dict | None, name: str) -> StreamingQuery:
+# Partitions of the aggregation state. The state holds one row per group and
+# each micro-batch is aggregated before its shuffle, so a few partitions
+# suffice; raise it for keys with very many values.
+STATE_PARTITIONS = 8
+
+
+def _start(
+    aggregated: DataFrame,
+    checkpoint_dir: str,
+    publish_dir: str,
+    shape,
+    trigger: dict | None,
+    name: str,
+    state_partitions: int = STATE_PARTITIONS,
+) -> StreamingQuery:
     writer = (
         aggregated.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
@@ -86,7 +106,15 @@ def _start(aggregated: DataFrame, checkpoint_dir: str, publish_dir: str, shape,
         .queryName(name)
     )
     writer = writer.trigger(**(trigger or {"processingTime": "15 seconds"}))
-    return writer.start()
+    # A new query takes its state partition count from the session when it
+    # first starts and keeps it in the checkpoint; restarts reuse that count.
+    spark = aggregated.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def start_running_summary(
@@ -96,6 +124,7 @@ def start_running_summary(
     publish_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keep department statistics and the overall summary current in ``publish_dir``.
 
@@ -104,7 +133,10 @@ def start_running_summary(
     and stops. Once drained the published table equals the batch result.
     """
     rows = employee_line_stream(spark, source_dir, max_files_per_trigger)
-    return _start(department_state(rows), checkpoint_dir, publish_dir, summary_from_state, trigger, "running_summary")
+    return _start(
+        department_state(rows), checkpoint_dir, publish_dir, summary_from_state, trigger, "running_summary",
+        state_partitions,
+    )
 
 
 def start_city_distribution(
@@ -114,11 +146,12 @@ def start_city_distribution(
     publish_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keep the count of valid employees per city current in ``publish_dir``."""
     rows = filter_valid_ids(employee_line_stream(spark, source_dir, max_files_per_trigger))
     counts = rows.groupBy("city").agg(F.count(F.lit(1)).alias("count"))
-    return _start(counts, checkpoint_dir, publish_dir, lambda b: b, trigger, "city_distribution")
+    return _start(counts, checkpoint_dir, publish_dir, lambda b: b, trigger, "city_distribution", state_partitions)
 
 
 def start_department_counts(
@@ -128,11 +161,12 @@ def start_department_counts(
     publish_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keep the row count per department current in ``publish_dir``."""
     rows = employee_line_stream(spark, source_dir, max_files_per_trigger)
     counts = rows.groupBy("department").agg(F.count(F.lit(1)).alias("count"))
-    return _start(counts, checkpoint_dir, publish_dir, lambda b: b, trigger, "department_counts")
+    return _start(counts, checkpoint_dir, publish_dir, lambda b: b, trigger, "department_counts", state_partitions)
 
 
 def read_published(spark: SparkSession, publish_dir: str) -> DataFrame:

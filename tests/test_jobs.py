@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 from bruteforce import positional_rows
-from helpers import as_tuples, data_dir, same_rows
+from helpers import as_tuples, data_dir, duck, same_rows
 
 from workforce.plans import jobs
 from workforce.schemas import RESULT_DOCUMENT_SCHEMA
@@ -125,3 +125,22 @@ def test_exploration_handles_the_dirty_sample(spark):
     assert export[("high_salary_count", None)]["count"] == 2
     assert export[("department_summary", "Ops")][2:] == (5, 250001 / 6)
     assert export[("department_summary", "department")][2:] == (0, None)
+
+
+def test_fanout_sends_identical_rows_to_both_sinks(spark, scratch):
+    from workforce.schemas import RESULT_DOCUMENT_SCHEMA
+
+    folder = data_dir("odd")
+    out = os.path.join(scratch, "fanout")
+    summary = as_tuples(jobs.fanout_department_summary(spark, folder, out))
+    _, expected = duck(jobs.FANOUT_DEPARTMENT_SUMMARY_SQL, folder)
+    same_rows(summary, expected)
+    docs = as_tuples(read_collection(spark, os.path.join(out, "results"), RESULT_DOCUMENT_SCHEMA))
+    delimited = as_tuples(read_delimited(spark, os.path.join(out, "department_summary"), RESULT_DOCUMENT_SCHEMA))
+    same_rows(docs, summary)
+    same_rows(delimited, summary)
+    # A retry into the same place stops at the existing folder before appending anything.
+    with pytest.raises(FileExistsError):
+        jobs.send_to_both(spark.createDataFrame(summary, RESULT_DOCUMENT_SCHEMA), os.path.join(out, "results"),
+                          os.path.join(out, "department_summary"))
+    assert read_collection(spark, os.path.join(out, "results"), RESULT_DOCUMENT_SCHEMA).count() == len(summary)

@@ -67,6 +67,8 @@ def test_dashboard_tables_match_plain_python(spark):
     for r in rows:
         cities[r[5]] += 1
     assert {r[2]: r[3] for r in by_report["city"]} == dict(cities)
+    ranked = sorted(cities.items(), key=lambda t: (-t[1], t[0] is None, t[0] or ""))
+    assert [(r[2], r[3]) for r in sorted(by_report["city"], key=lambda r: r[1])] == ranked
 
     bands = defaultdict(list)
     for r in rows:

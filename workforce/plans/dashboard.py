@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from workforce import catalog
 from workforce.functions.records import record_json
 from workforce.operators import aggregates as agg
-from workforce.operators.ordering import ascending, preview_rows, sort_by_count
+from workforce.operators.ordering import ascending, number_rows, preview_rows
 from workforce.operators.projections import assign_age_band
 from workforce.schemas import EMPLOYEE_FIELDS, HEADERLESS_DATASET
 from workforce.sources.landed import scan_first_available
@@ -33,9 +33,9 @@ def earliest_files(landed_files: DataFrame, dataset: str = HEADERLESS_DATASET, n
 def dashboard_tables(rows: DataFrame, at: dt.datetime | None = None, missing_label: str = "(none)") -> DataFrame:
     """Snapshot, five-row preview, department, city and age-band tables over uncleaned rows.
 
-    Rows are tagged by ``report``; ``position`` orders the preview and the
-    city table, and ``detail`` carries JSON for the snapshot's department map
-    and the preview's records.
+    Rows are tagged by ``report``; ``position`` numbers the preview rows and
+    the cities (largest first, ties by city), and ``detail`` carries JSON for
+    the snapshot's department map and the preview's records.
     """
     when = F.date_trunc("second", F.current_timestamp()) if at is None else F.lit(at).cast("timestamp")
     snapshot = agg.snapshot(rows, "department", missing_label).select(
@@ -65,8 +65,9 @@ def dashboard_tables(rows: DataFrame, at: dt.datetime | None = None, missing_lab
         F.col("department").alias("group_key"), "count", "avg_salary", "min_salary", "max_salary",
         F.lit(None).cast("string").alias("detail"),
     )
-    cities = sort_by_count(agg.frequency(rows, "city"), "city").select(
-        F.lit("city").alias("report"), F.lit(None).cast("int").alias("position"),
+    city_order = [F.col("count").desc(), F.col("city").asc_nulls_last()]
+    cities = number_rows(agg.frequency(rows, "city"), city_order).select(
+        F.lit("city").alias("report"), F.col("position").cast("int").alias("position"),
         F.col("city").alias("group_key"), "count",
         *[F.lit(None).cast("double").alias(c) for c in ("avg_salary", "min_salary", "max_salary")],
         F.lit(None).cast("string").alias("detail"),

@@ -55,7 +55,7 @@ TYPERS = {
 def clean(line):
     if line.endswith("\r"):
         line = line[:-1]
-    if line.startswith("﻿"):
+    if line.startswith("\ufeff"):
         line = line[1:]
     return line
 

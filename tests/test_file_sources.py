@@ -8,7 +8,7 @@ from workforce.sources.files import NoUsableFile, read_employee_files, read_firs
 
 # Made-up employee lines: a quoted name with a comma, a stray header, a byte-order
 # mark, carriage returns, blank lines and bad values.
-HEADERLESS = '﻿1,"Lee, Ann",29,Oslo,50000,Ops\r\nid,name,age,city,salary,department\r\n\r\n2,Bo,x, Lima ,52k,Lab\r\n'
+HEADERLESS = '\ufeff1,"Lee, Ann",29,Oslo,50000,Ops\r\nid,name,age,city,salary,department\r\n\r\n2,Bo,x, Lima ,52k,Lab\r\n'
 DATED = 'id,name,age,city,salary,department,hire_date\n3,"Cy ""C""",31,Pune, 47000 ,Ops,2021-02-30\n4,Di,50,Oslo,1.2E5,Lab,2021-06-10\n'
 
 

@@ -65,7 +65,7 @@ def read_header_files(spark: SparkSession, path: str, glob: str | None = None) -
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     raw = reader.csv(path)
-    by_name = {c.strip().lstrip("﻿").lower(): c for c in raw.columns}
+    by_name = {c.strip().lstrip("\ufeff").lower(): c for c in raw.columns}
     out = [F.col("_metadata.file_path").alias("file_name")]
     for n in [*EMPLOYEE_FIELDS, "hire_date"]:
         source = F.col(f"`{by_name[n]}`") if n in by_name else F.lit(None).cast("string")

@@ -30,6 +30,7 @@ from workforce.functions.parsing import (
 )
 from workforce.operators.joins import join_lookup
 from workforce.schemas import DATED_DATASET, EMPLOYEE_FIELDS, HEADERLESS_DATASET
+from workforce.workspace import new_work_dir
 
 # How each named field is typed.
 FIELD_PARSERS = {
@@ -113,15 +114,22 @@ def parse_with_header(
     """Type the lines of header files, mapping fields by the names on each file's line 1.
 
     Header names compare after trimming, ignoring case. A wanted name missing
-    from a header gives null. Line 1 itself gives no row. Data lines are
-    parsed only as far as the furthest wanted column of any header, which one
-    small aggregate over the header lines finds. There is at most one header
-    per file, so a known ``file_count`` bounds the header table.
+    from a header gives null. Line 1 itself gives no row. The headers are
+    found in one pass and stored in the work folder; data lines are then
+    parsed only as far as the furthest wanted column of any header. There is
+    at most one header per file, so a known ``file_count`` bounds the header
+    table that is broadcast.
     """
     text = _text_lines(lines)
-    headers = _field_arrays(text.where(F.col("line_no") == 1), MAX_HEADER_FIELDS, "file_name").select(
+    found = _field_arrays(text.where(F.col("line_no") == 1), MAX_HEADER_FIELDS, "file_name").select(
         "file_name", F.transform("f", lambda h: F.lower(F.trim(h))).alias("header")
     )
+    # Line 1 of every file is spread over the whole table, so finding the
+    # headers is a full scan; store them once and read the small copy twice.
+    spark = lines.sparkSession
+    stored = new_work_dir(spark, "headers")
+    found.write.mode("errorifexists").parquet(stored)
+    headers = spark.read.parquet(stored)
     positions = [F.array_position(F.col("header"), F.lit(n.lower())) for n in names]
     furthest = headers.agg(F.max(F.greatest(*positions))).collect()[0][0]
     width = max(int(furthest or 0), 1)

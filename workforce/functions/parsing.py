@@ -34,7 +34,7 @@ def is_blank(cleaned) -> Column:
     return F.trim(_col(cleaned)) == F.lit("")
 
 
-def quoted_fields(cleaned, width: int) -> Column:
+def quoted_fields(cleaned, width: int, sep: str = ",") -> Column:
     """Parse a CSV line into a struct of ``width`` text fields ``f0``, ``f1``, ..., honouring quotes.
 
     A field that opens with a double quote runs to its closing quote, and a
@@ -43,7 +43,7 @@ def quoted_fields(cleaned, width: int) -> Column:
     later projection, so that the line is parsed once per row.
     """
     schema = ", ".join(f"f{i} STRING" for i in range(width))
-    return F.from_csv(_col(cleaned), schema, {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"})
+    return F.from_csv(_col(cleaned), schema, {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE"})
 
 
 def struct_to_array(fields, width: int) -> Column:

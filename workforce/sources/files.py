@@ -27,9 +27,14 @@ def file_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataF
 
 
 def read_employee_files(
-    spark: SparkSession, path: str, quoted: bool = True, glob: str | None = None, names: Sequence[str] = EMPLOYEE_FIELDS
+    spark: SparkSession,
+    path: str,
+    quoted: bool = True,
+    glob: str | None = None,
+    names: Sequence[str] = EMPLOYEE_FIELDS,
+    sep: str = ",",
 ) -> DataFrame:
-    """Headerless employee files typed by position: quoted CSV, or split on every comma.
+    """Headerless employee files typed by position: quoted CSV, or split on every separator.
 
     A stray header line gives a row whose numeric fields are null; drop it with
     :func:`workforce.operators.filters.filter_valid_ids`.
@@ -38,10 +43,10 @@ def read_employee_files(
     text = text.where(~is_blank("text"))
     width = len(names)
     if quoted:
-        parsed = text.select("file_name", quoted_fields("text", width).alias("s"))
+        parsed = text.select("file_name", quoted_fields("text", width, sep).alias("s"))
         parts = parsed.select("file_name", struct_to_array("s", width).alias("f"))
     else:
-        parts = text.select("file_name", delimited_fields("text", width).alias("f"))
+        parts = text.select("file_name", delimited_fields("text", width, sep).alias("f"))
     return parts.select("file_name", *[FIELD_PARSERS[n](F.col("f").getItem(i)).alias(n) for i, n in enumerate(names)])
 
 

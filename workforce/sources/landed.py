@@ -75,19 +75,21 @@ def _typed(fields: Column, names: Sequence[str]) -> list[Column]:
     return [FIELD_PARSERS[n](fields.getItem(i)).alias(n) for i, n in enumerate(names)]
 
 
-def parse_positional(lines: DataFrame, quoted: bool = True, names: Sequence[str] = EMPLOYEE_FIELDS) -> DataFrame:
+def parse_positional(
+    lines: DataFrame, quoted: bool = True, names: Sequence[str] = EMPLOYEE_FIELDS, sep: str = ","
+) -> DataFrame:
     """Type headerless lines by position.
 
     With ``quoted`` a field opening with a double quote runs to its closing
-    quote; without it every comma splits and quotes are plain text, so a quoted
-    value holding a comma shifts the fields after it.
+    quote; without it every separator splits and quotes are plain text, so a
+    quoted value holding the separator shifts the fields after it.
     """
     text = _text_lines(lines)
     if quoted:
-        parsed = text.select("file_name", "line_no", quoted_fields("text", len(names)).alias("s"))
+        parsed = text.select("file_name", "line_no", quoted_fields("text", len(names), sep).alias("s"))
         parts = parsed.select("file_name", "line_no", struct_to_array("s", len(names)).alias("f"))
     else:
-        parts = text.select("file_name", "line_no", delimited_fields("text", len(names)).alias("f"))
+        parts = text.select("file_name", "line_no", delimited_fields("text", len(names), sep).alias("f"))
     return parts.select("file_name", "line_no", *_typed(F.col("f"), names))
 
 

@@ -84,7 +84,7 @@ def test_approx_city_count_within_five_percent(spark):
     for scale in ("sf0.01", "odd"):
         folder = data_dir(scale)
         est = sr.approx_city_count(spark, folder).collect()[0].cities
-        _, exact = duck(f"SELECT count(DISTINCT city) FROM staff WHERE {sr.VALID}", folder)
+        _, exact = duck(f"SELECT count(DISTINCT city) FROM staff WHERE {sr.VALID_ID_CONDITION}", folder)
         assert abs(est - exact[0][0]) <= 0.05 * exact[0][0]
 
 

@@ -23,7 +23,8 @@ from workforce.operators.sketches import approx_distinct, frequent_values
 from workforce.schemas import EMPLOYEE_COLUMNS, EMPLOYEE_SCHEMA
 from workforce.workspace import new_work_dir
 
-VALID = "id IS NOT NULL AND id > 0"
+# The SQL form of id validation, shared by the statements below.
+VALID_ID_CONDITION = "id IS NOT NULL AND id > 0"
 # The listing order: id, then every other column, ascending with nulls last.
 LISTING_ORDER = EMPLOYEE_COLUMNS
 
@@ -52,7 +53,7 @@ def count_keyed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.count_keyed_rows(_staff(spark, data_dir), "id", "total")
 
 
-TOTAL_VALID_RECORDS_SQL = f"SELECT count(*) AS total_records FROM staff WHERE {VALID}"
+TOTAL_VALID_RECORDS_SQL = f"SELECT count(*) AS total_records FROM staff WHERE {VALID_ID_CONDITION}"
 
 
 def total_valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +97,7 @@ def department_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CITY_DISTRIBUTION_SQL = f"""
-SELECT city, count(*) AS count FROM staff WHERE {VALID} GROUP BY city
+SELECT city, count(*) AS count FROM staff WHERE {VALID_ID_CONDITION} GROUP BY city
 ORDER BY count DESC, city ASC NULLS LAST
 """
 
@@ -108,7 +109,7 @@ def city_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CITY_RANKING_SQL = f"""
 SELECT row_number() OVER (ORDER BY count DESC, city ASC NULLS LAST) AS position, city, count
-FROM (SELECT city, count(*) AS count FROM staff WHERE {VALID} GROUP BY city)
+FROM (SELECT city, count(*) AS count FROM staff WHERE {VALID_ID_CONDITION} GROUP BY city)
 ORDER BY position
 """
 
@@ -138,7 +139,7 @@ def scale_to_largest(spark: SparkSession, data_dir: str) -> DataFrame:
 DEPARTMENT_STATS_SQL = f"""
 SELECT department, count(*) AS employee_count, avg(salary) AS avg_salary,
        min(salary) AS min_salary, max(salary) AS max_salary
-FROM staff WHERE {VALID} GROUP BY department
+FROM staff WHERE {VALID_ID_CONDITION} GROUP BY department
 """
 
 
@@ -179,7 +180,7 @@ _BAND_NULL_SENIOR_SQL = "CASE WHEN age < 30 THEN 'Young' WHEN age < 50 THEN 'Mid
 
 AGE_BAND_STATS_SQL = f"""
 SELECT {_BAND_SQL} AS age_group, count(*) AS count, avg(salary) AS avg_salary
-FROM staff WHERE {VALID} GROUP BY 1
+FROM staff WHERE {VALID_ID_CONDITION} GROUP BY 1
 """
 
 
@@ -203,7 +204,7 @@ def age_band_stats_null_senior(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DEPARTMENT_AGE_BAND_STATS_SQL = f"""
 SELECT department, {_BAND_SQL} AS age_group, count(*) AS count, avg(salary) AS avg_salary
-FROM staff WHERE {VALID} GROUP BY 1, 2
+FROM staff WHERE {VALID_ID_CONDITION} GROUP BY 1, 2
 """
 
 
@@ -214,7 +215,7 @@ def department_age_band_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HIGH_SALARY_BY_DEPARTMENT_SQL = f"""
-SELECT department, count(*) AS count FROM staff WHERE {VALID} AND salary > 50000 GROUP BY department
+SELECT department, count(*) AS count FROM staff WHERE {VALID_ID_CONDITION} AND salary > 50000 GROUP BY department
 """
 
 
@@ -224,7 +225,7 @@ def high_salary_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CITY_DEPARTMENT_COUNTS_SQL = f"""
-SELECT city, department, count(*) AS count FROM staff WHERE {VALID} GROUP BY city, department
+SELECT city, department, count(*) AS count FROM staff WHERE {VALID_ID_CONDITION} GROUP BY city, department
 """
 
 
@@ -234,7 +235,7 @@ def city_department_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HIGH_SALARY_CITY_DISTRIBUTION_SQL = f"""
-SELECT city, count(*) AS count FROM staff WHERE {VALID} AND salary > 50000 GROUP BY city
+SELECT city, count(*) AS count FROM staff WHERE {VALID_ID_CONDITION} AND salary > 50000 GROUP BY city
 ORDER BY count DESC, city ASC NULLS LAST
 """
 
@@ -245,7 +246,7 @@ def high_salary_city_distribution(spark: SparkSession, data_dir: str) -> DataFra
     return sort_by_count(agg.frequency(rows, "city"), "city")
 
 
-FILTER_VALID_IDS_SQL = f"SELECT * FROM staff WHERE {VALID}"
+FILTER_VALID_IDS_SQL = f"SELECT * FROM staff WHERE {VALID_ID_CONDITION}"
 
 
 def filter_valid_ids_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,8 +391,8 @@ def approx_city_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 APPROX_TOP_CITIES_SQL = f"""
-SELECT city, count(*) AS count FROM staff WHERE {VALID} AND city IS NOT NULL GROUP BY city
-HAVING count(*) >= 0.01 * (SELECT count(*) FROM staff WHERE {VALID})
+SELECT city, count(*) AS count FROM staff WHERE {VALID_ID_CONDITION} AND city IS NOT NULL GROUP BY city
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM staff WHERE {VALID_ID_CONDITION})
 """
 
 

@@ -9,13 +9,13 @@ from workforce.functions.formatting import dollars_text, grouped_number_text, ti
 from workforce.functions.parsing import (
     clean_line,
     delimited_fields,
+    field,
     is_blank,
     parse_date,
     parse_finite_double,
     parse_int,
     parse_long,
     quoted_fields,
-    struct_to_array,
     text_or_null,
 )
 from workforce.functions.records import record_json
@@ -26,6 +26,7 @@ __all__ = [
     "clean_line",
     "delimited_fields",
     "dollars_text",
+    "field",
     "grouped_number_text",
     "is_blank",
     "parse_date",
@@ -34,7 +35,6 @@ __all__ = [
     "parse_long",
     "quoted_fields",
     "record_json",
-    "struct_to_array",
     "text_or_null",
     "timestamp_text",
 ]

@@ -34,22 +34,42 @@ def is_blank(cleaned) -> Column:
     return F.trim(_col(cleaned)) == F.lit("")
 
 
-def quoted_fields(cleaned, width: int, sep: str = ",") -> Column:
-    """Parse a CSV line into a struct of ``width`` text fields ``f0``, ``f1``, ..., honouring quotes.
-
-    A field that opens with a double quote runs to its closing quote, and a
-    doubled quote inside it stands for one quote. Missing fields are null and
-    extra fields are dropped. Select the struct once and read its fields in a
-    later projection, so that the line is parsed once per row.
+def quoted_fields(cleaned, sep: str = ",") -> Column:
+    """Split a CSV line into its text fields, honouring double quotes.
+
+    A field that opens with a double quote runs to its closing quote, a
+    doubled quote inside it stands for one quote, and any text between the
+    closing quote and the next separator is kept after it; an unclosed quote
+    runs to the end of the line. These are the rules of Python's ``csv``
+    module. Lines without a quote, the common case, are split directly. The
+    result is an array with one entry per field; read entries with
+    ``F.get`` so that missing fields are null.
     """
-    schema = ", ".join(f"f{i} STRING" for i in range(width))
-    return F.from_csv(_col(cleaned), schema, {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE"})
+    text = _col(cleaned)
+    cls, lit = _class_literal(sep), _regex_literal(sep)
+    # One field: a quoted run with what follows it, an unclosed quoted run, or plain text.
+    token = f'"(?:[^"]|"")*+"[^{cls}]*|"(?:[^"]|"")*+\\z|[^{cls}]*'
+    tokens = F.regexp_extract_all(F.concat(F.lit(sep), text), F.lit(f"(?s){lit}({token})"), 1)
+    quoted = F.transform(tokens, _unquote)
+    return F.when(F.instr(text, '"') > 0, quoted).otherwise(F.split(text, lit, -1))
+
+
+_CLOSED_FIELD = '(?s)^"((?:[^"]|"")*+)"(.*)\\z'
+
+
+def _unquote(field: Column) -> Column:
+    closed_text = F.replace(F.regexp_extract(field, _CLOSED_FIELD, 1), F.lit('""'), F.lit('"'))
+    unclosed_text = F.replace(F.substring(field, 2, 2147483647), F.lit('""'), F.lit('"'))
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(field.rlike(_CLOSED_FIELD), F.concat(closed_text, F.regexp_extract(field, _CLOSED_FIELD, 2)))
+        .otherwise(unclosed_text)
+    )
 
 
-def struct_to_array(fields, width: int) -> Column:
-    """The fields ``f0 .. f{width-1}`` of a parsed struct as an array."""
-    c = _col(fields)
-    return F.array(*[c.getField(f"f{i}") for i in range(width)])
+def field(fields, i: int) -> Column:
+    """Field ``i`` (from 0) of a split line, or null when the line is shorter."""
+    return F.get(_col(fields), i)
 
 
 def delimited_fields(cleaned, width: int, sep: str = ",") -> Column:
@@ -62,6 +82,10 @@ def delimited_fields(cleaned, width: int, sep: str = ",") -> Column:
     return F.array(*[F.get(parts, i) for i in range(width)])
 
 
+def _class_literal(sep: str) -> str:
+    return "".join("\\" + ch if ch in "\\^]-[" else ch for ch in sep)
+
+
 def _regex_literal(sep: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workforce.functions.parsing import clean_line, delimited_fields, is_blank, quoted_fields, struct_to_array
+from workforce.functions.parsing import clean_line, delimited_fields, field, is_blank, quoted_fields
 from workforce.schemas import EMPLOYEE_FIELDS
 from workforce.sources.landed import FIELD_PARSERS
 from workforce.storage import path_exists
@@ -41,13 +41,11 @@ def read_employee_files(
     """
     text = file_lines(spark, path, glob).select("file_name", clean_line("line").alias("text"))
     text = text.where(~is_blank("text"))
-    width = len(names)
     if quoted:
-        parsed = text.select("file_name", quoted_fields("text", width, sep).alias("s"))
-        parts = parsed.select("file_name", struct_to_array("s", width).alias("f"))
+        parts = text.select("file_name", quoted_fields("text", sep).alias("f"))
     else:
-        parts = text.select("file_name", delimited_fields("text", width, sep).alias("f"))
-    return parts.select("file_name", *[FIELD_PARSERS[n](F.col("f").getItem(i)).alias(n) for i, n in enumerate(names)])
+        parts = text.select("file_name", delimited_fields("text", len(names), sep).alias("f"))
+    return parts.select("file_name", *[FIELD_PARSERS[n](field("f", i)).alias(n) for i, n in enumerate(names)])
 
 
 def read_header_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:

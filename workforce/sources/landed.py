@@ -24,13 +24,12 @@ from workforce.functions.parsing import (
     parse_finite_double,
     parse_int,
     parse_long,
+    field,
     quoted_fields,
-    struct_to_array,
     text_or_null,
 )
 from workforce.operators.joins import join_lookup
 from workforce.schemas import DATED_DATASET, EMPLOYEE_FIELDS, HEADERLESS_DATASET
-from workforce.workspace import new_work_dir
 
 # How each named field is typed.
 FIELD_PARSERS = {
@@ -43,10 +42,6 @@ FIELD_PARSERS = {
     "hire_date": parse_date,
 }
 
-# The most fields a header line may name.
-MAX_HEADER_FIELDS = 32
-
-
 def dataset_files(landed_files: DataFrame, dataset: str) -> tuple[DataFrame, int]:
     """The paths of every landed file of one dataset, and how many there are."""
     files = landed_files.where(F.col("dataset") == F.lit(dataset)).select("file_name")
@@ -72,7 +67,7 @@ def _text_lines(lines: DataFrame) -> DataFrame:
 
 
 def _typed(fields: Column, names: Sequence[str]) -> list[Column]:
-    return [FIELD_PARSERS[n](fields.getItem(i)).alias(n) for i, n in enumerate(names)]
+    return [FIELD_PARSERS[n](field(fields, i)).alias(n) for i, n in enumerate(names)]
 
 
 def parse_positional(
@@ -86,8 +81,7 @@ def parse_positional(
     """
     text = _text_lines(lines)
     if quoted:
-        parsed = text.select("file_name", "line_no", quoted_fields("text", len(names), sep).alias("s"))
-        parts = parsed.select("file_name", "line_no", struct_to_array("s", len(names)).alias("f"))
+        parts = text.select("file_name", "line_no", quoted_fields("text", sep).alias("f"))
     else:
         parts = text.select("file_name", "line_no", delimited_fields("text", len(names), sep).alias("f"))
     return parts.select("file_name", "line_no", *_typed(F.col("f"), names))
@@ -105,37 +99,21 @@ def scan_delimited_unquoted(
     return parse_positional(dataset_lines(landed_files, staff_lines, dataset), quoted=False)
 
 
-def _field_arrays(text: DataFrame, width: int, *keep: str) -> DataFrame:
-    parsed = text.select(*keep, quoted_fields("text", width).alias("s"))
-    return parsed.select(*keep, struct_to_array("s", width).alias("f"))
-
-
 def parse_with_header(
     lines: DataFrame, names: Sequence[str] = EMPLOYEE_FIELDS + ["hire_date"], file_count: int | None = None
 ) -> DataFrame:
     """Type the lines of header files, mapping fields by the names on each file's line 1.
 
     Header names compare after trimming, ignoring case. A wanted name missing
-    from a header gives null. Line 1 itself gives no row. The headers are
-    found in one pass and stored in the work folder; data lines are then
-    parsed only as far as the furthest wanted column of any header. There is
-    at most one header per file, so a known ``file_count`` bounds the header
-    table that is broadcast.
+    from a header gives null. Line 1 itself gives no row. There is at most one
+    header per file, so a known ``file_count`` bounds the header table that is
+    broadcast to the data lines.
     """
     text = _text_lines(lines)
-    found = _field_arrays(text.where(F.col("line_no") == 1), MAX_HEADER_FIELDS, "file_name").select(
-        "file_name", F.transform("f", lambda h: F.lower(F.trim(h))).alias("header")
+    headers = text.where(F.col("line_no") == 1).select(
+        "file_name", F.transform(quoted_fields("text"), lambda h: F.lower(F.trim(h))).alias("header")
     )
-    # Line 1 of every file is spread over the whole table, so finding the
-    # headers is a full scan; store them once and read the small copy twice.
-    spark = lines.sparkSession
-    stored = new_work_dir(spark, "headers")
-    found.write.mode("errorifexists").parquet(stored)
-    headers = spark.read.parquet(stored)
-    positions = [F.array_position(F.col("header"), F.lit(n.lower())) for n in names]
-    furthest = headers.agg(F.max(F.greatest(*positions))).collect()[0][0]
-    width = max(int(furthest or 0), 1)
-    body = _field_arrays(text.where(F.col("line_no") != 1), width, "file_name", "line_no")
+    body = text.where(F.col("line_no") != 1).select("file_name", "line_no", quoted_fields("text").alias("f"))
     joined = join_lookup(body, headers, "file_name", "left", rows_at_most=file_count)
     out = []
     for n in names:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from workforce.functions.parsing import clean_line, is_blank, quoted_fields, struct_to_array
+from workforce.functions.parsing import clean_line, field, is_blank, quoted_fields
 from workforce.operators.filters import filter_valid_ids
 from workforce.sources.landed import FIELD_PARSERS
 from workforce.schemas import EMPLOYEE_FIELDS
@@ -25,10 +25,8 @@ def employee_line_stream(spark: SparkSession, source_dir: str, max_files_per_tri
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     text = reader.load(source_dir).select(clean_line("value").alias("text")).where(~is_blank("text"))
-    width = len(EMPLOYEE_FIELDS)
-    parsed = text.select(quoted_fields("text", width).alias("s"))
-    fields = parsed.select(struct_to_array("s", width).alias("f"))
-    return fields.select(*[FIELD_PARSERS[n](F.col("f").getItem(i)).alias(n) for i, n in enumerate(EMPLOYEE_FIELDS)])
+    fields = text.select(quoted_fields("text").alias("f"))
+    return fields.select(*[FIELD_PARSERS[n](field("f", i)).alias(n) for i, n in enumerate(EMPLOYEE_FIELDS)])
 
 
 def department_state(rows: DataFrame) -> DataFrame:

@@ -43,8 +43,10 @@ def quoted_fields(cleaned, sep: str = ",") -> Column:
     runs to the end of the line. These are the rules of Python's ``csv``
     module. Lines without a quote, the common case, are split directly. The
     result is an array with one entry per field; read entries with
-    ``F.get`` so that missing fields are null.
+    ``F.get`` so that missing fields are null. The separator is one character.
     """
+    if len(sep) != 1:
+        raise ValueError(f"quoted fields need a one-character separator, not {sep!r}")
     text = _col(cleaned)
     cls, lit = _class_literal(sep), _regex_literal(sep)
     # One field: a quoted run with what follows it, an unclosed quoted run, or plain text.

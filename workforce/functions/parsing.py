@@ -59,12 +59,12 @@ def quoted_fields(cleaned, sep: str = ",") -> Column:
 _CLOSED_FIELD = '(?s)^"((?:[^"]|"")*+)"(.*)\\z'
 
 
-def _unquote(field: Column) -> Column:
-    closed_text = F.replace(F.regexp_extract(field, _CLOSED_FIELD, 1), F.lit('""'), F.lit('"'))
-    unclosed_text = F.replace(F.substring(field, 2, 2147483647), F.lit('""'), F.lit('"'))
+def _unquote(token: Column) -> Column:
+    closed_text = F.replace(F.regexp_extract(token, _CLOSED_FIELD, 1), F.lit('""'), F.lit('"'))
+    unclosed_text = F.replace(F.substring(token, 2, 2147483647), F.lit('""'), F.lit('"'))
     return (
-        F.when(~field.startswith('"'), field)
-        .when(field.rlike(_CLOSED_FIELD), F.concat(closed_text, F.regexp_extract(field, _CLOSED_FIELD, 2)))
+        F.when(~token.startswith('"'), token)
+        .when(token.rlike(_CLOSED_FIELD), F.concat(closed_text, F.regexp_extract(token, _CLOSED_FIELD, 2)))
         .otherwise(unclosed_text)
     )
 
@@ -92,27 +92,27 @@ def _regex_literal(sep: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
 
 
-def text_or_null(field) -> Column:
+def text_or_null(text) -> Column:
     """Text is kept exactly as written; an empty field means null."""
-    c = _col(field)
+    c = _col(text)
     return F.when(c != F.lit(""), c)
 
 
-def parse_long(field) -> Column:
+def parse_long(text) -> Column:
     """A 64-bit integer, or null when the text is not an integer that fits."""
-    digits = F.regexp_extract(_col(field), _INTEGER, 1)
+    digits = F.regexp_extract(_col(text), _INTEGER, 1)
     return F.when(digits != F.lit(""), digits.try_cast("bigint"))
 
 
-def parse_int(field) -> Column:
+def parse_int(text) -> Column:
     """A 32-bit integer, or null when the text is not an integer that fits."""
-    digits = F.regexp_extract(_col(field), _INTEGER, 1)
+    digits = F.regexp_extract(_col(text), _INTEGER, 1)
     return F.when(digits != F.lit(""), digits.try_cast("int"))
 
 
-def parse_finite_double(field) -> Column:
+def parse_finite_double(text) -> Column:
     """A finite double, or null for anything else (including NaN and overflow)."""
-    number = F.regexp_extract(_col(field), _DECIMAL, 1)
+    number = F.regexp_extract(_col(text), _DECIMAL, 1)
     value = number.try_cast("double")
     return F.when(
         (number != F.lit("")) & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))),
@@ -120,7 +120,7 @@ def parse_finite_double(field) -> Column:
     )
 
 
-def parse_date(field) -> Column:
+def parse_date(text) -> Column:
     """A real calendar date written yyyy-MM-dd, else null (so 2021-02-30 is null)."""
-    c = _col(field)
+    c = _col(text)
     return F.when(c.rlike(_ISO_DATE), c.try_cast("date"))

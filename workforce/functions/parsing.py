@@ -30,8 +30,8 @@ def clean_line(line) -> Column:
 
 
 def is_blank(cleaned) -> Column:
-    """True for a cleaned line that holds nothing but whitespace."""
-    return F.trim(_col(cleaned)) == F.lit("")
+    """True for a cleaned line that holds nothing but whitespace (spaces, tabs and the like)."""
+    return _col(cleaned).rlike(r"^\s*$")
 
 
 def quoted_fields(cleaned, sep: str = ",") -> Column:

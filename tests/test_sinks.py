@@ -227,3 +227,25 @@ def test_layout_and_document_jobs_match_sql(spark, scale):
         columns, expected = duck(sql, folder)
         assert df.columns == columns
         same_rows(as_tuples(df), expected)
+
+
+def test_delimited_folder_reads_with_any_csv_reader(spark, scratch):
+    import csv
+    import glob
+
+    # Made-up rows whose text needs quoting: commas, doubled quotes, outer spaces.
+    rows = [
+        (1, 'Ann "A" Lee', 30, "Oslo, Norway", 1.5, " Ops ", dt.date(2020, 1, 2)),
+        (2, "Bo", None, "Lima", None, None, None),
+    ]
+    path = os.path.join(scratch, "plain")
+    write_delimited(spark.createDataFrame(rows, EMPLOYEE_SCHEMA), path)
+    read = []
+    for part in sorted(glob.glob(os.path.join(path, "part-*"))):
+        with open(part, newline="", encoding="utf-8") as fh:
+            read.extend(csv.reader(fh))
+    expected = [
+        ["1", 'Ann "A" Lee', "30", "Oslo, Norway", "1.5", " Ops ", "2020-01-02"],
+        ["2", "Bo", "", "Lima", "", "", ""],
+    ]
+    assert sorted(read) == sorted(expected)

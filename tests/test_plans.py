@@ -45,3 +45,13 @@ def test_aggregation_is_partial_before_the_shuffle(spark):
     plan = _plan(sr.department_stats(spark, data_dir("sf0.001")))
     assert "partial_count" in plan and "partial_avg" in plan
     assert plan.count("Exchange hashpartitioning(department") == 1
+
+
+def test_first_available_reads_only_the_chosen_file(spark):
+    import pandas as pd
+
+    folder = data_dir("sf0.001")
+    files = pd.read_parquet(f"{folder}/landed_files.parquet")
+    first = files[files.dataset == "employees"].sort_values("arrived_at").file_name.iloc[0]
+    plan = _plan(lr.scan_first_available(spark, folder, [first]))
+    assert "EqualTo(file_name," in plan

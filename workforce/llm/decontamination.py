@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workforce.llm.words import LETTERS, mix, word_hashes
+from workforce.llm.words import LETTERS, mix, small_batches, word_hashes
 
 # Passages of fewer words are too likely to occur in clean text.
 LEAST_WORDS = 8
@@ -163,7 +163,7 @@ def _finder(groups: list[Passages], item_type: str):
             for words in group.words:
                 wanted[(_pairs(words) >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)] = True
         search = _search(groups, wanted)
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             hashes, first = word_hashes(batch.column(1), LETTERS)
             best: dict[tuple, tuple] = {}
             tried: dict[tuple, int] = {}

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from workforce.llm.components import connected_components
 from workforce.llm.storage import stored
-from workforce.llm.words import mix, shingle_set, word_hashes
+from workforce.llm.words import mix, shingle_set, small_batches, word_hashes
 from workforce.operators.joins import join_lookup
 
 # Documents are compared within bands of set size; each band's upper end is this multiple of the last.
@@ -85,7 +85,7 @@ def _profiles(words: int, percent: int):
         return counts[band]
 
     def profile(batches):
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             hashes, first = word_hashes(batch.column(1))
             rows = []
             for k in range(batch.num_rows):
@@ -151,7 +151,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, pe
     """Those pairs of sets whose n-grams overlap enough, compared in full."""
 
     def read(batches):
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             hashes, first = word_hashes(batch.column(1))
             found = [shingle_set(hashes[first[k] : first[k + 1]], words) for k in range(batch.num_rows)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.tobytes() for x in found], pa.binary())], names=["set_id", "shingles"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from workforce.llm.storage import stored
 from workforce.llm.tokens import word_tokenizer
+from workforce.llm.words import small_batches
 from workforce.operators.joins import join_lookup
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -28,7 +29,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, id_c
 
     def encode(batches):
         encoder = word_tokenizer(tokenizer)
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             rows = []
             for doc, ids in zip(batch.column(0), encoder.ids(batch.column(1)), strict=True):
                 ids = ids.astype("<u4").tobytes() + END_OF_TEXT.to_bytes(4, "little")

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 _WORDS_AT_ONCE = 1 << 17
 _WORDS_A_CALL = 200
 # Distinct words whose ids a worker remembers from batch to batch; beyond them it starts anew.
-_MOST_KNOWN = 1 << 20
+_MOST_KNOWN = 1 << 19
 
 
 class WordTokenizer:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from workforce.llm.words import word_hashes
+from workforce.llm.words import small_batches, word_hashes
 
 # Letters that digits and symbols stand for.
 STANDS_FOR = {
@@ -50,7 +50,7 @@ def letter_counts(docs: DataFrame) -> DataFrame:
 
     def count(batches):
         codes = _letter_codes()
-        for batch in batches:
+        for batch in small_batches(batches):
             words = pc.utf8_split_whitespace(pc.utf8_lower(pc.fill_null(batch.column(0).cast(pa.large_string()), ""))).flatten().dictionary_encode()
             times = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
             letters = codes[np.frombuffer("  ".join(["", *words.dictionary.to_numpy(zero_copy_only=False), ""]).encode("utf-32-le"), np.uint32)].astype(np.int64)
@@ -154,7 +154,7 @@ def _document_counts(docs: DataFrame, model: CharacterModel, wanted: np.ndarray
 
     def count(batches):
         reader = _Reader(model)
-        for batch in batches:
+        for batch in small_batches(batches):
             hashed, doc, word = reader.features(batch.column(0))
             doc, feature = np.repeat(doc, hashed.shape[1]), hashed[word].ravel()
             if wanted is not None:
@@ -225,7 +225,7 @@ class ToxicityModel:
 
         def read(batches):
             reader = _Reader(characters)
-            for batch in batches:
+            for batch in small_batches(batches, place):
                 hashed, doc, word = reader.features(batch.column(place))
                 at = _find(features, hashed.ravel()).reshape(hashed.shape)
                 # A word counts by its strongest feature, and once a document.

@@ -4,6 +4,7 @@ Texts are compared by the 64-bit hashes of their words, so that a task handles
 millions of words a second and never builds a Python string for one.
 """
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Powers repeat after this many bytes of one word.
 _PERIOD = 4096
 _WORDS_AT_ONCE = 1 << 17
+_BYTES_AT_ONCE = 1 << 22
 
 
 class Alphabet(NamedTuple):
@@ -42,6 +44,17 @@ LETTERS = _alphabet(bytes(b for b in range(128) if not chr(b).isalnum()))
 _POWERS = np.full(_PERIOD, 0x5851F42D4C957F2D, np.uint64).cumprod(dtype=np.uint64)
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], column: int = 0) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds few megabytes of text, or a single longer text."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy().astype(np.int64)
+        ends, low = sizes.cumsum(), 0
+        while low < len(sizes):
+            high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + _BYTES_AT_ONCE, "right")))
+            yield batch.slice(low, high - low)
+            low = high
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over the whole word."""
     values = (values ^ (values >> np.uint64(30))) * _MIX

@@ -29,6 +29,8 @@ _BAND = 1.5
 _EXACT_LANES = 64
 _AGREEING = 14
 _SKETCH_LONGS = 8
+# Rounds in which components grow by their closest neighbour before all others are compared.
+_ROUNDS = 2
 
 _PROFILE = "id long, n_shingles long, set_id long, lanes array<long>, order array<long>, sketch array<long>"
 
@@ -186,9 +188,10 @@ def ngram_components(docs: DataFrame, words: int = 5, percent: int = 80, id_colu
     Other columns of ``docs`` are ignored.
 
     Equal sets become one node first, so copies cost no pairs. The rest of a group is
-    found in two steps. First each set is compared with its closest neighbour among
-    those sorted next to it in some lane. What is left in different components but
-    shares a lane, and whose sketches allow a link, is then compared in full.
+    found in two steps. First each component so far, in a few rounds, is compared with
+    its closest neighbour among those sorted next to it in some lane. What is left in
+    different components but shares a lane, and whose sketches allow a link, is then
+    compared in full.
     """
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     profiles = stored(docs.mapInArrow(_profiles(words, percent), _PROFILE), "profiles")
@@ -206,12 +209,18 @@ def ngram_components(docs: DataFrame, words: int = 5, percent: int = 80, id_colu
     pairs = shared.filter("previous is not null").select(F.least("set_id", "previous").alias("a"), F.greatest("set_id", "previous").alias("b")).distinct()
     bits, may = _may_link("x", "y", percent)
     pairs = pairs.join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b").filter(may).select("a", "b", bits.alias("bits"))
-    ends = pairs.select("a", "b", "bits").unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "bits"))
-    closest = ends.groupBy("a").agg(F.min_by("b", F.struct("bits", "b")).alias("b"))
-    closest = closest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = stored(_verified(stored(closest, "pairs"), sets, docs, words, percent), "verified")
+    pairs = stored(pairs, "near-pairs")
+    links, grouped = None, docs.sparkSession.createDataFrame([], "set_id long, group long")
+    for _ in range(_ROUNDS):
+        sides = (grouped.toDF("a", "ga"), grouped.toDF("b", "gb"))
+        apart = pairs.join(sides[0], "a", "left").join(sides[1], "b", "left").withColumns({"ga": F.coalesce("ga", "a"), "gb": F.coalesce("gb", "b")})
+        ends = apart.filter("ga <> gb").select(F.explode(F.array("ga", "gb")).alias("group"), F.struct("bits", "a", "b").alias("pair"))
+        closest = stored(ends.groupBy("group").agg(F.min("pair").alias("pair")).select("pair.a", "pair.b").distinct(), "pairs")
+        found = stored(_verified(closest, sets, docs, words, percent), "verified")
+        links = found if links is None else links.unionByName(found)
+        pairs = pairs.join(closest, ["a", "b"], "left_anti")
+        grouped = connected_components(links).toDF("set_id", "group")
 
-    grouped = connected_components(links).toDF("set_id", "group")
     placed = shared.select("lane", "set_id").join(grouped, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     mixed = placed.groupBy("lane").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("lane")
     placed = stored(placed.join(mixed, "lane", "left_semi").join(sketches, "set_id"), "mixed")

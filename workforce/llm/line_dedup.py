@@ -65,13 +65,17 @@ def _sketch(runs: Column) -> Column:
     return F.array(*(F.aggregate(runs, F.lit(0).cast("long"), flip(k)) for k in range(_SKETCH_LONGS)))
 
 
+def _prefix_size() -> Column:
+    """How many of its rarest runs a line must be joined by, so that no match is missed."""
+    size = F.size("runs")
+    return (size - F.ceil(size * PERCENT / 100) + 1).cast("int")
+
+
 def _similar(docs: DataFrame, firsts: DataFrame, distinct: DataFrame) -> DataFrame:
     """Lines that are similar to a line whose first appearance is earlier."""
     common = _common_words(docs)
     runs = _with_runs(distinct, common)
-    size = F.size("runs")
-    prefix = F.slice("runs", 1, (size - F.ceil(size * PERCENT / 100) + 1).cast("int"))
-    entries = runs.select("key", size.alias("n"), F.posexplode(prefix).alias("place", "run"))
+    entries = runs.select("key", F.size("runs").alias("n"), F.posexplode(F.slice("runs", 1, _prefix_size())).alias("place", "run"))
     entries = stored(entries, "prefixes")
     repeated = entries.groupBy("run").agg(F.count("*").alias("lines")).filter("lines > 1").select("run")
     entries = stored(entries.join(repeated, "run"), "shared-runs")
@@ -80,9 +84,9 @@ def _similar(docs: DataFrame, firsts: DataFrame, distinct: DataFrame) -> DataFra
     wanted = stored(entries.select("key").distinct().join(firsts, "key").select("key", "first.doc", "first.line_no"), "candidates")
     texts = join_lookup(docs, wanted.select("doc").distinct(), "doc", "left_semi", max_broadcast_rows=1_000_000)
     lines = stored(_with_runs(_lines(texts).join(wanted, ["doc", "line_no"]), common).select("key", "doc", "line_no", "runs"), "runs")
-    facts = lines.select("key", F.struct("doc", "line_no").alias("at"), _sketch(F.col("runs")).alias("bits"))
+    facts = lines.select("key", F.struct("doc", "line_no").alias("at"), _sketch(F.col("runs")).alias("bits"), F.slice("runs", 1, _prefix_size()).alias("prefix"))
     entries = entries.join(facts, "key")
-    left, right = (entries.select("run", F.struct("key", "n", "place", "at", "bits").alias(side)) for side in ("a", "b"))
+    left, right = (entries.select("run", F.struct("key", "n", "place", "at", "bits", "prefix").alias(side)) for side in ("a", "b"))
     n, m = F.col("a.n"), F.col("b.n")
     differing = reduce(add, (F.bit_count(F.col("a.bits")[k].bitwiseXOR(F.col("b.bits")[k])) for k in range(_SKETCH_LONGS)))
     possible = (
@@ -90,6 +94,8 @@ def _similar(docs: DataFrame, firsts: DataFrame, distinct: DataFrame) -> DataFra
         & (F.least(n, m) * 100 >= F.greatest(n, m) * PERCENT)
         & (F.least(n - F.col("a.place"), m - F.col("b.place")) * (100 + PERCENT) >= (n + m) * PERCENT)
         & (differing * (100 + PERCENT) <= (n + m) * (100 - PERCENT))
+        # Lines that share several runs are paired by the first of them only.
+        & ~F.arrays_overlap(F.slice("a.prefix", F.lit(1), F.col("a.place")), F.slice("b.prefix", F.lit(1), F.col("b.place")))
     )
     pairs = left.join(right, (left["run"] == right["run"]) & possible).select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
     both = pairs.join(lines.select(F.col("key").alias("a"), F.col("runs").alias("left")), "a").join(

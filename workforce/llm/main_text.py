@@ -99,6 +99,8 @@ class BlockModel:
 
     def __init__(self) -> None:
         self.weights = np.zeros((FEATURES, 2))
+        # Tags and names of surroundings count against a block even where few training pages have them.
+        self.weights[[1, 3], 0] = 8
         self.steps = np.zeros((2, 2))
 
     def _expected(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

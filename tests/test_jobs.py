@@ -85,7 +85,7 @@ def test_export_job(spark, scratch, scale):
     summary = [(r[1], r[2], r[3]) for r in as_tuples(got) if r[0] == "department_summary"]
     docs = read_collection(spark, os.path.join(out, "results"), RESULT_DOCUMENT_SCHEMA)
     same_rows(as_tuples(docs), summary)
-    folder_rows = read_delimited(spark, os.path.join(out, "mongodb_analysis"), "department STRING, emp_count BIGINT, avg_salary DOUBLE")
+    folder_rows = read_delimited(spark, os.path.join(out, "department_summary"), "department STRING, emp_count BIGINT, avg_salary DOUBLE")
     same_rows(as_tuples(folder_rows), summary)
     with pytest.raises(FileExistsError):
         jobs.export_job(spark, folder, out)

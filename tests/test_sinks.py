@@ -63,7 +63,7 @@ def test_clustered_layout_and_lookup(spark, scratch):
             assert nulls_first == sorted(nulls_first)
     found = layout.clustered_department_lookup(spark, folder, "Engineering", 40000, 60000, table_dir=path)
     plan = found._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(department" in plan and "Engineering" in plan
+    assert "PartitionFilters: [(CASE WHEN StartsWith(department" in plan and "Engineering" in plan
     _, expected = duck(
         "SELECT * FROM staff WHERE department = 'Engineering' AND salary BETWEEN 40000 AND 60000", folder
     )

@@ -11,11 +11,11 @@ def _col(c) -> Column:
 def dollars_text(value, missing: str = "N/A") -> Column:
     """``$`` plus the value rounded half-up to two decimals, with no separators.
 
-    The value is rounded as a decimal, so 2.675 shows as 2.68. Null shows as
+    The value is rounded once, by its shortest decimal form, so 2.675 shows as 2.68. Null shows as
     ``missing``; the null test comes first because formatting a null yields text.
     """
     v = _col(value)
-    rounded = F.round(v.cast("decimal(38,10)"), 2).cast("decimal(38,2)")
+    rounded = F.round(v, 2).cast("decimal(38,2)")
     return F.when(v.isNull(), F.lit(missing)).otherwise(F.concat(F.lit("$"), rounded.cast("string")))
 
 

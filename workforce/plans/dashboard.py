@@ -1,7 +1,7 @@
 """The dashboard's tables, computed from the first readable employee file."""
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -13,23 +13,37 @@ from workforce.operators import aggregates as agg
 from workforce.operators.ordering import ascending, number_rows, preview_rows
 from workforce.operators.projections import assign_age_band
 from workforce.schemas import EMPLOYEE_FIELDS, HEADERLESS_DATASET
-from workforce.sources.landed import scan_first_available
+from workforce.sources.files import NoUsableFile
+from workforce.sources.landed import NoUsableSource, scan_first_available
 from workforce.workspace import new_work_dir
 
 DASHBOARD_COLUMNS = [
     "report", "position", "group_key", "count", "avg_salary", "min_salary", "max_salary", "detail",
 ]
 
-# How many of the earliest-arrived files are tried, in arrival order.
-DEFAULT_CANDIDATES = 4
+# How many of the earliest-arrived files are tried at first; if none is usable, more follow.
+FIRST_CANDIDATES = 4
 
 
-def earliest_files(landed_files: DataFrame, dataset: str = HEADERLESS_DATASET, n: int = DEFAULT_CANDIDATES) -> list[str]:
+def earliest_files(landed_files: DataFrame, dataset: str = HEADERLESS_DATASET, n: int = FIRST_CANDIDATES) -> list[str]:
     """The ``n`` earliest-arrived files of a dataset, in arrival order (ties by path)."""
     chosen = landed_files.where(F.col("dataset") == dataset).orderBy("arrived_at", "file_name").limit(n)
     return [r.file_name for r in chosen.select("file_name").collect()]
 
 
+def first_usable(landed_files: DataFrame, read: Callable[[list[str]], DataFrame]) -> DataFrame:
+    """What ``read`` makes of the earliest-arrived usable file, trying ever larger groups until none is left."""
+    n = FIRST_CANDIDATES
+    while True:
+        files = earliest_files(landed_files, n=n)
+        try:
+            return read(files)
+        except (NoUsableSource, NoUsableFile):
+            if len(files) < n:
+                raise
+            n *= 8
+
+
 def dashboard_tables(rows: DataFrame, at: dt.datetime | None = None, missing_label: str = "(none)") -> DataFrame:
     """Snapshot, five-row preview, department, city and age-band tables over uncleaned rows.
 
@@ -96,8 +110,8 @@ def dashboard_tables_job(
     """
     landed_files = catalog.landed_files(spark, data_dir)
     lines = catalog.staff_lines(spark, data_dir)
-    chosen = list(candidates) if candidates is not None else earliest_files(landed_files)
-    rows = scan_first_available(landed_files, lines, chosen)
+    read = lambda files: scan_first_available(landed_files, lines, files)
+    rows = read(list(candidates)) if candidates is not None else first_usable(landed_files, read)
     return store_dashboard(rows, out_dir or new_work_dir(spark, "dashboard"), at)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce import catalog
-from workforce.plans.dashboard import earliest_files, store_dashboard
+from workforce.plans.dashboard import first_usable, store_dashboard
 from workforce.plans.documents import import_documents, writable_collection
 from workforce.plans.jobs import explore, export
 from workforce.schemas import DATED_DATASET, HEADERLESS_DATASET
@@ -41,10 +41,10 @@ def full_run_sequence(spark: SparkSession, data_dir: str, out_dir: str | None =
         manifest = stage_dataset(spark, data_dir, dataset, target)
         steps.append((f"stage_{dataset}", target, manifest.count()))
     collection = writable_collection(spark, data_dir)
-    imported = import_documents(spark, read_header_files(spark, staged[DATED_DATASET], glob="*.csv"), collection)
+    imported = import_documents(spark, read_header_files(spark, staged[DATED_DATASET]), collection)
     steps.append(("document_import", collection, imported.count()))
     # Exploration and export read the same staged files; parse them once for both.
-    rows = read_employee_files(spark, staged[HEADERLESS_DATASET], quoted=False, glob="*.csv")
+    rows = read_employee_files(spark, staged[HEADERLESS_DATASET], quoted=False)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         explored = explore(rows, f"{out}/exploration")
@@ -53,11 +53,8 @@ def full_run_sequence(spark: SparkSession, data_dir: str, out_dir: str | None =
         steps.append(("export", f"{out}/export", exported.count()))
     finally:
         rows.unpersist()
-    candidates = [
-        f"{staged[HEADERLESS_DATASET]}/{target_name(f)}"
-        for f in earliest_files(catalog.landed_files(spark, data_dir))
-    ]
-    first = read_first_available(spark, candidates)
+    staged_files = lambda files: [f"{staged[HEADERLESS_DATASET]}/{target_name(f)}" for f in files]
+    first = first_usable(catalog.landed_files(spark, data_dir), lambda files: read_first_available(spark, staged_files(files)))
     dashboard = store_dashboard(first.withColumn("line_no", F.monotonically_increasing_id()), f"{out}/dashboard")
     steps.append(("dashboard_tables", f"{out}/dashboard", dashboard.count()))
     return spark.createDataFrame(steps, "step STRING, output STRING, rows BIGINT")

@@ -38,9 +38,7 @@ def exploration_reports(rows: DataFrame) -> DataFrame:
     """
     banded = assign_age_band(filter_valid_ids(rows))
     salary = F.col("salary")
-    grouped = banded.groupingSets(
-        [["department"], ["city"], ["age_group"], []], "department", "city", "age_group"
-    ).agg(
+    grouped = banded.groupingSets([["department"], ["city"], ["age_group"]], "department", "city", "age_group").agg(
         F.count(F.lit(1)).alias("count"),
         F.avg(salary).alias("avg_salary"),
         F.min(salary).alias("min_salary"),
@@ -51,8 +49,12 @@ def exploration_reports(rows: DataFrame) -> DataFrame:
     report = (
         F.when(F.col("gid") == 3, "department_analysis")
         .when(F.col("gid") == 5, "city_distribution")
-        .when(F.col("gid") == 6, "age_group_analysis")
-        .otherwise("total_records")
+        .otherwise("age_group_analysis")
+    )
+    # Summing the departments gives a total row even where no row was kept.
+    missing = [F.lit(None).cast("double").alias(c) for c in ("avg_salary", "min_salary", "max_salary")]
+    total = grouped.agg(F.coalesce(F.sum(F.when(F.col("gid") == 3, F.col("count"))), F.lit(0)).alias("count")).select(
+        F.lit("total_records").alias("report"), F.lit(None).cast("string").alias("group_key"), "count", *missing
     )
     key = F.coalesce(F.col("department"), F.col("city"), F.col("age_group"))
     has_mean = F.col("gid").isin(3, 6)
@@ -64,7 +66,7 @@ def exploration_reports(rows: DataFrame) -> DataFrame:
         F.when(has_mean, F.col("avg_salary")).alias("avg_salary"),
         F.when(has_extremes, F.col("min_salary")).alias("min_salary"),
         F.when(has_extremes, F.col("max_salary")).alias("max_salary"),
-    )
+    ).unionByName(total)
 
 
 _BAND_SQL = "CASE WHEN age < 30 THEN 'Young' WHEN age < 50 THEN 'Middle' WHEN age >= 50 THEN 'Senior' END"
@@ -130,28 +132,21 @@ def exploration_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def export_reports(rows: DataFrame, threshold: float = HIGH_SALARY_THRESHOLD) -> DataFrame:
     """Keyed total, high-earner count and department summary over uncleaned rows, in one pass."""
     ident, salary = F.col("id"), F.col("salary")
-    grouped = rows.groupingSets([["department"], []], "department").agg(
+    departments = rows.groupBy("department").agg(
         F.count(ident).alias("count"),
         F.count(F.when(salary > F.lit(threshold), ident)).alias("high"),
         F.avg(salary).alias("avg_salary"),
-        F.grouping_id("department").alias("gid"),
-    )
-    summary = grouped.where(F.col("gid") == 0).select(
-        F.lit("department_summary").alias("report"),
-        F.col("department").alias("group_key"),
-        "count",
-        "avg_salary",
     )
-    totals = grouped.where(F.col("gid") == 1)
-    total = totals.select(
-        F.lit("total").alias("report"), F.lit(None).cast("string").alias("group_key"), "count",
-        F.lit(None).cast("double").alias("avg_salary"),
+    summary = departments.select(
+        F.lit("department_summary").alias("report"), F.col("department").alias("group_key"), "count", "avg_salary"
     )
-    high = totals.select(
-        F.lit("high_salary_count").alias("report"), F.lit(None).cast("string").alias("group_key"),
-        F.col("high").alias("count"), F.lit(None).cast("double").alias("avg_salary"),
+    # An ungrouped sum gives a row even where there are no departments.
+    sums = departments.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("count", "high")))
+    totals = sums.select(F.explode(F.create_map(F.lit("total"), "count", F.lit("high_salary_count"), "high")).alias("report", "count"))
+    totals = totals.select(
+        "report", F.lit(None).cast("string").alias("group_key"), "count", F.lit(None).cast("double").alias("avg_salary")
     )
-    return total.unionByName(high).unionByName(summary)
+    return totals.unionByName(summary)
 
 
 EXPORT_JOB_SQL = f"""
@@ -168,11 +163,11 @@ def export(rows: DataFrame, out: str) -> DataFrame:
     """Report keyed totals over typed rows and send the department summary to two sinks.
 
     The summary is appended to the ``results`` document collection (fields
-    department, emp_count, avg_salary) and written to the ``mongodb_analysis``
+    department, emp_count, avg_salary) and written to the ``department_summary``
     delimited folder under ``out``. The folder target is checked first, so a
     rerun that would fail on it cannot append duplicate documents.
     """
-    folder, collection = f"{out}/mongodb_analysis", f"{out}/results"
+    folder, collection = f"{out}/department_summary", f"{out}/results"
     if path_exists(rows.sparkSession, folder):
         raise FileExistsError(f"result folder already exists: {folder}")
     reports = _store(export_reports(rows), f"{out}/reports")

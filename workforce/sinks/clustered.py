@@ -9,11 +9,22 @@ tasks and files instead of sending it to one task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+# Spark keeps null and empty text in one folder. Text that it would not give back
+# unchanged is stored behind this mark.
+_MARK = "\u0001"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _stored_value(value: Column) -> Column:
+    unsafe = (value == "") | (value == _NULL_FOLDER) | value.startswith(_MARK)
+    return F.when(unsafe, F.concat(F.lit(_MARK), value)).otherwise(value)
+
+
 def write_clustered(
     df: DataFrame,
     path: str,
@@ -31,7 +42,7 @@ def write_clustered(
     # A per-row tie-breaker ends the range key, so rows sharing one key value,
     # even identical copies, spread over several tasks.
     tie = "__tie"
-    tagged = df.withColumn(tie, F.monotonically_increasing_id())
+    tagged = df.withColumn(partition_col, _stored_value(F.col(partition_col))).withColumn(tie, F.monotonically_increasing_id())
     range_keys = [*keys, tie]
     ranged = tagged.repartitionByRange(partitions, *range_keys) if partitions else tagged.repartitionByRange(*range_keys)
     (
@@ -43,9 +54,13 @@ def write_clustered(
     )
 
 
-def read_clustered(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a clustered table back with its original column order and types."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+def read_clustered(
+    spark: SparkSession, path: str, schema: StructType, partition_col: str = "department"
+) -> DataFrame:
+    """Read a clustered table back with its original column order, types and values."""
+    stored = F.col(partition_col)
+    value = F.when(stored.startswith(_MARK), F.substring(stored, 2, 2**31 - 1)).otherwise(stored)
+    return spark.read.schema(schema).parquet(path).withColumn(partition_col, value).select(*schema.fieldNames())
 
 
 def department_salary_range(df: DataFrame, department: str, low: float, high: float) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 CSV_OPTIONS = {
     "header": "false",
     "sep": ",",
+    "lineSep": "\n",
     "quote": '"',
     "escape": '"',
     "nullValue": "",

@@ -20,7 +20,7 @@ from workforce.storage import path_exists
 
 def file_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """Every line of every file under ``path``, with the file it came from."""
-    reader = spark.read.format("text").option("recursiveFileLookup", "true")
+    reader = spark.read.format("text").option("recursiveFileLookup", "true").option("lineSep", "\n")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.load(path).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))

@@ -19,9 +19,11 @@ def employee_line_stream(spark: SparkSession, source_dir: str, max_files_per_tri
 
     Lines are read as text, so a file's byte-order mark and carriage returns
     are handled the same way as in the batch readers; blank lines are dropped
-    and bad values become null.
+    and bad values become null. Only a line feed ends a line. A file is read however
+    old it is: Spark would otherwise skip files a week older than the newest one seen.
     """
     reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    reader = reader.option("lineSep", "\n").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     text = reader.load(source_dir).select(clean_line("value").alias("text")).where(~is_blank("text"))

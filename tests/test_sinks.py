@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 from collections import Counter
 
 import pandas as pd
@@ -62,8 +63,10 @@ def test_clustered_layout_and_lookup(spark, scratch):
             nulls_first = [(not a, b, not c, d) for a, b, c, d in keys]
             assert nulls_first == sorted(nulls_first)
     found = layout.clustered_department_lookup(spark, folder, "Engineering", 40000, 60000, table_dir=path)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     plan = found._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [(CASE WHEN StartsWith(department" in plan and "Engineering" in plan
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert re.search(r"PartitionFilters: \[[^\]]*department#[^\]]*Engineering", plan)
     _, expected = duck(
         "SELECT * FROM staff WHERE department = 'Engineering' AND salary BETWEEN 40000 AND 60000", folder
     )

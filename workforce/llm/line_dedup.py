@@ -41,17 +41,23 @@ def _with_runs(lines: DataFrame, common: list[int]) -> DataFrame:
     The top bits of a hash count the run's common words, so sorting puts rare runs
     first. Matches do not depend on the order, as long as it is the same for all lines.
     """
-    marked = lambda h: F.when(h.isin(common), h.bitwiseOR(F.lit(1))).otherwise(h.bitwiseAND(F.lit(-2)))
-    hashes = F.transform(F.array_remove(F.split("line", " "), ""), lambda w: F.xxhash64(w))
-    words = lines.withColumn("words", hashes).withColumn("words", F.transform("words", marked))
 
-    def run(i: Column) -> Column:
-        parts = [F.get("words", i + k) for k in range(WORDS)]
-        rank = reduce(add, (F.coalesce(p.bitwiseAND(F.lit(1)), F.lit(0)) for p in parts))
-        return F.shiftleft(rank, 60).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*parts), 4))
+    def marked(h: Column) -> Column:
+        return F.shiftrightunsigned(h, 8).bitwiseOR(F.when(h.isin(common), F.lit(1 << 60)).otherwise(F.lit(0)))
+
+    def ahead(column: str, places: int, other: str) -> Column:
+        """Each hash mixed with the one some places further on, moved by as many bits."""
+        return F.zip_with(column, F.slice(other, places + 1, 1 << 30), lambda x, y: x.bitwiseXOR(F.shiftright(y, places)))
 
-    begins = F.sequence(F.lit(0), F.greatest(F.size("words") - WORDS, F.lit(0)))
-    return words.withColumn("runs", F.sort_array(F.array_distinct(F.transform(begins, run)))).drop("words")
+    def ranked(run: Column) -> Column:
+        return run.bitwiseAND(F.lit((1 << 56) - 1)).bitwiseOR(F.shiftleft(F.bit_count(F.shiftright(run, 56)).cast("long"), 56))
+
+    hashes = F.transform(F.array_remove(F.split("line", " "), ""), lambda w: F.xxhash64(w))
+    runs = lines.withColumn("words", hashes).withColumn("words", F.transform("words", marked))
+    # Two words, then four, then five; places too near the end to begin a run become null.
+    runs = runs.withColumn("runs", ahead("words", 1, "words")).withColumn("runs", ahead("runs", 2, "runs"))
+    runs = runs.withColumn("runs", ahead("runs", 4, "words")).drop("words")
+    return runs.withColumn("runs", F.sort_array(F.array_distinct(F.transform(F.array_compact("runs"), ranked))))
 
 
 def _sketch(runs: Column) -> Column:
@@ -118,7 +124,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     keyed = stored(lines.select("doc", "line_no", F.xxhash64("line").alias("key")), "line-keys")
     firsts = keyed.groupBy("key").agg(F.min(F.struct("doc", "line_no")).alias("first"), F.count("*").alias("times"))
     firsts = stored(firsts, "first-lines")
-    distinct = lines.groupBy(F.xxhash64("line").alias("key")).agg(F.first("line").alias("line"))
+    distinct = lines.select(F.xxhash64("line").alias("key"), "line").distinct()
     similar = stored(_similar(docs, firsts, distinct), "similar-lines")
     marked = firsts.join(similar.withColumn("similar", F.lit(True)), "key", "left").filter("times > 1 or similar")
     return (

@@ -38,6 +38,15 @@ def test_header_files_map_by_name(spark, scratch):
     assert (got[4].salary, str(got[4].hire_date)) == (120000.0, "2021-06-10")
 
 
+def test_header_files_may_order_columns_differently(spark, scratch):
+    # Made-up rows; the second file swaps age and city, lacks the salary and has a column of its own.
+    _write(scratch, "a.csv", DATED)
+    _write(scratch, "b.csv", "\n\ufeffID, City ,age,name,department,grade,hire_date,note\n7,Lima,44,Ed,Lab,B,2020-01-02,x\n")
+    got = {r.id: r for r in read_header_files(spark, scratch).collect()}
+    assert (got[4].age, got[4].city, got[4].salary) == (50, "Oslo", 120000.0)
+    assert (got[7].age, got[7].city, got[7].name, got[7].salary, str(got[7].hire_date)) == (44, "Lima", "Ed", None, "2020-01-02")
+
+
 def test_first_available_file(spark, scratch):
     empty = _write(scratch, "empty.csv", "\n\r\n")
     good = _write(scratch, "good.csv", HEADERLESS)

@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 from helpers import as_tuples, data_dir, duck, same_rows
 
-from workforce.plans import quality
+from workforce.plans import quality, staff_reports
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -14,8 +14,11 @@ from workforce.plans import quality
         (quality.document_people, quality.DOCUMENT_PEOPLE_SQL),
         (quality.landing_delays, quality.LANDING_DELAYS_SQL),
         (quality.duplicate_landed_files, quality.DUPLICATE_LANDED_FILES_SQL),
+        (quality.changed_employees, quality.CHANGED_EMPLOYEES_SQL),
+        (quality.spelling_variants, quality.SPELLING_VARIANTS_SQL),
+        (staff_reports.hires_by_year, staff_reports.HIRES_BY_YEAR_SQL),
     ],
-    ids=["document_people", "landing_delays", "duplicate_landed_files"],
+    ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_quality_matches_sql(spark, scale, report, sql):
     folder = data_dir(scale)

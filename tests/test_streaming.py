@@ -101,3 +101,9 @@ def test_polling_stream_stops_cleanly_and_resumes(spark, scratch):
     for r in positional_rows(folder, quoted=True):
         counts[r[7]] += 1
     same_rows(as_tuples(st.read_published(spark, paths[2]).select("department", "count")), list(counts.items()))
+
+
+def test_a_result_still_being_written_is_passed_over(spark, scratch):
+    spark.range(3).write.parquet(f"{scratch}/result-00000000000000000001")
+    os.makedirs(f"{scratch}/result-00000000000000000002")
+    assert st.read_published(spark, scratch).count() == 3

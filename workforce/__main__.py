@@ -61,6 +61,9 @@ REPORTS = {
     "document_people": quality.document_people,
     "landing_delays": quality.landing_delays,
     "duplicate_landed_files": quality.duplicate_landed_files,
+    "changed_employees": quality.changed_employees,
+    "spelling_variants": quality.spelling_variants,
+    "hires_by_year": sr.hires_by_year,
 }
 
 # Jobs that write; their output folder comes from --out.

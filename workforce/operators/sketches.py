@@ -20,8 +20,8 @@ def frequent_values(df: DataFrame, column: str, min_share: float = 0.01, name: s
 
     Rows with a null value count toward the total but are not reported.
     Counts are exact: partial aggregation bounds the shuffle to one row per
-    value per partition, and the total is a scalar subquery.
+    value per partition, and the total is a scalar subquery over the same counts.
     """
-    total = df.agg(F.count(F.lit(1))).scalar()
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias(name))
-    return counts.where(F.col(name) >= total * F.lit(min_share))
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias(name))
+    total = counts.agg(F.sum(name)).scalar()
+    return counts.where(F.col(column).isNotNull() & (F.col(name) >= total * F.lit(min_share)))

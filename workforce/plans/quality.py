@@ -1,9 +1,10 @@
-"""Data-quality reports: merged document copies, landing delays, duplicated files."""
+"""Data-quality reports: merged document copies, landing delays, duplicated files, conflicting rows, spelling variants."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from workforce import catalog
+from workforce.operators.filters import filter_valid_ids
 from workforce.plans.documents import typed_documents
 from workforce.schemas import DOCUMENT_COLUMNS
 
@@ -121,3 +122,57 @@ def duplicate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("file_name") != F.col("duplicate_of"))
         .select("file_name", "dataset", "duplicate_of", "lines")
     )
+
+
+CHANGED_EMPLOYEES_SQL = """
+SELECT id, count(*) AS row_count,
+       coalesce(list_sort(list(DISTINCT salary) FILTER (WHERE salary IS NOT NULL)), []) AS salaries,
+       coalesce(list_sort(list(DISTINCT city) FILTER (WHERE city IS NOT NULL)), []) AS cities
+FROM staff WHERE id > 0 GROUP BY id
+HAVING count(DISTINCT salary) > 1 OR count(DISTINCT city) > 1
+"""
+
+
+def changed_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees whose rows give different salaries or cities, with all of them, for someone to settle.
+
+    The rows have no order in time, so nothing says which value is newer. A missing
+    value beside a present one is no change.
+    """
+    rows = filter_valid_ids(catalog.staff(spark, data_dir))
+    values = rows.groupBy("id").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.sort_array(F.collect_set("salary")).alias("salaries"),
+        F.sort_array(F.collect_set("city")).alias("cities"),
+    )
+    return values.where((F.size("salaries") > 1) | (F.size("cities") > 1))
+
+
+# White space at either end of a text, of any kind that Unicode knows.
+OUTER_SPACE = r"^[\s\x0B\x{85}\p{Z}]+|[\s\x0B\x{85}\p{Z}]+$"
+
+SPELLING_VARIANTS_SQL = f"""
+WITH spellings AS (
+    SELECT 'department' AS field, department AS spelling, count(*) AS count FROM staff WHERE department IS NOT NULL GROUP BY department
+    UNION ALL
+    SELECT 'city', city, count(*) FROM staff WHERE city IS NOT NULL GROUP BY city
+),
+folded AS (SELECT *, lower(regexp_replace(spelling, '{OUTER_SPACE}', '', 'g')) AS plain FROM spellings)
+SELECT field, spelling, count, first_value(spelling) OVER (PARTITION BY field, plain ORDER BY count DESC, spelling) AS usual
+FROM folded QUALIFY count(*) OVER (PARTITION BY field, plain) > 1
+"""
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departments and cities that reports split only because of case or outer spaces, with the usual spelling.
+
+    Rows are counted per spelling first, so only the different spellings are compared.
+    The usual spelling is the most frequent one, or the smallest of those.
+    """
+    fields = [F.struct(F.lit(n).alias("field"), F.col(n).alias("spelling")) for n in ("department", "city")]
+    spellings = catalog.staff(spark, data_dir).select(F.inline(F.array(*fields))).where("spelling IS NOT NULL")
+    counts = spellings.groupBy("field", "spelling").agg(F.count(F.lit(1)).alias("count"))
+    alike = Window.partitionBy("field", F.lower(F.regexp_replace("spelling", OUTER_SPACE, "")))
+    usual = F.min_by("spelling", F.struct(-F.col("count"), "spelling")).over(alike)
+    compared = counts.select("*", usual.alias("usual"), F.count(F.lit(1)).over(alike).alias("variants"))
+    return compared.where("variants > 1").drop("variants")

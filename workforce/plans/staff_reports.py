@@ -399,3 +399,15 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM staff WHERE {VALID_ID_CONDITION}
 def approx_top_cities(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """Cities holding at least one percent of valid rows, with their counts."""
     return frequent_values(_valid_staff(spark, data_dir), "city", min_share).select("city", "count")
+
+
+HIRES_BY_YEAR_SQL = f"""
+SELECT CAST(year(hire_date) AS INTEGER) AS year, count(DISTINCT id) AS hires
+FROM staff WHERE {VALID_ID_CONDITION} GROUP BY year(hire_date)
+"""
+
+
+def hires_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees hired in each year, each id counted once a year; those without a hiring date have no year."""
+    years = _valid_staff(spark, data_dir).groupBy(F.year("hire_date").alias("year"))
+    return years.agg(F.count_distinct("id").alias("hires"))

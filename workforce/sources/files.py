@@ -13,17 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce.functions.parsing import clean_line, delimited_fields, field, is_blank, quoted_fields
+from workforce.operators.joins import join_lookup
 from workforce.schemas import EMPLOYEE_FIELDS
 from workforce.sources.landed import FIELD_PARSERS
 from workforce.storage import path_exists
 
 
 def file_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """Every line of every file under ``path``, with the file it came from."""
+    """Every line of every file under ``path``, with its file and where the part of the file read with it begins."""
     reader = spark.read.format("text").option("recursiveFileLookup", "true").option("lineSep", "\n")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.load(path).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    return reader.load(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line"),
+    )
 
 
 def read_employee_files(
@@ -48,17 +53,27 @@ def read_employee_files(
     return parts.select("file_name", *[FIELD_PARSERS[n](field("f", i)).alias(n) for i, n in enumerate(names)])
 
 
+def _file_headers(spark: SparkSession, path: str, glob: str | None) -> DataFrame:
+    """Each file's column names, in lower case, from its first non-blank line."""
+    lines = file_lines(spark, path, glob).select(
+        "file_name", clean_line("line").alias("text"), F.struct("block", F.monotonically_increasing_id()).alias("place")
+    )
+    first = lines.where(~is_blank("text")).groupBy("file_name").agg(F.min_by("text", "place").alias("text"))
+    return first.select("file_name", F.transform(quoted_fields("text"), lambda h: F.lower(F.trim(h))).alias("header"))
+
+
 def read_header_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """CSV files with a header line, fields matched to the employee columns by header name.
+    """CSV files with a header line, fields matched to the employee columns by each file's own header.
 
-    Spark's CSV reader skips the first line of every file and names columns
-    from the header, all read as text; values are then typed like every other
-    reader's. Columns the header lacks are null. Every file under ``path`` is
-    expected to carry the same header.
+    Spark's CSV reader skips the first line of every file and gives the values by
+    position, all as text; they are then typed like every other reader's. Columns
+    that a file's header lacks are null. Files may order their columns differently.
     """
+    headers = _file_headers(spark, path, glob)
+    files, width = headers.agg(F.count(F.lit(1)), F.max(F.size("header"))).first()
     reader = (
-        spark.read.option("header", "true")
-        .option("inferSchema", "false")
+        spark.read.schema(", ".join(f"c{i} STRING" for i in range(width or 1)))
+        .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
@@ -68,12 +83,13 @@ def read_header_files(spark: SparkSession, path: str, glob: str | None = None) -
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     raw = reader.csv(path)
-    by_name = {c.strip().lstrip("\ufeff").lower(): c for c in raw.columns}
-    out = [F.col("_metadata.file_path").alias("file_name")]
+    rows = raw.select(F.col("_metadata.file_path").alias("file_name"), F.array(*raw.columns).alias("f"))
+    joined = join_lookup(rows, headers, "file_name", "left", rows_at_most=files)
+    out = []
     for n in [*EMPLOYEE_FIELDS, "hire_date"]:
-        source = F.col(f"`{by_name[n]}`") if n in by_name else F.lit(None).cast("string")
-        out.append(FIELD_PARSERS[n](source).alias(n))
-    return raw.select(*out)
+        position = F.array_position("header", F.lit(n)).cast("int")
+        out.append(FIELD_PARSERS[n](F.get("f", position - 1)).alias(n))
+    return joined.select("file_name", *out)
 
 
 class NoUsableFile(Exception):

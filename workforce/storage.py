@@ -19,11 +19,36 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hadoop_path.getFileSystem(conf).exists(hadoop_path))
 
 
-def _arrow_exists(path: str) -> bool:
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly under the folder ``path``, sorted."""
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:
+        from pyarrow import fs as pafs
+
+        filesystem, inner = _arrow_location(path)
+        return sorted(info.base_name for info in filesystem.get_file_info(pafs.FileSelector(inner)))
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return sorted(status.getPath().getName() for status in hadoop_path.getFileSystem(conf).listStatus(hadoop_path))
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote itself."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
+def _arrow_location(path: str):
     from pyarrow import fs as pafs
 
     if "://" in path:
-        filesystem, inner = pafs.FileSystem.from_uri(path)
-    else:
-        filesystem, inner = pafs.LocalFileSystem(), path.removeprefix("file:")
+        return pafs.FileSystem.from_uri(path)
+    return pafs.LocalFileSystem(), path.removeprefix("file:")
+
+
+def _arrow_exists(path: str) -> bool:
+    from pyarrow import fs as pafs
+
+    filesystem, inner = _arrow_location(path)
     return filesystem.get_file_info(inner).type != pafs.FileType.NotFound

@@ -1,5 +1,6 @@
 """Streaming department statistics, overall summary, city counts and department counts."""
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from workforce.functions.parsing import clean_line, field, is_blank, quoted_fiel
 from workforce.operators.filters import filter_valid_ids
 from workforce.sources.landed import FIELD_PARSERS
 from workforce.schemas import EMPLOYEE_FIELDS
+from workforce.storage import folder_names, path_exists, remove_folder
 
 REPORT_COLUMNS = ["report", "group_key", "count", "avg_salary", "min_salary", "max_salary"]
 
@@ -71,13 +73,28 @@ def summary_from_state(state: DataFrame) -> DataFrame:
     return departments.unionByName(total)
 
 
+# Results that a running stream leaves in place for readers that still use them.
+KEPT_RESULTS = 10
+
+
 def _publisher(publish_dir: str, shape: Callable[[DataFrame], DataFrame]):
+    """Write each micro-batch's result to a folder of its own, named by the time it was published.
+
+    The result before it stays readable until the new one is complete, and when
+    publishing fails. Of the results of this run, only the latest few are kept.
+    """
+    written = []
+
     def publish(batch: DataFrame, epoch_id: int) -> None:
         # The published shape may read the batch more than once; hold it so
         # the micro-batch, and its state update, is computed once.
         held = batch.persist()
         try:
-            shape(held).write.mode("overwrite").parquet(publish_dir)
+            folder = f"{publish_dir}/result-{time.time_ns():020d}"
+            shape(held).write.parquet(folder)
+            written.append(folder)
+            if len(written) > KEPT_RESULTS:
+                remove_folder(held.sparkSession, written.pop(0))
         finally:
             held.unpersist()
 
@@ -170,8 +187,11 @@ def start_department_counts(
 
 
 def read_published(spark: SparkSession, publish_dir: str) -> DataFrame:
-    """The result a stream published last."""
-    return spark.read.parquet(publish_dir)
+    """The result a stream published last, passing over one that is still being written."""
+    for name in reversed(folder_names(spark, publish_dir)):
+        if name.startswith("result-") and path_exists(spark, f"{publish_dir}/{name}/_SUCCESS"):
+            return spark.read.parquet(f"{publish_dir}/{name}")
+    raise FileNotFoundError(f"no complete result in {publish_dir}")
 
 
 def drain(query: StreamingQuery) -> None:

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from workforce.llm.decontamination import contaminated, drop_contaminated, edit_distance_within
 from workforce.llm.line_dedup import drop_repeated_lines
+from workforce.llm.ngram_join import drop_near_duplicates
 from workforce.llm.packing import TOKENIZER_FILE, sequence_layout
 from workforce.llm.quality import judge_quality, kneser_ney
 from workforce.llm.toxicity import drop_toxic, toxicity_scores
@@ -86,6 +87,8 @@ def test_packing_and_shards_hold_every_token(spark, scratch):
     back = read_slots(f"file://{scratch}/out", 0, len(index), 64, 50)
     tokens = np.concatenate([back[r.slot][: r.n_tokens] for r in index])
     assert sorted(tokens.tolist()) == sorted(i for x in ids.values() for i in x)
+    assert write_shards(token_sequences(df.limit(0), PATH, 64), f"file://{scratch}/none", length=64).collect() == []
+    assert os.listdir(f"{scratch}/none") == []
 
 
 @pytest.mark.parametrize("count", [1, 2, 3, 10, 1000])
@@ -123,3 +126,15 @@ def test_disguised_insults_are_found(spark):
     kept = drop_toxic(table(spark, texts), labels)
     assert kept.columns == ["doc_id", "text", "lang", "ids"] and kept.count() == 303
     assert toxicity_scores(table(spark, []), labels).collect() == []
+
+
+def test_filters_keep_columns_of_any_name_and_rows_without_id(spark):
+    rng = random.Random(6)
+    names = ["doc", "key", "line", "removed", "score", "predicted", "toxic", "item_id", "kept", "component_id", "n_links", "held_out"]
+    text = words(rng, 50)
+    rows = [(k, t, *names) for k, t in ((1, text), (2, words(rng, 50)), (3, None), (None, words(rng, 20)), (None, None))]
+    df = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{n} string" for n in names))
+    labels = spark.createDataFrame([(1, 0), (2, 0), (None, 1)], "doc_id long, toxic int")
+    benchmark = spark.createDataFrame([(5, words(rng, 30))], "item_id long, text string")
+    for kept in (drop_toxic(df, labels), drop_repeated_lines(df), drop_near_duplicates(df), drop_contaminated(df, benchmark)):
+        assert sorted(map(str, kept.collect())) == sorted(map(str, df.collect()))

@@ -87,7 +87,10 @@ def write_shards(sequences: DataFrame, folder: str, key: int = 0, length: int =
 
     Shard ``k`` is the file ``shard-k.bin`` and holds slots from ``k * shard_sequences`` on. A
     shard is written under another name and then moved, so a repeated task replaces it whole.
+    Without sequences the folder stays empty.
     """
+    filesystem, inner = pa.fs.FileSystem.from_uri(folder)
+    filesystem.create_dir(inner, recursive=True)
     counts = sequences.groupBy("task").count().orderBy("task").collect()
     total, before = 0, {}
     for row in counts:
@@ -101,7 +104,6 @@ def write_shards(sequences: DataFrame, folder: str, key: int = 0, length: int =
 
     def write(batches):
         filesystem, inner = pa.fs.FileSystem.from_uri(folder)
-        filesystem.create_dir(inner, recursive=True)
         out, current = None, None
 
         def finish():

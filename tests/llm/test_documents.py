@@ -15,6 +15,7 @@ from workforce.llm.packing import TOKENIZER_FILE, sequence_layout
 from workforce.llm.quality import judge_quality, kneser_ney
 from workforce.llm.toxicity import drop_toxic, toxicity_scores
 from workforce.llm.training_order import permuted, read_slots, token_sequences, write_shards
+from workforce.llm.word_pairs import pair_weights
 
 DOCS = "doc_id long, text string, lang string, ids long"
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), TOKENIZER_FILE)
@@ -101,6 +102,22 @@ def test_kneser_ney_probabilities_sum_to_one():
     assert np.allclose(np.exp(kneser_ney(counts)).sum(-1), 1)
 
 
+def test_word_probabilities_sum_to_one(spark):
+    """After a known word, over all known words and one that is unknown."""
+    rng = np.random.default_rng(1)
+    times = rng.poisson(0.7, (2, 8, 8)) + np.eye(8, dtype=int)
+    rows = [(h, 10 * h + a, 10 * h + b, 100 * h + 10 * a + b + 1000, int(times[h, a, b])) for h, a, b in np.argwhere(times).tolist()]
+    weights, unknown = pair_weights(spark.createDataFrame(rows, "half int, before long, word long, pair long, times long"))
+    alone, pairs, back = {}, {}, {}
+    for gram, weight in weights.collect():
+        # A word's own weight comes before the one that it has as a context.
+        (pairs if gram >= 1000 else back if gram in alone else alone)[gram] = weight
+    for h in (0, 1):
+        for a in range(8):
+            logs = [alone[10 * h + b] + pairs.get(100 * h + 10 * a + b + 1000, 0) for b in range(8)]
+            assert np.isclose(np.exp(np.array([*logs, 0]) + unknown[h] + back[10 * h + a]).sum(), 1)
+
+
 def test_unlike_text_is_not_kept(spark):
     rng = random.Random(4)
     texts = [*(words(rng, 100) for _ in range(60)), "#9!! QX7 $$ " * 30, None, "ab"]
@@ -110,6 +127,24 @@ def test_unlike_text_is_not_kept(spark):
     assert not any(kept[k] for k in (60, 61, 62))
 
 
+def test_senseless_word_order_is_not_kept(spark):
+    rng = random.Random(7)
+    for letters in ("abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшщя", "天地玄黄宇宙洪荒日月盈昃辰宿列张寒来暑往秋收"):
+        names = list(letters) if letters[0] == "天" else [a + b for a in letters for b in letters[:4]]
+        after = {w: rng.sample(names, 3) for w in names}
+        texts = []
+        for _ in range(120):
+            text = [rng.choice(names)]
+            while len(text) < 150:
+                text.append(rng.choice(after[text[-1]]))
+            texts.append(text)
+        texts += [rng.sample(text, len(text)) for text in texts[:20]]
+        labels = spark.createDataFrame([(k, 1) for k in range(100)], "doc_id long, quality int")
+        df = table(spark, [("" if letters[0] == "天" else " ").join(text) for text in texts])
+        kept = {r.doc_id: r.kept for r in judge_quality(df, labels).collect()}
+        assert sum(kept[k] for k in range(120)) >= 112 and not any(kept[k] for k in range(120, 140))
+
+
 def test_disguised_insults_are_found(spark):
     """The insults here are made up for the test."""
     rng = random.Random(5)

@@ -15,6 +15,7 @@ _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Powers repeat after this many bytes of one word.
 _PERIOD = 4096
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 _WORDS_AT_ONCE = 1 << 17
 _BYTES_AT_ONCE = 1 << 22
 
@@ -26,10 +27,11 @@ class Alphabet(NamedTuple):
     codes: np.ndarray
 
 
-def _alphabet(separators: bytes) -> Alphabet:
-    """ASCII letters count in lower case; every byte outside ``separators`` is part of a word."""
+def _alphabet(separators: bytes, cased: bool = False) -> Alphabet:
+    """ASCII letters count in lower case unless ``cased``; every byte outside ``separators`` is part of a word."""
     codes = np.random.default_rng(20240501).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
+    if not cased:
+        codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
     inside = np.ones(256, bool)
     inside[list(separators)] = False
     codes[~inside] = 0
@@ -38,6 +40,8 @@ def _alphabet(separators: bytes) -> Alphabet:
 
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 SPACED = _alphabet(WHITE_SPACE)
+# Words as they are written, with their case and punctuation.
+WRITTEN = _alphabet(WHITE_SPACE, cased=True)
 # Punctuation is dropped as well: a word is a run of letters, digits and non-ASCII characters.
 LETTERS = _alphabet(bytes(b for b in range(128) if not chr(b).isalnum()))
 
@@ -55,6 +59,11 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: int = 0) -> Iterato
             low = high
 
 
+def spaced_scripts(texts: pa.Array) -> pa.Array:
+    """Put spaces around each character of scripts that write none between words, so that it counts as a word."""
+    return pc.replace_substring_regex(texts, _UNSPACED, r" \1 ") if pc.any(pc.match_substring_regex(texts, _UNSPACED)).as_py() else texts
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over the whole word."""
     values = (values ^ (values >> np.uint64(30))) * _MIX

@@ -39,10 +39,17 @@ def test_repeated_lines_go_and_the_first_stays(spark):
     df = table(spark, texts)
     kept = drop_repeated_lines(df)
     assert kept.columns == df.columns
-    assert {r.doc_id: r.text for r in kept.collect()} == {0: texts[0], 1: "short", 2: "\nshort\n", 3: texts[3], 5: None, 6: ""}
+    assert {r.doc_id: r.text for r in kept.collect()} == {0: texts[0], 3: texts[3], 5: None, 6: ""}
     assert drop_repeated_lines(df.limit(0)).collect() == []
 
 
+def test_repeated_lines_of_any_length_and_script_go(spark):
+    chinese = "天地玄黄宇宙洪荒日月盈昃辰宿列张寒来暑往秋收冬藏闰余成岁律吕调阳云腾致雨露结为霜金生丽水玉出昆冈"
+    texts = ["Read more\none\ttwo\tthree\tfour\tfive\tsix\n" + chinese, "new\nread  more \n\nONE two\tthree four five six", f"other\n{chinese}", f"last\n{chinese[:-1]}剑"]
+    kept = {r.doc_id: r.text for r in drop_repeated_lines(table(spark, texts)).collect()}
+    assert kept == {0: texts[0], 1: "new\n", 2: "other", 3: "last"}
+
+
 def test_edited_benchmark_passages_are_found(spark):
     rng = random.Random(2)
     items = [(k, words(rng, n)) for k, n in enumerate((8, 15, 30, 60))] + [(8, "too short"), (9, None)]

@@ -7,7 +7,7 @@ and a short bit sketch then rule out most pairs before the sets are compared in
 """
 
 from functools import reduce
-from operator import add
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +20,20 @@ PERCENT = 80
 # How many of the most frequent words count as common when runs are ordered by rarity.
 COMMON_WORDS = 1000
 _SKETCH_LONGS = 4
+_OTHER_SPACES = "\t\r\x0b\x0c\u00a0\u3000"
+# Scripts that write no spaces between words; each of their characters counts as a word.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``(doc, line_no, line)`` for every line of at least five words, in lower case and trimmed."""
+    """``(doc, line_no, line)`` for every line with words: in lower case, with one space between words."""
     lines = docs.filter("doc is not null").select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.withColumn("line", F.btrim(F.lower("line"), F.lit(" \t\r")))
-    return lines.filter(F.substring_index("line", " ", WORDS - 1) != F.col("line"))
+    # Most lines need no regular expression.
+    lines = lines.withColumn("line", F.when(F.octet_length("line") > F.char_length("line"), F.regexp_replace("line", _UNSPACED, " $0 ")).otherwise(F.col("line")))
+    uneven = reduce(or_, (F.contains("line", F.lit(space)) for space in ("  ", *_OTHER_SPACES)))
+    tidy = F.btrim(F.regexp_replace("line", f"[ {_OTHER_SPACES}]+", " "))
+    return lines.withColumn("line", F.when(uneven, tidy).otherwise(F.btrim("line"))).filter("line != ''")
 
 
 def _common_words(docs: DataFrame) -> list[int]:
@@ -80,7 +87,8 @@ def _prefix_size() -> Column:
 def _similar(docs: DataFrame, firsts: DataFrame, distinct: DataFrame) -> DataFrame:
     """Lines that are similar to a line whose first appearance is earlier."""
     common = _common_words(docs)
-    runs = _with_runs(distinct, common)
+    # A line of fewer than five words is a single run, so it is similar to equal lines only.
+    runs = _with_runs(distinct.filter(F.substring_index("line", " ", WORDS - 1) != F.col("line")), common)
     entries = runs.select("key", F.size("runs").alias("n"), F.posexplode(F.slice("runs", 1, _prefix_size())).alias("place", "run"))
     entries = stored(entries, "prefixes")
     repeated = entries.groupBy("run").agg(F.count("*").alias("lines")).filter("lines > 1").select("run")
@@ -116,9 +124,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """``(doc, line_no)`` of every line of ``docs(doc, text)`` that matches an earlier one.
 
     Earlier means a smaller document id, or a smaller line number in the same document.
-    Words are what spaces separate. Lines match if they are equal but for case and outer white space, or if their sets
-    of runs of five words have a Jaccard similarity of at least 0.8. Lines of fewer than
-    five words never match.
+    Words are what white space separates, and single characters in scripts that write no
+    spaces. Lines match if they are equal but for case and white space, or if their sets of
+    runs of five words have a Jaccard similarity of at least 0.8. A line of fewer than five
+    words counts as one run. Blank lines never match.
     """
     lines = _lines(docs)
     keyed = stored(lines.select("doc", "line_no", F.xxhash64("line").alias("key")), "line-keys")

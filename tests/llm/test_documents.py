@@ -3,8 +3,10 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -13,7 +15,7 @@ from workforce.llm.line_dedup import drop_repeated_lines
 from workforce.llm.ngram_join import drop_near_duplicates
 from workforce.llm.packing import TOKENIZER_FILE, sequence_layout
 from workforce.llm.quality import judge_quality, kneser_ney
-from workforce.llm.toxicity import drop_toxic, toxicity_scores
+from workforce.llm.toxicity import LETTERS, CharacterModel, _Reader, drop_toxic, toxicity_scores
 from workforce.llm.training_order import permuted, read_slots, token_sequences, write_shards
 from workforce.llm.word_pairs import pair_weights
 
@@ -170,6 +172,24 @@ def test_disguised_insults_are_found(spark):
     assert toxicity_scores(table(spark, []), labels).collect() == []
 
 
+def test_disguised_words_are_read_whole():
+    """The insults here are made up for the test."""
+    words = ["you", "are", "a", "blargo", "snufkit", "and", "the", "tree"] * 50
+    code = {c: k for k, c in enumerate(LETTERS, 1)}
+    counts = Counter()
+    for word in words:
+        letters = [0, 0, *(code[c] for c in word), 0]
+        counts.update((x * (len(LETTERS) + 1) + y) * (len(LETTERS) + 1) + z for x, y, z in zip(letters, letters[1:], letters[2:], strict=False))
+    model = CharacterModel(np.array(list(counts)), np.array(list(counts.values()), float))
+    assert model.restore("youareablargo", spaced=True) == ["you", "are", "a", "blargo"]
+    assert model.restore("you-are-a-snufkit-and-a-bl4rg0-and-a-tree") == "you are a snufkit and a blargo and a tree".split()
+    assert model.restore("snu" + "f" * 60 + "kit") == ["snufkit"]
+    # Letters at the start of the next text do not belong to the run.
+    hashed, doc, word = _Reader(model).features(pa.array(["y o u b l a r g o", "a tree", "blargo"]))
+    blargo = hashed[word[doc == 2][0], 0]
+    assert blargo in hashed[word[doc == 0], 0] and blargo not in hashed[word[doc == 1], 0]
+
+
 def test_filters_keep_columns_of_any_name_and_rows_without_id(spark):
     rng = random.Random(6)
     names = ["doc", "key", "line", "removed", "score", "predicted", "toxic", "item_id", "kept", "component_id", "n_links", "held_out"]

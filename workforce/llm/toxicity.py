@@ -24,7 +24,6 @@ STANDS_FOR = {
 }
 LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 _N = len(LETTERS) + 1
-_LONGEST_DISGUISE = 32
 # The most labelled documents that the word weights are learnt from, and the most weights.
 MOST_LABELLED = 500_000
 MOST_WEIGHTS = 100_000
@@ -75,27 +74,40 @@ class CharacterModel:
         smoothed = counts + 5 * after_one
         self.log = np.log(smoothed / smoothed.sum(2, keepdims=True)).astype(np.float32)
 
-    def restore(self, word: str) -> str:
-        """The likeliest plain word behind a disguised one."""
+    def restore(self, word: str, spaced: bool = False) -> list[str]:
+        """The likeliest plain words behind a disguised one, or behind letters that were ``spaced`` out."""
         code = {c: k for k, c in enumerate(LETTERS, 1)}
-        paths = {(0, 0): (0.0, "")}
-        for char, run in groupby(word):
-            times = sum(1 for _ in run)
+        # Each path ends in a chain of pieces, so that long words take no longer a letter.
+        paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
+        runs = [(char, sum(1 for _ in run)) for char, run in groupby(word)]
+        if spaced:
+            runs = [piece for char, times in runs for piece in ([(char, times)] if times > 2 else [(char, 1)] * times)]
+        for char, times in runs:
             letters = char if char in code else STANDS_FOR.get(char, "")
             # Letters written three times or more stand for one or two; other characters are filling.
             options = [c * n for c in letters for n in ((1, 2) if times > 2 else (times,))] or [""]
-            longer: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (score, text) in paths.items():
+            longer: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+            for (a, b), (score, chain) in paths.items():
                 for option in options:
                     x, y, total = a, b, score
                     for c in option:
                         # An average letter costs about 2.3; without this bonus, short readings would always win.
                         total += float(self.log[x, y, code[c]]) + 2.3
                         x, y = y, code[c]
-                    if total > longer.get((x, y), (-np.inf, ""))[0]:
-                        longer[x, y] = total, text + option
+                    if total > longer.get((x, y), (-np.inf, None))[0]:
+                        longer[x, y] = total, (chain, option)
+                    # A word may end after a spaced letter and at filling.
+                    if (spaced or not letters) and y:
+                        total += float(self.log[x, y, 0])
+                        if total > longer.get((0, 0), (-np.inf, None))[0]:
+                            longer[0, 0] = total, (chain, option + " ")
             paths = longer
-        return max((score + float(self.log[a, b, 0]), text) for (a, b), (score, text) in paths.items())[1]
+        ends = ((score + (float(self.log[a, b, 0]) if b else 0), chain) for (a, b), (score, chain) in paths.items())
+        chain, pieces = max(ends, key=lambda end: end[0])[1], []
+        while chain:
+            chain, piece = chain
+            pieces.append(piece)
+        return "".join(reversed(pieces)).split()
 
 
 class _Reader:
@@ -103,14 +115,14 @@ class _Reader:
 
     def __init__(self, model: CharacterModel):
         self.model = model
-        self.restored: dict[str, str] = {}
+        self.restored: dict[tuple[str, bool], list[str]] = {}
 
-    def _restore(self, word: str) -> str:
-        if word not in self.restored:
+    def _restore(self, word: str, spaced: bool = False) -> list[str]:
+        if (word, spaced) not in self.restored:
             if len(self.restored) > 1 << 18:
                 self.restored.clear()
-            self.restored[word] = self.model.restore(word) if len(word) <= _LONGEST_DISGUISE else ""
-        return self.restored[word]
+            self.restored[word, spaced] = self.model.restore(word, spaced)
+        return self.restored[word, spaced]
 
     def features(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Hashes of the features of each distinct word (one row a word), and the text and word of each occurrence."""
@@ -118,19 +130,29 @@ class _Reader:
         words = split.flatten().dictionary_encode()
         plain = pc.utf8_trim(words.dictionary, ".,;:!?\"'()[]{}*$%&#~-_<>/")
         disguised = np.flatnonzero(pc.match_substring_regex(plain, _DISGUISED).to_numpy(zero_copy_only=False))
-        names = plain.to_numpy(zero_copy_only=False).copy()
-        for k in disguised:
-            names[k] = self._restore(names[k])
+        plain_names = plain.to_numpy(zero_copy_only=False)
+        names = plain_names.copy()
         word = words.indices.to_numpy()
         doc = np.repeat(np.arange(len(texts)), np.diff(split.offsets.to_numpy()))
-        # Single letters in a row are one spaced-out word.
-        single = np.append(pc.equal(pc.utf8_length(plain), 1).to_numpy(zero_copy_only=False)[word], False)
-        edges = np.flatnonzero(np.diff(np.append(False, single).astype(np.int8)))
-        spaced = [(a, names[word[a:b]]) for a, b in zip(edges[::2], edges[1::2], strict=False) if 3 <= b - a <= _LONGEST_DISGUISE and doc[a] == doc[b - 1]]
-        if spaced:
-            names = np.append(names, [self._restore("".join(letters)) for _, letters in spaced])
-            word = np.append(word, np.arange(len(names) - len(spaced), len(names)))
-            doc = np.append(doc, doc[[a for a, _ in spaced]])
+        several = {}
+        for k in disguised:
+            parts = self._restore(names[k])
+            names[k] = "".join(parts)
+            if len(parts) > 1:
+                several[k] = parts
+        found = [(doc[at], part) for at in np.flatnonzero(np.isin(word, list(several))) for part in several[word[at]]]
+        # Single letters in a row are spaced-out words: one, or as many as read best.
+        single = pc.equal(pc.utf8_length(plain), 1).to_numpy(zero_copy_only=False)[word].astype(bool)
+        cuts = np.flatnonzero((single[1:] != single[:-1]) | (doc[1:] != doc[:-1])) + 1
+        for low, high in zip([0, *cuts], [*cuts, len(word)], strict=True):
+            if high - low >= 3 and single[low]:
+                letters = "".join(plain_names[word[low:high]])
+                found += [(doc[low], part) for part in {"".join(self._restore(letters)), *self._restore(letters, spaced=True)}]
+        if found:
+            places = {part: len(names) + k for k, part in enumerate(dict.fromkeys(part for _, part in found))}
+            names = np.append(names, np.array(list(places), object))
+            word = np.append(word, [places[part] for _, part in found])
+            doc = np.append(doc, [at for at, _ in found])
         names = pa.array(names, pa.large_string())
         long_enough = pc.utf8_length(names).to_numpy()
         columns = [names, *(pc.utf8_slice_codeunits(names, 0, n) for n in BEGINNINGS)]

@@ -181,6 +181,7 @@ def test_disguised_words_are_read_whole():
         letters = [0, 0, *(code[c] for c in word), 0]
         counts.update((x * (len(LETTERS) + 1) + y) * (len(LETTERS) + 1) + z for x, y, z in zip(letters, letters[1:], letters[2:], strict=False))
     model = CharacterModel(np.array(list(counts)), np.array(list(counts.values()), float))
+    assert model.restore("$nufkit") == model.restore("$nufkit!") == model.restore("(snufkit!!") == ["snufkit"]
     assert model.restore("youareablargo", spaced=True) == ["you", "are", "a", "blargo"]
     assert model.restore("you-are-a-snufkit-and-a-bl4rg0-and-a-tree") == "you are a snufkit and a blargo and a tree".split()
     assert model.restore("snu" + "f" * 60 + "kit") == ["snufkit"]

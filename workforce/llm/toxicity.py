@@ -24,6 +24,8 @@ STANDS_FOR = {
 }
 LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 _N = len(LETTERS) + 1
+# Symbols that stand for a letter or for nothing at either end of a word.
+_OUTER = "$!("
 # The most labelled documents that the word weights are learnt from, and the most weights.
 MOST_LABELLED = 500_000
 MOST_WEIGHTS = 100_000
@@ -77,6 +79,9 @@ class CharacterModel:
     def restore(self, word: str, spaced: bool = False) -> list[str]:
         """The likeliest plain words behind a disguised one, or behind letters that were ``spaced`` out."""
         code = {c: k for k, c in enumerate(LETTERS, 1)}
+        core = word.strip(_OUTER)
+        start = word.find(core)
+        inner, at = range(start, start + len(core)), 0
         # Each path ends in a chain of pieces, so that long words take no longer a letter.
         paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
         runs = [(char, sum(1 for _ in run)) for char, run in groupby(word)]
@@ -86,6 +91,9 @@ class CharacterModel:
             letters = char if char in code else STANDS_FOR.get(char, "")
             # Letters written three times or more stand for one or two; other characters are filling.
             options = [c * n for c in letters for n in ((1, 2) if times > 2 else (times,))] or [""]
+            if letters and at not in inner:
+                options.append("")
+            at += times
             longer: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             for (a, b), (score, chain) in paths.items():
                 for option in options:
@@ -128,7 +136,7 @@ class _Reader:
         """Hashes of the features of each distinct word (one row a word), and the text and word of each occurrence."""
         split = pc.utf8_split_whitespace(pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
         words = split.flatten().dictionary_encode()
-        plain = pc.utf8_trim(words.dictionary, ".,;:!?\"'()[]{}*$%&#~-_<>/")
+        plain = pc.utf8_trim(words.dictionary, ".,;:?\"')[]{}*%&#~-_<>/")
         disguised = np.flatnonzero(pc.match_substring_regex(plain, _DISGUISED).to_numpy(zero_copy_only=False))
         plain_names = plain.to_numpy(zero_copy_only=False)
         names = plain_names.copy()

@@ -38,6 +38,14 @@ def test_main_text_leaves_surroundings_out(spark):
     assert main_text(spark.createDataFrame([], PAGES)).collect() == []
 
 
+def test_names_of_what_holds_the_article_do_not_count(spark):
+    page = "<body class='has-sidebar'><div class='content-with-menu'>{}<h1>Head {}</h1><p>Some words of text, number {}.</p>{}<div class='sidebar'><p>Read this too.</p></div></div>"
+    for start, end in (("<article>", "</article>"), ("", "")):
+        rows = [(k, f"u{k}", page.format(start, k, k, end), 0) for k in range(20)]
+        found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, PAGES)).collect()}
+        assert found == {k: f"Head {k}\nSome words of text, number {k}." for k in range(20)}
+
+
 def test_links_between_vectors_equal_comparing_all(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(30, 24))

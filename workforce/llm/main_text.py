@@ -42,6 +42,10 @@ def blocks(page: str) -> list[tuple[str, np.ndarray]]:
     """The page's leaf blocks in order: text with single spaces, and features."""
     found: list[tuple[str, np.ndarray]] = []
     open_tags: list[tuple[str, bool, bool]] = []  # tag, within surroundings, within the article
+    open_at: list[int] = []  # the number of each open element
+    elements: list[tuple[str, bool, list[int]]] = []  # tag, named like surroundings, the elements around it and itself
+    sizes: list[int] = []  # characters of text in paragraphs of each element
+    within: list[list[int]] = []  # the elements around each block
     parts: list[str] = []
     linked = [0]
 
@@ -50,8 +54,11 @@ def blocks(page: str) -> list[tuple[str, np.ndarray]]:
         if text and not any(tag in UNSEEN_TAGS for tag, _, _ in open_tags):
             tags = {tag for tag, _, _ in open_tags}
             words = text.count(" ") + 1
+            within.append(open_at.copy())
+            for k in open_at if "p" in tags else ():
+                sizes[k] += len(text)
             found.append((text, np.array([
-                1, bool(tags & SURROUNDING_TAGS), bool(tags & ARTICLE_TAGS), any(s for _, s, _ in open_tags), any(a for _, _, a in open_tags),
+                1, bool(tags & SURROUNDING_TAGS), bool(tags & ARTICLE_TAGS), 0, any(a for _, _, a in open_tags),
                 "p" in tags, "li" in tags, any(t in tags for t in ("h1", "h2", "h3")), min(words, 50) / 50, words < 4,
                 min(1, linked[0] / len(text)), text[-1] in ".!?:;\"'”»…",
             ], float)))
@@ -77,7 +84,7 @@ def blocks(page: str) -> list[tuple[str, np.ndarray]]:
         if match[1]:
             places = [k for k, (name, _, _) in enumerate(open_tags) if name == tag]
             if places:
-                del open_tags[places[-1] :]
+                del open_tags[places[-1] :], open_at[places[-1] :]
         elif tag in _RAW_END:
             end = _RAW_END[tag].search(page, at)
             at = end.end() if end else len(page)
@@ -86,11 +93,24 @@ def blocks(page: str) -> list[tuple[str, np.ndarray]]:
                 places = [k for k, (name, _, _) in enumerate(open_tags) if name == tag]
                 fences = [k for k, (name, _, _) in enumerate(open_tags) if name in ("ul", "ol", "dl", "table", "div", "article", "section")]
                 if places and places[-1] > max(fences, default=-1):
-                    del open_tags[places[-1] :]
+                    del open_tags[places[-1] :], open_at[places[-1] :]
             names = " ".join(a or b or c for a, b, c in _NAMED.findall(match[3])) if match[3] else ""
             open_tags.append((tag, bool(SURROUNDING_NAMES.search(names)), bool(ARTICLE_NAMES.search(names))))
+            open_at.append(len(elements))
+            elements.append((tag, open_tags[-1][1], open_at.copy()))
+            sizes.append(0)
     text(page[at:])
     close()
+    # What holds the article is no surroundings, even if its name tells of a menu or sidebar in it.
+    articles = [k for k, (tag, _, _) in enumerate(elements) if tag in ARTICLE_TAGS]
+    if articles:
+        holders = set(elements[max(articles, key=lambda k: sizes[k])][2])
+    else:
+        titled = {k for tag, _, around in elements if tag == "h1" for k in around} or set(range(len(elements)))
+        holders = {k for k in titled if 2 * sizes[k] > max(sizes)}
+    holders |= {k for k, (tag, _, _) in enumerate(elements) if tag in ("html", "body")}
+    for (_, features), around in zip(found, within, strict=True):
+        features[3] = any(elements[k][1] and k not in holders for k in around)
     return found
 
 
@@ -101,6 +121,9 @@ class BlockModel:
         self.weights = np.zeros((FEATURES, 2))
         # Tags and names of surroundings count against a block even where few training pages have them.
         self.weights[[1, 3], 0] = 8
+        # Without training pages, paragraphs, headings and long texts count as main text, short texts and links do not.
+        self.weights[[5, 7, 8], 1] = 1
+        self.weights[[9, 10], 0] = 0.5, 2
         self.steps = np.zeros((2, 2))
 
     def _expected(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

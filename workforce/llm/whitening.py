@@ -21,7 +21,7 @@ OFFSET = 1_000_000
 COMPONENTS = 32
 # Spectra combined by one task.
 _FAN_IN = 16
-_HALVINGS = 45
+_HALVINGS = 40
 # Smaller eigenvalues, as a share of the largest, are rounding noise: such directions have no spread.
 _NOISE = 1e-12
 
@@ -50,12 +50,11 @@ def updated(values: np.ndarray, vectors: np.ndarray, step: np.ndarray, weight: f
     # Each root of 1 + sum(w / (d - root)) lies between two neighbouring old eigenvalues.
     gaps = np.append(np.diff(d), w.sum())
     apart = d[:, None] - d[None, :]
-    low, high = np.zeros(len(d)), gaps.copy()
+    shift, part, terms = gaps / 2, gaps / 2, np.empty_like(apart)
     for _ in range(_HALVINGS):
-        middle = (low + high) / 2
-        above = 1 + w @ (1 / (apart - middle)) > 0
-        high, low = np.where(above, middle, high), np.where(above, low, middle)
-    shift = (low + high) / 2
+        np.reciprocal(np.subtract(apart, shift, out=terms), out=terms)
+        part /= 2
+        shift -= np.copysign(part, 1 + w @ terms)
     between = apart - shift
     # The step whose exact roots these are gives eigenvectors at right angles, however close the roots lie.
     ratio = between / np.where(np.eye(len(d), dtype=bool), 1, apart)

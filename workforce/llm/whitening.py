@@ -46,6 +46,8 @@ def updated(values: np.ndarray, vectors: np.ndarray, step: np.ndarray, weight: f
                 z[low:high] = 0
                 z[high - 1] = -length
     moved = np.flatnonzero(weight * z * z > 1e-16 * size)
+    if not len(moved):
+        return values, vectors
     d, w = values[moved], weight * z[moved] ** 2
     # Each root of 1 + sum(w / (d - root)) lies between two neighbouring old eigenvalues.
     gaps = np.append(np.diff(d), w.sum())

@@ -144,3 +144,19 @@ def test_fanout_sends_identical_rows_to_both_sinks(spark, scratch):
         jobs.send_to_both(spark.createDataFrame(summary, RESULT_DOCUMENT_SCHEMA), os.path.join(out, "results"),
                           os.path.join(out, "department_summary"))
     assert read_collection(spark, os.path.join(out, "results"), RESULT_DOCUMENT_SCHEMA).count() == len(summary)
+
+
+def test_a_failed_export_can_be_repeated(spark, scratch, monkeypatch):
+    folder, out = data_dir("odd"), os.path.join(scratch, "export")
+
+    def fails(rows, path):
+        raise OSError("no space left")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "write_delimited", fails)
+        with pytest.raises(OSError):
+            jobs.export_job(spark, folder, out)
+    assert not os.path.exists(os.path.join(out, "department_summary"))
+    summary = [(r[1], r[2], r[3]) for r in as_tuples(jobs.export_job(spark, folder, out)) if r[0] == "department_summary"]
+    same_rows(as_tuples(read_collection(spark, os.path.join(out, "results"), RESULT_DOCUMENT_SCHEMA)), summary)
+    same_rows(as_tuples(read_delimited(spark, os.path.join(out, "department_summary"), RESULT_DOCUMENT_SCHEMA)), summary)

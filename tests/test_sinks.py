@@ -252,3 +252,39 @@ def test_delimited_folder_reads_with_any_csv_reader(spark, scratch):
         ["2", "Bo", "", "Lima", "", "", ""],
     ]
     assert sorted(read) == sorted(expected)
+
+
+def test_a_rerun_of_staging_reads_no_lines(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from workforce.sinks.staging import stage_once
+
+    # Made-up lines of two files; a third file comes later.
+    lines = spark.createDataFrame([(f"/in/{n}.csv", k, f"{k},{n}") for n in "ab" for k in (1, 2)], "file_name STRING, line_no BIGINT, line STRING")
+    files = spark.createDataFrame([("/in/a.csv",), ("/in/b.csv",)], "file_name STRING")
+    target = f"file:{scratch}/staged"
+    assert {tuple(r) for r in stage_once(files, lines, target).collect()} == {("/in/a.csv", 2), ("/in/b.csv", 2)}
+    unreadable = lines.withColumn("line", F.raise_error(F.lit("these lines were read")))
+    assert {tuple(r) for r in stage_once(files, unreadable, target).collect()} == {("/in/a.csv", 2), ("/in/b.csv", 2)}
+    more = files.union(spark.createDataFrame([("/in/c.csv",)], files.schema))
+    assert ("/in/c.csv", 0) in {tuple(r) for r in stage_once(more, unreadable, target).collect()}
+    os.remove(f"{scratch}/staged/in/a.csv")
+    assert stage_once(more, lines, target).count() == 3
+    with open(f"{scratch}/staged/in/a.csv") as fh:
+        assert fh.read() == "1,a\n2,a\n"
+
+
+def test_a_batch_is_added_once_and_whole(spark, scratch):
+    from workforce.sinks.documents import append_batch, append_documents, read_collection
+
+    one, two = (spark.createDataFrame([(k, str(k))], "id INT, name STRING") for k in (1, 2))
+    append_documents(one, f"{scratch}/docs")
+    assert [r.id for r in append_batch(two, f"{scratch}/docs", "batch-x").collect()] == [2]
+    assert [r.id for r in append_batch(one, f"{scratch}/docs", "batch-x").collect()] == [2]
+    assert sorted(r.id for r in read_collection(spark, f"{scratch}/docs", one.schema).collect()) == [1, 2]
+    from pyspark.sql import functions as F
+
+    with pytest.raises(Exception, match="broken"):
+        append_batch(one.withColumn("name", F.raise_error(F.lit("broken"))), f"{scratch}/docs", "batch-y")
+    assert read_collection(spark, f"{scratch}/docs", one.schema).count() == 2
+    assert not [name for name in os.listdir(f"{scratch}/docs") if "batch-y" in name]

@@ -107,3 +107,23 @@ def test_a_result_still_being_written_is_passed_over(spark, scratch):
     spark.range(3).write.parquet(f"{scratch}/result-00000000000000000001")
     os.makedirs(f"{scratch}/result-00000000000000000002")
     assert st.read_published(spark, scratch).count() == 3
+
+
+def test_a_stream_takes_staged_files_in_the_order_they_arrived(spark, scratch):
+    folder = data_dir("sf0.01")
+    files = catalog.landed_files(spark, folder).select("file_name", "arrived_at")
+    stage_files(files, catalog.staff_lines(spark, folder), f"file:{scratch}/input").collect()
+    seen = []
+
+    def note(batch, _):
+        seen.extend(r[0] for r in batch.select(F.col("_metadata.file_path")).distinct().collect())
+
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
+    query = (
+        reader.option("maxFilesPerTrigger", "1").load(f"{scratch}/input").select("value", "_metadata")
+        .writeStream.foreachBatch(note).option("checkpointLocation", f"{scratch}/state").trigger(availableNow=True).start()
+    )
+    st.drain(query)
+    with_lines = {r[0] for r in catalog.staff_lines(spark, folder).select("file_name").distinct().collect()}
+    expected = [r.file_name for r in files.orderBy("arrived_at").collect() if r.file_name in with_lines]
+    assert [path.split("/input")[1] for path in seen] == expected

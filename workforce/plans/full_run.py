@@ -15,17 +15,15 @@ from workforce.plans.dashboard import first_usable, store_dashboard
 from workforce.plans.documents import import_documents, writable_collection
 from workforce.plans.jobs import explore, export
 from workforce.schemas import DATED_DATASET, HEADERLESS_DATASET
-from workforce.sinks.staging import stage_files, target_name
+from workforce.sinks.staging import stage_once, target_name
 from workforce.sources.files import read_employee_files, read_first_available, read_header_files
 from workforce.workspace import new_work_dir
 
 
 def stage_dataset(spark: SparkSession, data_dir: str, dataset: str, target: str) -> DataFrame:
-    """Stage every landed file of one dataset under ``target``; returns the stored manifest."""
+    """Stage every landed file of one dataset under ``target``; returns one row per file."""
     files = catalog.landed_files(spark, data_dir).where(F.col("dataset") == dataset).select("file_name")
-    manifest = f"{target}/_manifest"
-    stage_files(files, catalog.staff_lines(spark, data_dir), target).write.mode("errorifexists").parquet(manifest)
-    return spark.read.parquet(manifest)
+    return stage_once(files, catalog.staff_lines(spark, data_dir), target)
 
 
 def full_run_sequence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,6 +6,8 @@ over the lines with grouping sets, stores the tagged report table once, and
 writes the result folders from that small stored table.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,9 @@ from workforce.operators.filters import HIGH_SALARY_THRESHOLD, filter_valid_ids
 from workforce.operators.ordering import sort_by_count
 from workforce.operators.projections import assign_age_band
 from workforce.sinks.delimited import write_delimited
-from workforce.sinks.documents import append_documents
+from workforce.sinks.documents import append_batch
 from workforce.sources import landed
-from workforce.storage import path_exists
+from workforce.storage import path_exists, publish_folder
 from workforce.plans.landed_reports import DELIMITED_ROWS_SQL
 from workforce.workspace import new_work_dir
 
@@ -26,8 +28,11 @@ EXPORT_COLUMNS = ["report", "group_key", "count", "avg_salary"]
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write a small report table, or take the one that an earlier, failed run left complete."""
+    spark = df.sparkSession
+    if not path_exists(spark, path):
+        publish_folder(spark, path, lambda folder: df.write.parquet(folder))
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def exploration_reports(rows: DataFrame) -> DataFrame:
@@ -164,8 +169,8 @@ def export(rows: DataFrame, out: str) -> DataFrame:
 
     The summary is appended to the ``results`` document collection (fields
     department, emp_count, avg_salary) and written to the ``department_summary``
-    delimited folder under ``out``. The folder target is checked first, so a
-    rerun that would fail on it cannot append duplicate documents.
+    delimited folder under ``out``. The folder target is checked first. A run that failed
+    can be repeated with the same ``out``: each document is appended once.
     """
     folder, collection = f"{out}/department_summary", f"{out}/results"
     if path_exists(rows.sparkSession, folder):
@@ -189,16 +194,17 @@ def export_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def send_to_both(summary: DataFrame, collection: str, folder: str) -> None:
-    """Append ``summary`` to a document collection and write it as a delimited folder.
+    """Append ``summary`` to a document collection and write the same rows as a delimited folder.
 
-    The folder target is checked before anything is appended, so a retry that
-    would fail on an existing folder cannot leave duplicate documents behind.
+    An existing folder is an error, found before anything is appended. The documents form one
+    batch that belongs to this folder. If the job fails between the two, a retry with the same
+    folder finds the batch, appends nothing and writes the folder from those documents.
     """
     spark = summary.sparkSession
     if path_exists(spark, folder):
         raise FileExistsError(f"result folder already exists: {folder}")
-    append_documents(summary, collection)
-    write_delimited(summary, folder)
+    sent = append_batch(summary, collection, f"batch-{hashlib.sha256(folder.encode()).hexdigest()[:32]}")
+    publish_folder(spark, folder, lambda path: write_delimited(sent, path))
 
 
 FANOUT_DEPARTMENT_SUMMARY_SQL = """

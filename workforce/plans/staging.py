@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce import catalog
-from workforce.sinks.staging import stage_files
+from workforce.sinks.staging import stage_once
 from workforce.workspace import new_work_dir
 
 
@@ -13,23 +13,15 @@ def stage_raw_files(
 ) -> DataFrame:
     """Copy every landed file into ``target_dir`` once and report what is staged per dataset.
 
-    Existing targets are skipped, so a rerun copies nothing and reports the
-    same. The staging pass stores a manifest, one row per file with its
-    target, whether it was copied now and its line count, in ``manifest_dir``.
-    The report is built from that manifest, so the lines are read once: per
-    dataset, the landed files and their lines, blank lines included, a retried
-    copy adding its lines again.
+    A rerun copies nothing, reads no lines of staged files and reports the same: per dataset,
+    the landed files and their lines, blank lines included, a retried copy adding its lines
+    again. See :func:`stage_once` for the manifest in ``manifest_dir``.
     """
     target = target_dir or new_work_dir(spark, "staged")
-    manifest_path = manifest_dir or new_work_dir(spark, "staging-manifest")
-    files = catalog.landed_files(spark, data_dir)
-    stage_files(files.select("file_name"), catalog.staff_lines(spark, data_dir), target).write.mode(
-        "errorifexists"
-    ).parquet(manifest_path)
-    manifest = spark.read.parquet(manifest_path)
+    files = catalog.landed_files(spark, data_dir).select("file_name", "dataset")
+    staged = stage_once(files, catalog.staff_lines(spark, data_dir), target, manifest_dir)
     return (
-        files.select("file_name", "dataset")
-        .join(manifest.select("file_name", "lines"), "file_name", "left")
+        files.join(staged, "file_name", "left")
         .groupBy("dataset")
         .agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("lines"))
     )

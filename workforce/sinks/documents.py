@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from workforce.schemas import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA
-from workforce.storage import path_exists
+from workforce.storage import path_exists, publish_folder
 
 
 def append_documents(df: DataFrame, path: str | None, fmt: str = "parquet", options: dict | None = None) -> None:
@@ -32,6 +32,18 @@ def append_documents(df: DataFrame, path: str | None, fmt: str = "parquet", opti
         writer.save(path)
 
 
+def append_batch(df: DataFrame, path: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Insert one document per row as the batch ``name``, once; returns the batch as stored.
+
+    A batch appears in the collection whole or not at all. If it is there already, nothing is
+    added: a job that failed after this step can run again and goes on with the same documents.
+    """
+    spark, batch = df.sparkSession, f"{path}/{name}"
+    if not path_exists(spark, batch):
+        publish_folder(spark, batch, lambda folder: df.write.format(fmt).save(folder))
+    return spark.read.schema(df.schema).format(fmt).load(batch)
+
+
 def read_collection(
     spark: SparkSession,
     path: str | None,
@@ -49,7 +61,8 @@ def read_collection(
         return reader.load()
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return reader.load(path)
+    # Batches lie in folders of their own.
+    return reader.option("recursiveFileLookup", "true").load(path)
 
 
 def fresh_document_ids(inserted_at: int | None = None) -> Column:

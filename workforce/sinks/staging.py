@@ -13,8 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workforce.operators.joins import join_lookup
+from workforce.sinks.documents import append_documents, read_collection
+from workforce.storage import arrow_path
+from workforce.workspace import new_work_dir
 
 STAGED_SCHEMA = "file_name STRING, target STRING, staged BOOLEAN, lines BIGINT"
+# Up to so many files, their names go into the filter of the scan, which then skips other files' lines.
+MOST_NAMES_IN_FILTER = 1_000
 
 
 def target_name(file_name: str) -> str:
@@ -26,6 +31,7 @@ def _stage_partition(target_root: str):
     """The per-partition writer; it refers only to the standard library, pandas and pyarrow."""
 
     def write(batches):
+        import os
         import uuid
 
         import numpy as np
@@ -38,7 +44,7 @@ def _stage_partition(target_root: str):
             filesystem, root = pafs.LocalFileSystem(), target_root
         columns = ["file_name", "target", "staged", "lines"]
         missing = pafs.FileType.NotFound
-        state = {"file": None, "final": None, "temp": None, "stream": None, "lines": 0}
+        state = {"file": None, "final": None, "temp": None, "stream": None, "lines": 0, "arrived": None}
         done = []
 
         def finish():
@@ -47,6 +53,8 @@ def _stage_partition(target_root: str):
             staged = False
             if state["stream"] is not None:
                 state["stream"].close()
+                if state["arrived"] is not None:
+                    os.utime(state["temp"], (state["arrived"],) * 2)
                 if filesystem.get_file_info(state["final"]).type == missing:
                     filesystem.move(state["temp"], state["final"])
                     staged = True
@@ -54,10 +62,11 @@ def _stage_partition(target_root: str):
                     filesystem.delete_file(state["temp"])
             done.append((state["file"], state["final"], staged, state["lines"]))
 
-        def start(file_name):
+        def start(file_name, arrived):
             final = f"{root}/{file_name.lstrip('/')}"
             parent, base = final.rsplit("/", 1)
-            state.update(file=file_name, final=final, temp=None, stream=None, lines=0)
+            arrived = None if np.isnan(arrived) else arrived
+            state.update(file=file_name, final=final, temp=None, stream=None, lines=0, arrived=arrived)
             if filesystem.get_file_info(final).type == missing:
                 filesystem.create_dir(parent, recursive=True)
                 state["temp"] = f"{parent}/.{base}.{uuid.uuid4().hex}.tmp"
@@ -72,7 +81,8 @@ def _stage_partition(target_root: str):
             for begin, end in zip(cuts[:-1], cuts[1:]):
                 if names[begin] != state["file"]:
                     finish()
-                    start(names[begin])
+                    # A file's first row is its marker, which knows when it arrived.
+                    start(names[begin], batch["arrived"].iloc[begin])
                 chunk = batch["line"].iloc[begin:end].dropna()
                 state["lines"] += len(chunk)
                 if state["stream"] is not None and len(chunk):
@@ -95,9 +105,59 @@ def stage_files(files: DataFrame, lines: DataFrame, target_root: str) -> DataFra
     as an empty file. Returns one row per file: its target, whether it was
     copied now, and its line count. Nothing happens until the result is
     evaluated; evaluate it once.
+
+    With a column ``arrived_at`` in ``files``, copies get that time as their modification
+    time. File streams take files in the order of that time, so they see them as they once
+    arrived. Only local and mounted file systems let a writer set it; elsewhere it is an error.
     """
-    markers = files.select("file_name", F.lit(0).cast("long").alias("line_no"), F.lit(None).cast("string").alias("line"))
+    root = arrow_path(target_root)
+    arrived = F.lit(None).cast("double")
+    if "arrived_at" in files.columns:
+        if "://" in root and not root.startswith("file://"):
+            raise ValueError(f"modification times cannot be set under {target_root}")
+        arrived = F.unix_micros("arrived_at") / 1e6
+    markers = files.select(
+        "file_name", F.lit(0).cast("long").alias("line_no"), F.lit(None).cast("string").alias("line"), arrived.alias("arrived")
+    )
     content = join_lookup(lines.select("file_name", "line_no", "line"), files.select("file_name"), "file_name", "left_semi")
-    rows = markers.unionByName(content)
+    rows = markers.unionByName(content, allowMissingColumns=True)
     ordered = rows.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-    return ordered.mapInPandas(_stage_partition(target_root), STAGED_SCHEMA)
+    return ordered.mapInPandas(_stage_partition(root), STAGED_SCHEMA)
+
+
+def _present(target_root: str):
+    """Keep the files whose target exists."""
+
+    def keep(batches):
+        from pyarrow import fs as pafs
+
+        filesystem, root = pafs.FileSystem.from_uri(target_root) if "://" in target_root else (pafs.LocalFileSystem(), target_root)
+        for batch in batches:
+            found = filesystem.get_file_info([f"{root}/{name.lstrip('/')}" for name in batch["file_name"]])
+            yield batch[[info.type != pafs.FileType.NotFound for info in found]]
+
+    return keep
+
+
+def stage_once(files: DataFrame, lines: DataFrame, target_root: str, manifest: str | None = None) -> DataFrame:
+    """Stage the files that the target area lacks; returns ``file_name`` and ``lines`` of every file.
+
+    The area keeps a manifest of what was staged, by default in its hidden folder
+    ``_manifest``. Files that are in it and still in place are settled without reading any of
+    their lines, so a rerun costs one look at the catalogue.
+    """
+    spark, manifest = files.sparkSession, manifest or f"{target_root}/_manifest"
+    names = files.select("file_name").distinct()
+    known = read_collection(spark, manifest, STAGED_SCHEMA).select("file_name")
+    in_place = names.join(known, "file_name", "left_semi").mapInPandas(_present(arrow_path(target_root)), "file_name STRING")
+    # Stored, because copying changes what is in place.
+    missing_list = new_work_dir(spark, "to-stage")
+    names.join(in_place, "file_name", "left_anti").write.parquet(missing_list)
+    missing = spark.read.schema("file_name STRING").parquet(missing_list)
+    few = [row.file_name for row in missing.limit(MOST_NAMES_IN_FILTER + 1).collect()]
+    if few:
+        if len(few) <= MOST_NAMES_IN_FILTER:
+            lines = lines.where(F.col("file_name").isin(few))
+        append_documents(stage_files(files.join(missing, "file_name", "left_semi"), lines, target_root), manifest)
+    counted = read_collection(spark, manifest, STAGED_SCHEMA).groupBy("file_name").agg(F.max("lines").alias("lines"))
+    return names.join(counted, "file_name")

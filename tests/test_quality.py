@@ -16,6 +16,7 @@ from workforce.plans import quality, staff_reports
         (quality.duplicate_landed_files, quality.DUPLICATE_LANDED_FILES_SQL),
         (quality.changed_employees, quality.CHANGED_EMPLOYEES_SQL),
         (quality.spelling_variants, quality.SPELLING_VARIANTS_SQL),
+        (quality.store_reconciliation_job, quality.STORE_RECONCILIATION_SQL),
         (staff_reports.hires_by_year, staff_reports.HIRES_BY_YEAR_SQL),
     ],
     ids=lambda value: getattr(value, "__name__", ""),

@@ -288,3 +288,12 @@ def test_a_batch_is_added_once_and_whole(spark, scratch):
         append_batch(one.withColumn("name", F.raise_error(F.lit("broken"))), f"{scratch}/docs", "batch-y")
     assert read_collection(spark, f"{scratch}/docs", one.schema).count() == 2
     assert not [name for name in os.listdir(f"{scratch}/docs") if "batch-y" in name]
+
+
+def test_imported_documents_hold_the_hiring_date_as_text_and_as_date(spark, scratch):
+    folder = data_dir("odd")
+    docs.document_import_job(spark, folder, f"{scratch}/collection")
+    stored = spark.read.parquet(f"{scratch}/collection")
+    assert dict(stored.dtypes)["hired_on"] == "date"
+    found = [(r.hired_on, r.hire_date) for r in stored.collect()]
+    assert Counter(found) == Counter((r[-1], r[-1] and r[-1].isoformat()) for r in header_rows(folder))

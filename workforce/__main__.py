@@ -13,7 +13,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from workforce.plans import dashboard, documents, full_run, jobs, layout, quality, staging
+from workforce.plans import dashboard, documents, full_run, history, jobs, layout, master, quality, staging
 from workforce.plans import landed_reports as lr
 from workforce.plans import staff_reports as sr
 from workforce.streaming import reports as streams
@@ -64,6 +64,8 @@ REPORTS = {
     "changed_employees": quality.changed_employees,
     "spelling_variants": quality.spelling_variants,
     "hires_by_year": sr.hires_by_year,
+    "landing_quality_job": quality.landing_quality_job,
+    "store_reconciliation_job": quality.store_reconciliation_job,
 }
 
 # Jobs that write; their output folder comes from --out.
@@ -76,6 +78,8 @@ JOBS = {
     "write_delimited": layout.write_delimited_staff,
     "clustered_layout_job": layout.clustered_layout_job,
     "stage_raw_files": staging.stage_raw_files,
+    "department_history_job": history.department_history_job,
+    "employee_master_job": master.employee_master_job,
     "dashboard_tables_job": dashboard.dashboard_tables_job,
     "full_run_sequence": full_run.full_run_sequence,
 }

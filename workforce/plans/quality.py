@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from workforce import catalog
 from workforce.operators.filters import filter_valid_ids
 from workforce.plans.documents import typed_documents
-from workforce.schemas import DOCUMENT_COLUMNS
+from workforce.schemas import DATED_DATASET, DOCUMENT_COLUMNS, EMPLOYEE_FIELDS
+from workforce.sources.landed import FIELD_PARSERS, named_field, split_lines
 
 PERSON_FIELDS = ["name", "age", "city", "salary", "department", "hire_date"]
 
@@ -76,6 +77,54 @@ def landing_delays(spark: SparkSession, data_dir: str, late_after_seconds: int =
     )
 
 
+def landing_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusable lines and values of every landed file, so that producers know which files to send again.
+
+    Per file, clean and empty ones included: ``lines``; ``blank_lines``; ``wrong_width``,
+    records with too few or too many fields; ``invalid_ids``, records without a positive id;
+    ``bad_values``, ages, salaries and hiring dates that hold something else. Headers are no
+    records. All counts come from one pass, summed before the shuffle.
+    """
+    files = catalog.landed_files(spark, data_dir)
+    record = F.col("kind") == "record"
+    width = F.when(F.col("dataset") == DATED_DATASET, len(EMPLOYEE_FIELDS) + 1).otherwise(len(EMPLOYEE_FIELDS))
+    ident = FIELD_PARSERS["id"](named_field("id"))
+    bad = [named_field(c).rlike(r"\S") & FIELD_PARSERS[c](named_field(c)).isNull() for c in ("age", "salary", "hire_date")]
+    marks = split_lines(files, catalog.staff_lines(spark, data_dir)).select(
+        "file_name",
+        F.lit(1).alias("lines"),
+        (F.col("kind") == "blank").cast("int").alias("blank_lines"),
+        (record & (F.size("fields") != width)).cast("int").alias("wrong_width"),
+        (record & ~F.coalesce(ident > 0, F.lit(False))).cast("int").alias("invalid_ids"),
+        F.when(record, sum(F.coalesce(b, F.lit(False)).cast("int") for b in bad)).alias("bad_values"),
+    )
+    counts = ["lines", "blank_lines", "wrong_width", "invalid_ids", "bad_values"]
+    found = marks.groupBy("file_name").agg(*(F.sum(c).alias(c) for c in counts))
+    return files.join(found, "file_name", "left").select("file_name", "dataset", *(F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts))
+
+
+STORE_RECONCILIATION_SQL = """
+WITH held AS (
+    SELECT id, 'staff' AS found_in FROM staff WHERE id > 0
+    UNION ALL SELECT id, 'staff_docs' FROM staff_docs WHERE id > 0
+)
+SELECT id, min(found_in) AS found_in, count(*) AS copies FROM held GROUP BY id HAVING count(DISTINCT found_in) = 1
+"""
+
+
+def store_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees that only the employee table or only the document collection holds, with their number of rows there.
+
+    Both sides go through one aggregation that counts each, so there is no join, and an id
+    with very many rows adds one row per partition to the shuffle.
+    """
+    sides = {"staff": catalog.staff(spark, data_dir), "staff_docs": catalog.staff_docs(spark, data_dir)}
+    staff, docs = (rows.where("id > 0").select("id", *(F.lit(int(n == name)).alias(n) for n in sides)) for name, rows in sides.items())
+    counts = staff.unionByName(docs).groupBy("id").agg(*(F.sum(n).alias(n) for n in sides))
+    only = F.when(F.col("staff_docs") == 0, "staff").when(F.col("staff") == 0, "staff_docs")
+    return counts.select("id", only.alias("found_in"), (F.col("staff") + F.col("staff_docs")).alias("copies")).where("found_in IS NOT NULL")
+
+
 DUPLICATE_LANDED_FILES_SQL = """
 WITH content AS (
     SELECT file_name, count(*) AS lines,

@@ -46,6 +46,9 @@ RESULT_DOCUMENT_SCHEMA = T.StructType(
     ]
 )
 
+# A document of the same collection that dates its summary.
+DATED_RESULT_SCHEMA = T.StructType([T.StructField("timestamp", T.TimestampType()), *RESULT_DOCUMENT_SCHEMA.fields])
+
 # The two landed datasets: headerless six-field files, and files with a
 # header line and a seventh field holding the hiring date.
 HEADERLESS_DATASET = "employees"

@@ -78,8 +78,13 @@ def fresh_document_ids(inserted_at: int | None = None) -> Column:
 
 
 def as_documents(rows: DataFrame, inserted_at: int | None = None) -> DataFrame:
-    """Employee rows as new documents with fresh ids; a date is kept as yyyy-MM-dd text."""
-    hire = F.date_format(F.col("hire_date"), "yyyy-MM-dd") if "hire_date" in rows.columns else F.lit(None)
+    """Employee rows as new documents with fresh ids.
+
+    The collection's ``hire_date`` is text, so a date is kept as yyyy-MM-dd there. The field
+    ``hired_on`` holds it as a date, for readers that filter or compare by it.
+    """
+    hired_on = F.col("hire_date") if "hire_date" in rows.columns else F.lit(None)
+    hire = F.date_format(hired_on, "yyyy-MM-dd")
     return rows.select(
         fresh_document_ids(inserted_at).alias("doc_id"),
         F.col("id").cast("long").alias("id"),
@@ -89,4 +94,5 @@ def as_documents(rows: DataFrame, inserted_at: int | None = None) -> DataFrame:
         F.col("salary").cast("double").alias("salary"),
         F.col("city").cast("string").alias("city"),
         hire.cast("string").alias("hire_date"),
-    ).select(*DOCUMENT_COLUMNS)
+        hired_on.cast("date").alias("hired_on"),
+    ).select(*DOCUMENT_COLUMNS, "hired_on")

@@ -128,6 +128,32 @@ def scan_csv_header(landed_files: DataFrame, staff_lines: DataFrame, dataset: st
     return parse_with_header(lines_of(staff_lines, files, count), file_count=count)
 
 
+def split_lines(landed_files: DataFrame, staff_lines: DataFrame) -> DataFrame:
+    """Every line of every landed file, of both datasets, with its fields and their names.
+
+    Keeps the columns of both tables. Adds ``text`` (the cleaned line), ``kind`` (``blank``,
+    ``header`` for line 1 of a file with a header, else ``record``), ``names`` (the
+    lower-case field names, from the file's header where it has one) and ``fields``.
+    """
+    count = landed_files.count()
+    dated = landed_files.where(F.col("dataset") == DATED_DATASET).select("file_name")
+    first = lines_of(staff_lines.where("line_no = 1"), dated, count).dropDuplicates(["file_name"])
+    headers = first.select("file_name", F.transform(quoted_fields(clean_line("line")), lambda h: F.lower(F.trim(h))).alias("header"))
+    by_position = F.array(*map(F.lit, EMPLOYEE_FIELDS))
+    named = landed_files.join(headers, "file_name", "left").withColumn(
+        "names", F.when(F.col("dataset") == DATED_DATASET, F.col("header")).otherwise(by_position)
+    )
+    lines = join_lookup(staff_lines, named.drop("header"), "file_name", rows_at_most=count).withColumn("text", clean_line("line"))
+    header = (F.col("dataset") == DATED_DATASET) & (F.col("line_no") == 1)
+    kind = F.when(is_blank("text"), "blank").when(header, "header").otherwise("record")
+    return lines.select("*", kind.alias("kind"), quoted_fields("text").alias("fields"))
+
+
+def named_field(name: str) -> Column:
+    """The text of one field of :func:`split_lines`; null where the file or the line lacks it."""
+    return F.get("fields", (F.array_position("names", F.lit(name)) - 1).cast("int"))
+
+
 class NoUsableSource(Exception):
     """Raised when none of the candidate files exists with at least one non-blank line."""
 

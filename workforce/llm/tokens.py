@@ -2,7 +2,7 @@
 
 import os
 from functools import cache
-from itertools import chain
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -32,26 +32,36 @@ class WordTokenizer:
         self._last = np.zeros(max(vocabulary.values()) + 1, bool)
         self._last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words in a row, and how many each word has."""
-        called = self._batch(words, add_special_tokens=False)
-        return np.fromiter(chain.from_iterable(e.ids for e in called), np.uint32), np.array([len(e.ids) for e in called], np.int64)
+    def _encode(self, words: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self._batch(words, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
         """Add the ids of new distinct words.
 
-        Words of letters alone are encoded many to a call: each ends with the one id
-        that closes a word, which tells them apart again.
+        Words of letters alone are encoded many to a call. Each word has at least one id that
+        closes a word. Where a call has one for each of its words, these tell them apart again;
+        its words are encoded one by one otherwise, as are all with other characters.
         """
-        letters = [w for w in words if w.lower().isalpha()]
-        others = [w for w in words if not w.lower().isalpha()]
-        joined, _ = self._encode([" ".join(letters[k : k + _WORDS_A_CALL]) for k in range(0, len(letters), _WORDS_A_CALL)])
-        rest, rest_lengths = self._encode(others)
-        lengths = np.append(np.diff(np.flatnonzero(self._last[joined]), prepend=-1), rest_lengths)
+        letters, others = [], []
+        for word in words:
+            (letters if normalize("NFC", word).lower().isalpha() else others).append(word)
+        calls = [letters[k : k + _WORDS_A_CALL] for k in range(0, len(letters), _WORDS_A_CALL)]
+        order, ids, lengths = [], [], []
+        for call, found in zip(calls, self._encode([" ".join(call) for call in calls]), strict=True):
+            closing = np.flatnonzero(self._last[found])
+            if len(closing) == len(call):
+                order += call
+                ids.append(found)
+                lengths.append(np.diff(closing, prepend=-1))
+            else:
+                others += call
+        rest = self._encode(others)
+        order, ids = order + others, np.concatenate([np.zeros(0, np.uint32), *ids, *rest])
+        lengths = np.concatenate([np.zeros(0, np.int64), *lengths, np.array([len(x) for x in rest], np.int64)])
         self._begins = np.concatenate((self._begins, len(self._ids) + lengths.cumsum() - lengths))
         self._lengths = np.concatenate((self._lengths, lengths))
-        self._ids = np.concatenate((self._ids, joined, rest))
-        self._known.update(zip(letters + others, range(len(self._known), len(self._known) + len(words)), strict=True))
+        self._ids = np.concatenate((self._ids, ids))
+        self._known.update(zip(order, range(len(self._known), len(self._known) + len(words)), strict=True))
 
     def _forget(self) -> None:
         self._known: dict[str, int] = {}

@@ -22,18 +22,22 @@ COMMON_WORDS = 1000
 _SKETCH_LONGS = 4
 _OTHER_SPACES = "\t\r\x0b\x0c\u00a0\u3000"
 # Scripts that write no spaces between words; each of their characters counts as a word.
+_FIRST_UNSPACED = "[\u0e00-\U0010ffff]"
 _UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """``(doc, line_no, line)`` for every line with words: in lower case, with one space between words."""
-    lines = docs.filter("doc is not null").select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.withColumn("line", F.btrim(F.lower("line"), F.lit(" \t\r")))
-    # Most lines need no regular expression.
-    lines = lines.withColumn("line", F.when(F.octet_length("line") > F.char_length("line"), F.regexp_replace("line", _UNSPACED, " $0 ")).otherwise(F.col("line")))
-    uneven = reduce(or_, (F.contains("line", F.lit(space)) for space in ("  ", *_OTHER_SPACES)))
-    tidy = F.btrim(F.regexp_replace("line", f"[ {_OTHER_SPACES}]+", " "))
-    return lines.withColumn("line", F.when(uneven, tidy).otherwise(F.btrim("line"))).filter("line != ''")
+    # Texts are cleaned whole, before they are split: a later filter on lines cannot repeat these steps.
+    texts = docs.filter("doc is not null").withColumn("text", F.lower("text"))
+    # Most texts need no regular expression.
+    unspaced = F.col("text").rlike(_FIRST_UNSPACED)
+    texts = texts.withColumn("text", F.when(unspaced, F.regexp_replace("text", _UNSPACED, " $0 ")).otherwise(F.col("text")))
+    uneven = reduce(or_, (F.contains("text", F.lit(space)) for space in ("  ", *_OTHER_SPACES)))
+    tidy = F.regexp_replace("text", f"[ {_OTHER_SPACES}]+", " ")
+    texts = texts.withColumn("text", F.when(uneven, tidy).otherwise(F.col("text")))
+    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return lines.withColumn("line", F.trim("line")).filter("line != ''")
 
 
 def _common_words(docs: DataFrame) -> list[int]:
@@ -84,13 +88,14 @@ def _prefix_size() -> Column:
     return (size - F.ceil(size * PERCENT / 100) + 1).cast("int")
 
 
-def _similar(docs: DataFrame, firsts: DataFrame, distinct: DataFrame) -> DataFrame:
+def _similar(docs: DataFrame, firsts: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines that are similar to a line whose first appearance is earlier."""
     common = _common_words(docs)
     # A line of fewer than five words is a single run, so it is similar to equal lines only.
-    runs = _with_runs(distinct.filter(F.substring_index("line", " ", WORDS - 1) != F.col("line")), common)
-    entries = runs.select("key", F.size("runs").alias("n"), F.posexplode(F.slice("runs", 1, _prefix_size())).alias("place", "run"))
-    entries = stored(entries, "prefixes")
+    runs = _with_runs(lines.filter(F.substring_index("line", " ", WORDS - 1) != F.col("line")), common)
+    prefixes = runs.select("key", F.size("runs").alias("n"), F.slice("runs", 1, _prefix_size()).alias("runs")).distinct()
+    # No prefix is empty. The outer form keeps Spark from testing that first, which would work all of them out again.
+    entries = stored(prefixes.select("key", "n", F.posexplode_outer("runs").alias("place", "run")), "prefixes")
     repeated = entries.groupBy("run").agg(F.count("*").alias("lines")).filter("lines > 1").select("run")
     entries = stored(entries.join(repeated, "run"), "shared-runs")
 
@@ -133,8 +138,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     keyed = stored(lines.select("doc", "line_no", F.xxhash64("line").alias("key")), "line-keys")
     firsts = keyed.groupBy("key").agg(F.min(F.struct("doc", "line_no")).alias("first"), F.count("*").alias("times"))
     firsts = stored(firsts, "first-lines")
-    distinct = lines.select(F.xxhash64("line").alias("key"), "line").distinct()
-    similar = stored(_similar(docs, firsts, distinct), "similar-lines")
+    similar = stored(_similar(docs, firsts, lines.select(F.xxhash64("line").alias("key"), "line")), "similar-lines")
     marked = firsts.join(similar.withColumn("similar", F.lit(True)), "key", "left").filter("times > 1 or similar")
     return (
         keyed.join(marked, "key")
@@ -155,12 +159,16 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     removed = repeated_lines(plain).groupBy("doc").agg(F.collect_set("line_no").alias("removed"))
     removed = removed.select(F.col("doc").alias(id_column), F.struct("removed").alias("__removed"))
     joined = docs.join(removed, id_column, "left")
-    lines = F.split(F.col(text_column), "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__removed.removed"))
-    text = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+
+    def without_removed(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__removed.removed"))
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+
+    # The text is split once, as the only element of an array; the later filter cannot repeat this below the explode.
+    text = F.get(F.transform(F.array(F.split(F.col(text_column), "\n")), without_removed), 0)
     edited = F.when(F.col("__removed").isNull(), F.col(text_column)).otherwise(text)
-    result = joined.withColumn(text_column, edited).filter(F.col("__removed").isNull() | F.col(text_column).rlike(r"\S"))
-    return result.select(docs.columns)
+    result = joined.withColumn("__text", F.explode(F.array(edited))).filter(F.col("__removed").isNull() | F.col("__text").rlike(r"\S"))
+    return result.withColumn(text_column, F.col("__text")).select(docs.columns)
 
 
 def deduplicated_lines(spark, sf_dir: str) -> DataFrame:

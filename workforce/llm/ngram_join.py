@@ -29,8 +29,6 @@ _BAND = 1.5
 _EXACT_LANES = 64
 _AGREEING = 14
 _SKETCH_LONGS = 8
-# Rounds in which components grow by their closest neighbour before all others are compared.
-_ROUNDS = 2
 
 _PROFILE = "id long, n_shingles long, set_id long, lanes array<long>, order array<long>, sketch array<long>"
 
@@ -110,36 +108,46 @@ def _profiles(words: int, percent: int):
 
 
 def _neighbours(batches):
-    """Rows of sorted lanes that share their key with the row before or after.
+    """Rows of sorted lanes whose lane is also that of the row before or after.
 
-    ``previous`` is the set before in the same lane. A partition's first and last
-    rows always stay, as their lane may go on in the next partition.
+    A partition's first and last rows always stay, as their lane may go on in the next partition.
     """
-    held = None  # the last row so far, and whether it shared its key with the one before
+    held = None  # the last row so far, and whether it shares its lane with the one before
     for batch in batches:
-        lane, member = (batch.column(c).to_numpy() for c in (0, 2))
+        lane, order, member = (batch.column(c).to_numpy() for c in range(3))
         if not len(lane):
             continue
+        keep = np.ones(1, bool)
         if held:
-            lane, member = np.append(held[0], lane), np.append(held[1], member)
+            lane, order, member = (np.append(x, y) for x, y in zip(held, (lane, order, member)))
+            keep[0] = held[3]
         same = lane[1:] == lane[:-1]
-        if held:
-            before, keep = np.append(held[2] is not None, same), np.append(held[3], same)
-            previous = np.append(held[2] or 0, member[:-1])
-        else:
-            before, keep, previous = np.append(False, same), np.append(True, same), np.append(0, member[:-1])
+        keep = np.append(keep, same)
         keep[:-1] |= same
-        yield _shared(lane[:-1], member[:-1], previous[:-1], before[:-1], keep[:-1])
-        held = lane[-1], member[-1], previous[-1] if before[-1] else None, keep[-1]
+        yield _rows(["lane", "order", "set_id"], (x[:-1][keep[:-1]] for x in (lane, order, member)))
+        held = lane[-1], order[-1], member[-1], keep[-1]
     if held:
-        yield _shared(*(np.array([x]) for x in (held[0], held[1], held[2] or 0, held[2] is not None, True)))
+        yield _rows(["lane", "order", "set_id"], (np.array([x]) for x in held[:3]))
 
 
-def _shared(lane, member, previous, before, keep) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(lane[keep]), pa.array(member[keep]), pa.array(previous[keep], mask=~before[keep])],
-        names=["lane", "set_id", "previous"],
-    )
+def _borders(batches):
+    """Pairs of neighbouring rows of a sorted lane that belong to different groups."""
+    last = None
+    for batch in batches:
+        rows = [batch.column(c).to_numpy() for c in (0, 2, 3)]
+        if not len(rows[0]):
+            continue
+        if last:
+            rows = [np.append(x, y) for x, y in zip(last, rows, strict=True)]
+        lane, member, group = rows
+        border = (lane[1:] == lane[:-1]) & (group[1:] != group[:-1])
+        a, b = member[:-1][border], member[1:][border]
+        yield _rows(["a", "b"], (np.minimum(a, b), np.maximum(a, b)))
+        last = [x[-1] for x in rows]
+
+
+def _rows(names: list[str], columns) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=names)
 
 
 def _may_link(a: str, b: str, percent: int) -> tuple[Column, Column]:
@@ -187,11 +195,10 @@ def ngram_components(docs: DataFrame, words: int = 5, percent: int = 80, id_colu
     for repeated rows. A null id gives a null component unless links lead to an id.
     Other columns of ``docs`` are ignored.
 
-    Equal sets become one node first, so copies cost no pairs. The rest of a group is
-    found in two steps. First each component so far, in a few rounds, is compared with
-    its closest neighbour among those sorted next to it in some lane. What is left in
-    different components but shares a lane, and whose sketches allow a link, is then
-    compared in full.
+    Equal sets become one node first, so copies cost no pairs. The rest of a group grows in
+    rounds: each set is compared with its closest neighbour of another component among those
+    sorted next to it in some lane, until no comparison links any more. What is then left in
+    different components but shares a lane, and whose sketches allow a link, is compared in full.
     """
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     profiles = stored(docs.mapInArrow(_profiles(words, percent), _PROFILE), "profiles")
@@ -202,28 +209,30 @@ def ngram_components(docs: DataFrame, words: int = 5, percent: int = 80, id_colu
     sketches = sets.select("set_id", F.struct("n_shingles", "sketch").alias("s"))
     lanes = sets.select("set_id", F.inline(F.arrays_zip("lanes", "order"))).select(F.col("lanes").alias("lane"), "order", "set_id")
     sort = ["lane", "order", "set_id"]
-    shared = stored(
-        lanes.repartitionByRange(*sort).sortWithinPartitions(*sort).mapInArrow(_neighbours, "lane long, set_id long, previous long"), "lanes"
-    )
-
-    pairs = shared.filter("previous is not null").select(F.least("set_id", "previous").alias("a"), F.greatest("set_id", "previous").alias("b")).distinct()
+    shared = stored(lanes.repartitionByRange(*sort).sortWithinPartitions(*sort).mapInArrow(_neighbours, "lane long, order long, set_id long"), "lanes")
     bits, may = _may_link("x", "y", percent)
-    pairs = pairs.join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b").filter(may).select("a", "b", bits.alias("bits"))
-    pairs = stored(pairs, "near-pairs")
-    links, grouped = None, docs.sparkSession.createDataFrame([], "set_id long, group long")
-    for _ in range(_ROUNDS):
-        sides = (grouped.toDF("a", "ga"), grouped.toDF("b", "gb"))
-        apart = pairs.join(sides[0], "a", "left").join(sides[1], "b", "left").withColumns({"ga": F.coalesce("ga", "a"), "gb": F.coalesce("gb", "b")})
-        ends = apart.filter("ga <> gb").select(F.explode(F.array("ga", "gb")).alias("group"), F.struct("bits", "a", "b").alias("pair"))
-        closest = stored(ends.groupBy("group").agg(F.min("pair").alias("pair")).select("pair.a", "pair.b").distinct(), "pairs")
+
+    def in_mixed_lanes(grouped: DataFrame) -> DataFrame:
+        """Rows of lanes where sets of different groups meet."""
+        placed = shared.join(grouped, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
+        mixed = placed.groupBy("lane").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("lane")
+        return stored(placed.join(mixed, "lane", "left_semi").select(*sort, "group"), "mixed")
+
+    grouped = docs.sparkSession.createDataFrame([], "set_id long, group long")
+    links = tried = docs.sparkSession.createDataFrame([], "a long, b long")
+    while True:
+        placed = in_mixed_lanes(grouped)
+        pairs = placed.repartitionByRange(*sort).sortWithinPartitions(*sort).mapInArrow(_borders, "a long, b long").distinct()
+        pairs = pairs.join(tried, ["a", "b"], "left_anti").join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b")
+        ends = pairs.filter(may).select(F.explode(F.array("a", "b")).alias("set_id"), F.struct(bits.alias("bits"), "a", "b").alias("pair"))
+        closest = stored(ends.groupBy("set_id").agg(F.min("pair").alias("pair")).select("pair.a", "pair.b").distinct(), "pairs")
         found = stored(_verified(closest, sets, docs, words, percent), "verified")
-        links = found if links is None else links.unionByName(found)
-        pairs = pairs.join(closest, ["a", "b"], "left_anti")
-        grouped = connected_components(links).toDF("set_id", "group")
+        if found.isEmpty():
+            break
+        links, tried = links.unionByName(found), tried.unionByName(closest)
+        grouped = stored(connected_components(links).toDF("set_id", "group"), "groups")
 
-    placed = shared.select("lane", "set_id").join(grouped, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
-    mixed = placed.groupBy("lane").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("lane")
-    placed = stored(placed.join(mixed, "lane", "left_semi").join(sketches, "set_id"), "mixed")
+    placed = placed.drop("order").join(sketches, "set_id")
     left, right = placed.toDF("a", "lane", "ga", "x"), placed.toDF("b", "lane", "gb", "y")
     across = left.join(right, (left["lane"] == right["lane"]) & (F.col("ga") < F.col("gb")) & may).select("a", "b").distinct()
     links = links.unionByName(_verified(stored(across, "pairs"), sets, docs, words, percent))

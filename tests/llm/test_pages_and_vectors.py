@@ -2,12 +2,14 @@
 
 import base64
 import hashlib
+import os
 
 import numpy as np
+import pytest
 
 from workforce.llm.embedding_dedup import embedding_components
 from workforce.llm.main_text import main_text
-from workforce.llm.warc import captures, read_records, write_archives
+from workforce.llm.warc import archived_pages, captures, read_records, write_archives
 
 PAGES = "page_id long, url string, html string, file long"
 BODY = "<article><h1>Title &amp; more</h1><p>First   text,\n with <b>bold</b>.<div class='comments'><p>Nice!</div></article>"
@@ -27,6 +29,32 @@ def test_archives_give_back_every_payload(spark, scratch):
         assert found[page].request is not None
 
 
+def test_every_page_is_described_by_its_stored_payload(spark, scratch):
+    rows = [(k, f"u{k}", None if k % 9 == 0 else f"<p>{k % 40}</p>" * (k % 7), 0) for k in range(300)]
+    spark.createDataFrame(rows, PAGES).repartition(3).write.parquet(f"{scratch}/pages.parquet")
+    payloads = {k: (html or "").encode() for k, _, html, _ in rows}
+    first = {p: k for k, p in sorted(payloads.items())}
+    expected = {
+        (k, len(p), base64.b32encode(hashlib.sha1(p).digest()).decode(), "response" if first[p] == k else "revisit", None if first[p] == k else first[p])
+        for k, p in payloads.items()
+    }
+    assert {tuple(r) for r in archived_pages(spark, scratch).collect()} == expected
+
+
+def test_damaged_archives_are_errors(spark, scratch):
+    pages = spark.createDataFrame([(k, "u", f"<p>{k}</p>" * 500, 0) for k in range(5)], PAGES).coalesce(1)
+    name = write_archives(pages, f"file://{scratch}/warc").first().file
+    with open(f"{scratch}/warc/{name}", "rb") as file:
+        data = file.read()
+    middle = len(data) // 2
+    for k, damaged in enumerate((data[:-3], data[:middle] + bytes([data[middle] ^ 255]) + data[middle + 1 :])):
+        os.makedirs(f"{scratch}/{k}")
+        with open(f"{scratch}/{k}/a.warc.gz", "wb") as file:
+            file.write(damaged)
+        with pytest.raises(Exception):
+            read_records(spark, f"{scratch}/{k}").collect()
+
+
 def test_main_text_leaves_surroundings_out(spark):
     around = "<html><head><title>T</title><script>var t='</p>'</script></head><body><nav><ul><li><a href='/'>Home</a></ul></nav>{}<footer>&copy; us</footer>"
     rows = [(k, f"u{k}", around.format(f"<article><h1>Head {k}</h1><p>Some words of text, number {k}.</p></article>"), 0) for k in range(40)]

@@ -9,6 +9,7 @@ import hashlib
 import re
 import uuid
 import zlib
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.fs
@@ -21,7 +22,13 @@ from workforce.workspace import new_work_dir
 
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _FILE_BYTES = 64 << 20
-_RECORD = "kind string, record_id string, concurrent_to string, uri string, refers_to string, digest string, fields map<string,string>, payload binary"
+_RECORD = "kind string, record_id string, concurrent_to string, uri string, refers_to string, digest string, fields map<string,string>, payload_bytes long, payload binary"
+# Bytes that the decompressor gets at once. What lies beyond a record's end is copied, so slices are short.
+_SLICE = 8 << 10
+
+
+def _digest(payload: bytes) -> str:
+    return "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
 def _record(kind: str, record_id: str, block: bytes, headers: dict[str, str | None]) -> bytes:
@@ -35,8 +42,7 @@ def _record(kind: str, record_id: str, block: bytes, headers: dict[str, str | No
 def _capture(page: int, url: str | None, payload: bytes, first: int | None) -> bytes:
     """The records of one page; ``first`` is the page that keeps the same payload, if it is another one."""
     own, uri = f"<urn:capture:{page}:response>", re.sub(r"\s", "%20", url) if url else None
-    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-    http = {"WARC-Target-URI": uri, "Content-Type": "application/http; msgtype=response", "WARC-Payload-Digest": f"sha1:{digest}"}
+    http = {"WARC-Target-URI": uri, "Content-Type": "application/http; msgtype=response", "WARC-Payload-Digest": _digest(payload)}
     if first is None:
         main = _record("response", own, _HTTP % len(payload) + payload, http)
     else:
@@ -85,32 +91,50 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
 
 
 def read_records(spark, folder: str, files: DataFrame | None = None, payloads: bool = True) -> DataFrame:
-    """Every record of the archives in a folder, or of those that ``files(file)`` names."""
+    """Every record of the archives in a folder, or of those that ``files(file)`` names.
 
-    def records(data: bytes):
-        while data:
-            reader = zlib.decompressobj(31)
-            head, _, block = (reader.decompress(data) + reader.flush()).partition(b"\r\n\r\n")
-            data = reader.unused_data
+    Each stored payload is measured and must have the digest that its record names. A damaged
+    or shortened archive is an error. Without ``payloads`` they are checked but not returned.
+    """
+
+    def records(data: memoryview):
+        at = 0
+        while at < len(data):
+            reader, parts = zlib.decompressobj(31), []
+            while not reader.eof:
+                piece = data[at : at + _SLICE]
+                if not piece:
+                    raise ValueError("an archive ends within a record")
+                parts.append(reader.decompress(piece))
+                at += len(piece)
+            at -= len(reader.unused_data)
+            head, _, block = b"".join(parts).partition(b"\r\n\r\n")
             headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
             yield headers, block[: int(headers["Content-Length"])]
 
+    def described(headers, block):
+        kind, fields, size, payload = headers["WARC-Type"], None, None, None
+        digest = headers.get("WARC-Payload-Digest")
+        if kind == "metadata":
+            fields = [tuple(x.split(": ", 1)) for x in block.decode().split("\r\n") if x]
+        elif kind == "response":
+            payload = block.partition(b"\r\n\r\n")[2]
+            found, size = _digest(payload), len(payload)
+            if digest != found:
+                raise ValueError(f"{headers['WARC-Record-ID']} holds a payload of digest {found} instead of {digest}")
+        named = (headers.get(f"WARC-{x}") for x in ("Record-ID", "Concurrent-To", "Target-URI", "Refers-To"))
+        return kind, *named, digest, fields, size, payload if payloads else None
+
     def read(batches):
-        schema = pa.schema([(n, pa.string()) for n in ("kind", "record_id", "concurrent_to", "uri", "refers_to", "digest")] + [("fields", pa.map_(pa.string(), pa.string())), ("payload", pa.binary())])
+        schema = pa.schema(
+            [(n, pa.string()) for n in ("kind", "record_id", "concurrent_to", "uri", "refers_to", "digest")]
+            + [("fields", pa.map_(pa.string(), pa.string())), ("payload_bytes", pa.int64()), ("payload", pa.binary())]
+        )
         for batch in batches:
             for data in batch.column(0):
-                rows = []
-                for headers, block in records(data.as_py()):
-                    kind = headers["WARC-Type"]
-                    fields = [tuple(x.split(": ", 1)) for x in block.decode().split("\r\n") if x] if kind == "metadata" else None
-                    payload = block.partition(b"\r\n\r\n")[2] if payloads and kind == "response" else None
-                    named = (headers.get(f"WARC-{x}") for x in ("Record-ID", "Concurrent-To", "Target-URI", "Refers-To", "Payload-Digest"))
-                    rows.append((kind, *named, fields, payload))
-                    if len(rows) == 1000:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), schema.types, strict=True)], schema=schema)
-                        rows = []
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), schema.types, strict=True)], schema=schema)
+                rows = (described(*record) for record in records(memoryview(data.as_buffer())))
+                while part := list(islice(rows, 1000)):
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*part, strict=True), schema.types, strict=True)], schema=schema)
 
     found = spark.read.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary").load(folder)
     if files is not None:
@@ -124,7 +148,7 @@ def captures(records: DataFrame) -> DataFrame:
     Request and metadata are found by the record they are concurrent to; a capture
     without one of them has null there.
     """
-    main = records.filter("kind in ('response', 'revisit')").select("record_id", F.struct("kind", "uri", "refers_to", "digest", "payload").alias("response"))
+    main = records.filter("kind in ('response', 'revisit')").select("record_id", F.struct("kind", "uri", "refers_to", "digest", "payload_bytes", "payload").alias("response"))
     request = records.filter("kind = 'request'").select(F.col("concurrent_to").alias("record_id"), F.struct("uri").alias("request"))
     metadata = records.filter("kind = 'metadata'").select(F.col("concurrent_to").alias("record_id"), F.struct("fields").alias("metadata"))
     return main.join(request, "record_id", "left").join(metadata, "record_id", "left")
@@ -136,11 +160,14 @@ def archived_pages(spark, sf_dir: str) -> DataFrame:
     folder = folder if ":" in folder else f"file://{folder}"
     files = write_archives(spark.read.parquet(f"{sf_dir}/pages.parquet"), folder)
     records = stored(read_records(spark, folder, files, payloads=False), "records") if files.count() else spark.createDataFrame([], _RECORD)
-    fields = F.col("metadata.fields")
-    return captures(records).select(
-        fields["pageId"].cast("long").alias("page_id"),
-        fields["payloadBytes"].cast("long").alias("payload_bytes"),
-        F.substring_index("response.digest", ":", -1).alias("payload_digest"),
+    # A revisit has the payload of the response that it refers to.
+    kept = records.filter("refers_to is not null").select(F.col("refers_to").alias("record_id")).distinct()
+    kept = records.filter("kind = 'response'").join(kept, "record_id").select(F.col("record_id").alias("refers_to"), F.col("payload_bytes").alias("kept_bytes"), F.col("digest").alias("kept_digest"))
+    found = join_lookup(captures(records).withColumn("refers_to", F.col("response.refers_to")), kept, "refers_to", "left")
+    return found.select(
+        F.col("metadata.fields")["pageId"].cast("long").alias("page_id"),
+        F.coalesce("response.payload_bytes", "kept_bytes").alias("payload_bytes"),
+        F.substring_index(F.coalesce("kept_digest", "response.digest"), ":", -1).alias("payload_digest"),
         F.col("response.kind").alias("record_type"),
-        F.element_at(F.split("response.refers_to", ":"), 3).cast("long").alias("refers_to"),
+        F.element_at(F.split("refers_to", ":"), 3).cast("long").alias("refers_to"),
     )

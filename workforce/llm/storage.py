@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from workforce.workspace import new_work_dir
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Write a table under the folder of ``spark.checkpoint.dir`` and return it as read back."""
     path = new_work_dir(df.sparkSession, f"llm-{purpose}")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)

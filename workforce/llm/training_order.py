@@ -59,7 +59,10 @@ def token_sequences(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> Da
         task = 0
         for batch in small_batches(batches, 1):
             task = batch.column(2)[0].as_py()
-            ids = [np.append(x, END_OF_TEXT).astype("<u2") for x in encoder.ids(batch.column(1))]
+            ids = [np.append(x, END_OF_TEXT) for x in encoder.ids(batch.column(1))]
+            if max(x.max() for x in ids) > 0xFFFF:
+                raise ValueError("token ids of more than 16 bits do not fit the shards")
+            ids = [x.astype("<u2") for x in ids]
             ends = len(left) + np.cumsum([len(x) for x in ids])
             joined, names = np.concatenate([left, *ids]), batch.column(0).to_pylist()
             full = len(joined) // length
@@ -97,14 +100,17 @@ def write_shards(sequences: DataFrame, folder: str, key: int = 0, length: int =
         before[row["task"]] = total
         total += row["count"]
 
+    # Ids cross the network compressed.
     def place(batches):
+        codec = pa.Codec("zstd")
         for batch in batches:
             index = np.array([before[t] for t in batch.column(0).to_pylist()], np.int64) + batch.column(1).to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(permuted(index, total, key)), *batch.columns[2:]], names=["slot", "first_doc", "n_tokens", "ids"])
+            packed = pa.array([codec.compress(x.as_buffer(), asbytes=True) for x in batch.column(4)], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(permuted(index, total, key)), *batch.columns[2:4], packed], names=["slot", "first_doc", "n_tokens", "ids"])
 
     def write(batches):
         filesystem, inner = pa.fs.FileSystem.from_uri(folder)
-        out, current = None, None
+        out, current, codec = None, None, pa.Codec("zstd")
 
         def finish():
             out.close()
@@ -117,7 +123,7 @@ def write_shards(sequences: DataFrame, folder: str, key: int = 0, length: int =
                         finish()
                     current, name = shard, f".writing-{shard:08d}-{os.urandom(8).hex()}"
                     out = filesystem.open_output_stream(f"{inner}/{name}", compression=None)
-                out.write(ids.as_buffer())
+                out.write(codec.decompress(ids.as_buffer(), length * 2))
             slot = batch.column(1).to_numpy()
             yield pa.RecordBatch.from_arrays(
                 [pa.array(slot), batch.column(0), pa.array(slot % shard_sequences * length * 2), batch.column(2), batch.column(3)], names=["slot", "shard", "position", "first_doc", "n_tokens"]
@@ -128,7 +134,7 @@ def write_shards(sequences: DataFrame, folder: str, key: int = 0, length: int =
     placed = sequences.mapInArrow(place, "slot long, first_doc long, n_tokens int, ids binary")
     shards = max(1, -(-total // shard_sequences))
     ordered = placed.select(F.floor(F.col("slot") / shard_sequences).alias("shard"), "slot", "first_doc", "n_tokens", "ids")
-    ordered = ordered.repartition(shards, "shard").sortWithinPartitions("slot")
+    ordered = ordered.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("slot")
     return stored(ordered.mapInArrow(write, "slot long, shard long, position long, first_doc long, n_tokens int"), "shard-index")
 
 
@@ -148,7 +154,7 @@ def training_shards(spark, sf_dir: str) -> DataFrame:
     folder = new_work_dir(spark, "shards")
     folder = folder if ":" in folder else f"file://{folder}"
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    sequences = stored(token_sequences(spark.read.parquet(f"{sf_dir}/documents.parquet"), tokenizer), "sequences")
+    sequences = stored(token_sequences(spark.read.parquet(f"{sf_dir}/documents.parquet"), tokenizer), "sequences", "zstd")
     index = write_shards(sequences, folder, shard_sequences=1024)
 
     def read(batches):

@@ -69,6 +69,14 @@ def test_edited_benchmark_passages_are_found(spark):
     assert contaminated(table(spark, texts), benchmark.limit(0)).collect() == []
 
 
+def test_short_passages_are_found_unchanged(spark):
+    chinese = "人工智能的发展将会改变我们未来的生活方式和工作"
+    items = [(k, " ".join(f"s{k}w{j}" for j in range(k))) for k in range(1, 8)] + [(8, "S2w0, s2w1"), (9, chinese), (10, "你好吗"), (11, "!?")]
+    texts = [f"before {text} after" for _, text in items[:7]] + ["s3w0 s3w1", "s3w2 s7w0 s7w1", "早上" + chinese.replace("未来", "将来") + "了", "他说你好吗", "你好"]
+    found = contaminated(table(spark, texts).coalesce(1), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.edits) for r in found} == {*((k - 1, k, 0) for k in range(1, 8)), (1, 8, 0), (9, 9, 1), (10, 10, 0)}
+
+
 def test_edit_distance_to_the_closest_stretch():
     text = np.array([9, 1, 2, 3, 4, 5, 9], np.uint64)
     assert [edit_distance_within(np.array(p, np.uint64), text) for p in ([1, 2, 3], [1, 7, 3], [1, 3, 4], [7, 7])] == [0, 1, 1, 2]

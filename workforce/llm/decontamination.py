@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workforce.llm.words import LETTERS, mix, small_batches, word_hashes
+from workforce.llm.words import LETTERS, mix, small_batches, spaced_scripts, word_hashes
 
-# Passages of fewer words are too likely to occur in clean text.
+# Shorter passages have to occur word for word: an edit would leave too little of them.
 LEAST_WORDS = 8
 # At most one edited word in five.
 WORDS_AN_EDIT = 5
@@ -65,14 +65,42 @@ def _walk_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, length:
     return mix(keys + np.arange(WALKS * SAMPLES, dtype=np.uint64))
 
 
-def _prepare(items: list[tuple]) -> list[Passages]:
-    """Group passages by length and key each by its walks."""
-    hashes, first = word_hashes(pa.array([text for _, text in items], pa.string()), LETTERS)
+class ShortPassages(NamedTuple):
+    """Benchmark passages of one length that are searched for as they are, sorted by their keys."""
+
+    size: int
+    keys: np.ndarray
+    ids: list
+
+
+def _runs(words: np.ndarray, size: int) -> np.ndarray:
+    """A key for every run of ``size`` words."""
+    count = max(0, len(words) - size + 1)
+    runs = np.full(count, size, np.uint64)
+    for k in range(size):
+        runs = mix(runs * np.uint64(3) + words[k : k + count])
+    return runs
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return word_hashes(spaced_scripts(texts), LETTERS)
+
+
+def _prepare(items: list[tuple]) -> tuple[list[Passages], list[ShortPassages]]:
+    """Group passages by length and key each by its walks, or short ones by all their words."""
+    hashes, first = _words(pa.array([text for _, text in items], pa.string()))
     words = [hashes[first[k] : first[k + 1]] for k in range(len(items))]
     groups: dict[int, list[int]] = {}
+    short: dict[int, list[tuple]] = {}
     for k, w in enumerate(words):
         if len(w) >= LEAST_WORDS:
             groups.setdefault(int(np.log(len(w)) / np.log(_GROWTH)), []).append(k)
+        elif len(w):
+            short.setdefault(len(w), []).append((_runs(w, len(w))[0], k))
+    exact = []
+    for size, keyed in short.items():
+        keyed.sort()
+        exact.append(ShortPassages(size, np.array([key for key, _ in keyed], np.uint64), [items[k][0] for _, k in keyed]))
     found = []
     for members in groups.values():
         sizes = [len(words[k]) for k in members]
@@ -83,7 +111,23 @@ def _prepare(items: list[tuple]) -> list[Passages]:
         # Each edit breaks two of a passage's word pairs at most; the rest must be there.
         shared = min(n - 1 - 2 * (n // WORDS_AN_EDIT) for n in sizes)
         found.append(Passages([items[k][0] for k in members], [words[k] for k in members], max(sizes), shared, keys[order], order // (WALKS * SAMPLES)))
-    return found
+    return found, exact
+
+
+def _exact_matches(short: list[ShortPassages], hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple]:
+    """The first place of every short passage in every text of a batch: text, passage, place and length."""
+    for group in short:
+        runs = _runs(hashes, group.size)
+        at = np.searchsorted(group.keys, runs)
+        starts = np.flatnonzero(np.append(group.keys, np.uint64(0))[at] == runs)
+        starts = starts[at[starts] < len(group.keys)]
+        doc = np.searchsorted(first, starts, "right") - 1
+        whole = starts + group.size <= first[doc + 1]
+        doc, starts = doc[whole], starts[whole]
+        _, once = np.unique(doc * len(group.keys) + at[starts], return_index=True)
+        for d, start in zip(doc[once].tolist(), starts[once].tolist(), strict=True):
+            for k in range(at[start], np.searchsorted(group.keys, runs[start], "right")):
+                yield d, group.ids[k], start, group.size
 
 
 def edit_distance_within(passage: np.ndarray, text: np.ndarray) -> int:
@@ -124,12 +168,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
     """Benchmark passages that occur in documents with at most one edited word in five.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits,
-    in lower case for ``A-Z``; punctuation and line breaks do not matter. Returns one
+    in lower case for ``A-Z``, and single characters in scripts that write no spaces;
+    punctuation and line breaks do not matter. Returns one
     row for each document row and passage found in it: ``doc_id``, ``item_id``,
     ``edits`` (the fewest word edits), ``first_word`` (the position of the word near
     which the best match begins) and ``item_words``. Null and empty texts match
-    nothing, nor do passages of fewer than eight words. Documents are read once for
-    every 200,000 words of benchmark.
+    nothing. Passages of fewer than eight words have to occur unchanged. Documents are read
+    once for every 200,000 words of benchmark.
 
     A stretch of text is looked at only where enough neighbouring words are neighbours
     in some passage too, which every match fulfils.
@@ -140,7 +185,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
     schema = _FOUND.format(id=kinds[0], item=kinds[1])
     found = docs.sparkSession.createDataFrame([], schema)
     for block in _blocks(items):
-        found = found.unionByName(docs.mapInArrow(_finder(_prepare(block), kinds[1]), schema))
+        found = found.unionByName(docs.mapInArrow(_finder(*_prepare(block), kinds[1]), schema))
     return found
 
 
@@ -148,7 +193,8 @@ def _blocks(items: DataFrame) -> Iterator[list[tuple]]:
     block, words = [], 0
     for row in items.filter("text is not null").toLocalIterator():
         block.append((row["item_id"], row["text"]))
-        words += len(row["text"].split())
+        # Some scripts write no spaces between words.
+        words += max(len(row["text"].split()), len(row["text"].encode()) // 16)
         if words >= WORDS_A_PASS:
             yield block
             block, words = [], 0
@@ -156,7 +202,7 @@ def _blocks(items: DataFrame) -> Iterator[list[tuple]]:
         yield block
 
 
-def _finder(groups: list[Passages], item_type: str):
+def _finder(groups: list[Passages], short: list[ShortPassages], item_type: str):
     def find(batches):
         wanted = np.zeros(1 << _FILTER_BITS, bool)
         for group in groups:
@@ -164,8 +210,8 @@ def _finder(groups: list[Passages], item_type: str):
                 wanted[(_pairs(words) >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)] = True
         search = _search(groups, wanted)
         for batch in small_batches(batches, 1):
-            hashes, first = word_hashes(batch.column(1), LETTERS)
-            best: dict[tuple, tuple] = {}
+            hashes, first = _words(batch.column(1))
+            best = {(doc, item): (0, start, size) for doc, item, start, size in _exact_matches(short, hashes, first)}
             tried: dict[tuple, int] = {}
             for doc, start, item, words in search(hashes, first):
                 slack = len(words) // WORDS_AN_EDIT

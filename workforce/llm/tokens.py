@@ -2,6 +2,7 @@
 
 import os
 from functools import cache
+from itertools import chain
 from unicodedata import normalize
 
 import numpy as np
@@ -32,8 +33,8 @@ class WordTokenizer:
         self._last = np.zeros(max(vocabulary.values()) + 1, bool)
         self._last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def _encode(self, words: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self._batch(words, add_special_tokens=False)]
+    def _encode(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self._batch(words, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
         """Add the ids of new distinct words.
@@ -48,6 +49,7 @@ class WordTokenizer:
         calls = [letters[k : k + _WORDS_A_CALL] for k in range(0, len(letters), _WORDS_A_CALL)]
         order, ids, lengths = [], [], []
         for call, found in zip(calls, self._encode([" ".join(call) for call in calls]), strict=True):
+            found = np.array(found, np.uint32)
             closing = np.flatnonzero(self._last[found])
             if len(closing) == len(call):
                 order += call
@@ -56,7 +58,7 @@ class WordTokenizer:
             else:
                 others += call
         rest = self._encode(others)
-        order, ids = order + others, np.concatenate([np.zeros(0, np.uint32), *ids, *rest])
+        order, ids = order + others, np.concatenate([*ids, np.fromiter(chain.from_iterable(rest), np.uint32)])
         lengths = np.concatenate([np.zeros(0, np.int64), *lengths, np.array([len(x) for x in rest], np.int64)])
         self._begins = np.concatenate((self._begins, len(self._ids) + lengths.cumsum() - lengths))
         self._lengths = np.concatenate((self._lengths, lengths))

@@ -6,7 +6,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("staff", "landed_files", "staff_lines", "staff_docs")
+TABLES = ("staff", "landed_files", "staff_lines", "staff_docs", "staff_doc_corrections")
 
 
 def data_root() -> str:

@@ -13,7 +13,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from workforce.plans import dashboard, documents, full_run, history, jobs, layout, master, quality, staging
+from workforce.plans import cleaning, dashboard, documents, full_run, history, jobs, layout, master, quality, staging
 from workforce.plans import landed_reports as lr
 from workforce.plans import staff_reports as sr
 from workforce.streaming import reports as streams
@@ -66,6 +66,7 @@ REPORTS = {
     "hires_by_year": sr.hires_by_year,
     "landing_quality_job": quality.landing_quality_job,
     "store_reconciliation_job": quality.store_reconciliation_job,
+    "salary_outliers": cleaning.salary_outliers,
 }
 
 # Jobs that write; their output folder comes from --out.
@@ -80,6 +81,9 @@ JOBS = {
     "stage_raw_files": staging.stage_raw_files,
     "department_history_job": history.department_history_job,
     "employee_master_job": master.employee_master_job,
+    "clean_staff_job": cleaning.clean_staff_job,
+    "document_cleanup_job": cleaning.document_cleanup_job,
+    "restore_corrections_job": cleaning.restore_corrections_job,
     "dashboard_tables_job": dashboard.dashboard_tables_job,
     "full_run_sequence": full_run.full_run_sequence,
 }

@@ -32,3 +32,7 @@ def staff_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staff_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "staff_docs")
+
+
+def staff_doc_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "staff_doc_corrections")

@@ -212,16 +212,20 @@ FROM folded QUALIFY count(*) OVER (PARTITION BY field, plain) > 1
 """
 
 
-def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Departments and cities that reports split only because of case or outer spaces, with the usual spelling.
+def usual_spellings(staff: DataFrame) -> DataFrame:
+    """Every spelling of a department or city with its ``count`` of rows, the ``usual`` one and the number of ``variants``.
 
     Rows are counted per spelling first, so only the different spellings are compared.
     The usual spelling is the most frequent one, or the smallest of those.
     """
     fields = [F.struct(F.lit(n).alias("field"), F.col(n).alias("spelling")) for n in ("department", "city")]
-    spellings = catalog.staff(spark, data_dir).select(F.inline(F.array(*fields))).where("spelling IS NOT NULL")
+    spellings = staff.select(F.inline(F.array(*fields))).where("spelling IS NOT NULL")
     counts = spellings.groupBy("field", "spelling").agg(F.count(F.lit(1)).alias("count"))
     alike = Window.partitionBy("field", F.lower(F.regexp_replace("spelling", OUTER_SPACE, "")))
     usual = F.min_by("spelling", F.struct(-F.col("count"), "spelling")).over(alike)
-    compared = counts.select("*", usual.alias("usual"), F.count(F.lit(1)).over(alike).alias("variants"))
-    return compared.where("variants > 1").drop("variants")
+    return counts.select("*", usual.alias("usual"), F.count(F.lit(1)).over(alike).alias("variants"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departments and cities that reports split only because of case or outer spaces, with the usual spelling."""
+    return usual_spellings(catalog.staff(spark, data_dir)).where("variants > 1").drop("variants")

@@ -4,6 +4,7 @@ Texts are compared by the 64-bit hashes of their words, so that a task handles
 millions of words a second and never builds a Python string for one.
 """
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -57,6 +58,15 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: int = 0) -> Iterato
             high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + _BYTES_AT_ONCE, "right")))
             yield batch.slice(low, high - low)
             low = high
+    _give_back_memory()
+
+
+def _give_back_memory() -> None:
+    """Return what a finished task has freed to the system, as its worker lives on beside those of later stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def spaced_scripts(texts: pa.Array) -> pa.Array:

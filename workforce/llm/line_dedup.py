@@ -1,110 +1,189 @@
-"""Lines and passages that repeat across documents, exactly or nearly, removed after their first appearance.
+"""Lines that repeat across documents, exactly or nearly, removed after their first appearance.
 
-An exact set-similarity join, written in DataFrame functions. A line is the set of its
-runs of five words. Two lines similar enough to match must share one of the rarest few
+An exact set-similarity join. A line is the set of its runs of five words, ordered by the
+rarity of their words. Two lines similar enough to match must share one of the rarest few
 runs of each, so only those prefixes are joined. Positions in the prefixes, set sizes
 and a short bit sketch then rule out most pairs before the sets are compared in full.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import reduce
-from operator import add, or_
+from operator import add
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workforce.llm.storage import stored
+from workforce.llm.words import mix, small_batches, spaced_scripts, word_hashes
 from workforce.operators.joins import join_lookup
 
 WORDS = 5
 PERCENT = 80
-# How many of the most frequent words count as common when runs are ordered by rarity.
-COMMON_WORDS = 1000
+# Words are counted in so many groups by hash; a group's count tells how rare its words are.
+_GROUP_BITS = 14
+_RAREST_SCALE = 255 // WORDS
 _SKETCH_LONGS = 4
-_OTHER_SPACES = "\t\r\x0b\x0c\u00a0\u3000"
-# Scripts that write no spaces between words; each of their characters counts as a word.
-_FIRST_UNSPACED = "[\u0e00-\U0010ffff]"
-_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """``(doc, line_no, line)`` for every line with words: in lower case, with one space between words."""
-    # Texts are cleaned whole, before they are split: a later filter on lines cannot repeat these steps.
-    texts = docs.filter("doc is not null").withColumn("text", F.lower("text"))
-    # Most texts need no regular expression.
-    unspaced = F.col("text").rlike(_FIRST_UNSPACED)
-    texts = texts.withColumn("text", F.when(unspaced, F.regexp_replace("text", _UNSPACED, " $0 ")).otherwise(F.col("text")))
-    uneven = reduce(or_, (F.contains("text", F.lit(space)) for space in ("  ", *_OTHER_SPACES)))
-    tidy = F.regexp_replace("text", f"[ {_OTHER_SPACES}]+", " ")
-    texts = texts.withColumn("text", F.when(uneven, tidy).otherwise(F.col("text")))
-    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.withColumn("line", F.trim("line")).filter("line != ''")
+def _cleaned(texts: pa.Array) -> pa.Array:
+    """Texts in lower case whose words are all set apart by ASCII white space."""
+    texts = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
+    for space in "\u00a0\u3000":
+        texts = pc.replace_substring(texts, space, " ")
+    return spaced_scripts(texts)
 
 
-def _common_words(docs: DataFrame) -> list[int]:
-    """Hashes of the most frequent words of all documents."""
-    words = docs.select(F.explode(F.split(F.lower("text"), " ")).alias("word")).select(F.xxhash64("word").alias("word"))
-    return [row["word"] for row in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(COMMON_WORDS).collect()]
+def word_frequencies(docs: DataFrame) -> np.ndarray:
+    """How frequent the words of each hash group are in all texts, on a logarithmic scale of whole numbers."""
 
+    def count(batches):
+        words = np.zeros(1 << _GROUP_BITS, np.int64)
+        for batch in small_batches(batches):
+            words += np.bincount(_groups(word_hashes(_cleaned(batch.column(0)))[0]), minlength=len(words))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(words))), pa.array(words)], names=["part", "words"])
 
-def _with_runs(lines: DataFrame, common: list[int]) -> DataFrame:
-    """Add ``runs``: the line's distinct runs of five words as hashes, rarest first.
+    counted = docs.select("text").mapInArrow(count, "part long, words long").groupBy("part").agg(F.sum("words").alias("words")).toPandas()
+    scale = np.zeros(1 << _GROUP_BITS)
+    scale[counted["part"].to_numpy(np.int64)] = np.log2(counted["words"].to_numpy(float) + 1)
+    return (scale * _RAREST_SCALE / max(1, scale.max())).astype(np.uint64)
 
-    The top bits of a hash count the run's common words, so sorting puts rare runs
-    first. Matches do not depend on the order, as long as it is the same for all lines.
-    """
-
-    def marked(h: Column) -> Column:
-        return F.shiftrightunsigned(h, 8).bitwiseOR(F.when(h.isin(common), F.lit(1 << 60)).otherwise(F.lit(0)))
-
-    def ahead(column: str, places: int, other: str) -> Column:
-        """Each hash mixed with the one some places further on, moved by as many bits."""
-        return F.zip_with(column, F.slice(other, places + 1, 1 << 30), lambda x, y: x.bitwiseXOR(F.shiftright(y, places)))
 
-    def ranked(run: Column) -> Column:
-        return run.bitwiseAND(F.lit((1 << 56) - 1)).bitwiseOR(F.shiftleft(F.bit_count(F.shiftright(run, 56)).cast("long"), 56))
+def _groups(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(64 - _GROUP_BITS)).astype(np.int64)
 
-    hashes = F.transform(F.array_remove(F.split("line", " "), ""), lambda w: F.xxhash64(w))
-    runs = lines.withColumn("words", hashes).withColumn("words", F.transform("words", marked))
-    # Two words, then four, then five; places too near the end to begin a run become null.
-    runs = runs.withColumn("runs", ahead("words", 1, "words")).withColumn("runs", ahead("runs", 2, "runs"))
-    runs = runs.withColumn("runs", ahead("runs", 4, "words")).drop("words")
-    return runs.withColumn("runs", F.sort_array(F.array_distinct(F.transform(F.array_compact("runs"), ranked))))
 
+def _lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(doc, line_no, line, ...)`` for every line of ``(doc, text, ...)``, a few megabytes at once."""
 
-def _sketch(runs: Column) -> Column:
-    """Parity bits of the runs; two lines differ in no more bits than in runs."""
+    def split():
+        for batch in small_batches(batches, 1):
+            lines = pc.split_pattern(_cleaned(batch.column(1)), "\n")
+            offsets = lines.offsets.to_numpy().astype(np.int64)
+            doc = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
+            number = np.arange(len(doc)) - (offsets[:-1] - offsets[0])[doc]
+            wanted = np.arange(len(doc))
+            if batch.num_columns > 2:  # only the lines that the third column lists
+                chosen = batch.column(2)
+                listed = np.repeat(np.arange(batch.num_rows), pc.list_value_length(chosen).to_numpy())
+                wanted = (offsets[:-1] - offsets[0])[listed] + chosen.flatten().to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(doc[wanted])), pa.array(number[wanted].astype(np.int32)), lines.flatten().take(pa.array(wanted))],
+                names=["doc", "line_no", "line"],
+            )
 
-    def flip(k: int):
-        here = lambda r: F.shiftrightunsigned(r, 6).bitwiseAND(F.lit(_SKETCH_LONGS - 1)) == k
-        bit = lambda r: F.call_function("shiftleft", F.lit(1).cast("long"), r.bitwiseAND(F.lit(63)).cast("int"))
-        return lambda bits, r: F.when(here(r), bits.bitwiseXOR(bit(r))).otherwise(bits)
+    return small_batches(split(), 2)
 
-    return F.array(*(F.aggregate(runs, F.lit(0).cast("long"), flip(k)) for k in range(_SKETCH_LONGS)))
 
+def _line_keys(words: np.ndarray, first: np.ndarray) -> pa.Array:
+    """Two independent hashes of each line's words in their order, so that different lines never count as equal."""
+    line = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    place = (np.arange(len(words)) - first[line]).astype(np.uint64)
+    filled = np.flatnonzero(np.diff(first))
+    hashes = np.zeros((2, len(first) - 1), np.uint64)
+    for k in range(2) if len(words) else ():
+        hashes[k, filled] = np.add.reduceat(mix(words ^ mix(place * np.uint64(2) + np.uint64(k + 1))), first[filled])
+    return pa.StructArray.from_arrays([pa.array(h.view(np.int64)) for h in hashes], names=["one", "two"])
 
-def _prefix_size() -> Column:
-    """How many of its rarest runs a line must be joined by, so that no match is missed."""
-    size = F.size("runs")
-    return (size - F.ceil(size * PERCENT / 100) + 1).cast("int")
 
+def _line_runs(words: np.ndarray, first: np.ndarray, frequencies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's distinct runs of five words, rarest first, as hashes, and where each line's runs begin.
 
-def _similar(docs: DataFrame, firsts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Lines that are similar to a line whose first appearance is earlier."""
-    common = _common_words(docs)
+    The top bits of a hash tell how frequent the run's words are, so that sorting puts
+    rare runs first. Matches do not depend on the order, as long as it is the same for all lines.
+    """
+    line = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    at = np.flatnonzero(line[: 1 - WORDS] == line[WORDS - 1 :])
+    common = frequencies[_groups(words)]
+    runs, rank = np.zeros(len(at), np.uint64), np.zeros(len(at), np.uint64)
+    for k in range(WORDS):
+        runs = runs * _ODD + words[at + k]
+        rank += common[at + k]
+    runs, line = (mix(runs) >> np.uint64(8)) | (rank << np.uint64(56)), line[at]
+    # Lines are sorted last and as the shortest kind of number, for which NumPy has a faster way.
+    order = np.argsort(runs)
+    order = order[np.argsort(line[order].astype(np.min_scalar_type(len(first))), kind="stable")]
+    runs, line = runs[order], line[order]
+    distinct = np.ones(len(runs), bool)
+    distinct[1:] = (runs[1:] != runs[:-1]) | (line[1:] != line[:-1])
+    runs, line = runs[distinct], line[distinct]
+    return runs, np.append(0, np.bincount(line, minlength=len(first) - 1).cumsum())
+
+
+def _prefix_sizes(sizes: np.ndarray) -> np.ndarray:
+    """By how many of its rarest runs a line must be joined, so that no match is missed."""
+    return np.where(sizes > 0, sizes - -(-sizes * PERCENT // 100) + 1, 0)
+
+
+def _first_of_each(runs: np.ndarray, begin: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Lists of the first few runs of each line."""
+    ends = np.append(0, sizes.cumsum())
+    at = np.arange(ends[-1]) + np.repeat(begin[:-1] - ends[:-1], sizes)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(runs[at].view(np.int64)))
+
+
+def _keyed_lines(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
+    """Every line with words: where it is, its key, how many runs it has and the rarest of them."""
+
+    def read(batches):
+        for batch in _lines(batches):
+            words, first = word_hashes(batch.column(2))
+            runs, begin = _line_runs(words, first, frequencies)
+            sizes = np.diff(begin)
+            found = pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), _line_keys(words, first), pa.array(sizes.astype(np.int32)), _first_of_each(runs, begin, _prefix_sizes(sizes))],
+                names=["doc", "line_no", "key", "n", "prefix"],
+            )
+            yield found.filter(pa.array(np.diff(first) > 0))
+
+    kind = docs.schema["doc"].dataType.simpleString()
+    return docs.mapInArrow(read, f"doc {kind}, line_no int, key struct<one:long,two:long>, n int, prefix array<long>")
+
+
+def _whole_lines(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
+    """All runs of the lines that ``docs(doc, text, numbers)`` lists, and parity bits of them.
+
+    Two lines differ in no more bits than in runs.
+    """
+    width = 64 * _SKETCH_LONGS
+
+    def read(batches):
+        for batch in _lines(batches):
+            words, first = word_hashes(batch.column(2))
+            runs, begin = _line_runs(words, first, frequencies)
+            sizes = np.diff(begin)
+            line = np.repeat(np.arange(len(sizes)), sizes)
+            bits = np.bincount(line * width + (runs % np.uint64(width)).astype(np.int64), minlength=len(sizes) * width) & 1
+            longs = np.packbits(bits.astype(bool)).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    _line_keys(words, first), pa.StructArray.from_arrays([batch.column(0), batch.column(1)], names=["doc", "line_no"]),
+                    pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * _SKETCH_LONGS, pa.int32()), pa.array(longs)),
+                    _first_of_each(runs, begin, _prefix_sizes(sizes)), _first_of_each(runs, begin, sizes),
+                ],
+                names=["key", "at", "bits", "prefix", "runs"],
+            )
+
+    kind = docs.schema["doc"].dataType.simpleString()
+    return docs.mapInArrow(read, f"key struct<one:long,two:long>, at struct<doc:{kind},line_no:int>, bits array<long>, prefix array<long>, runs array<long>")
+
+
+def _similar(docs: DataFrame, keyed: DataFrame, firsts: DataFrame, frequencies: np.ndarray) -> DataFrame:
+    """Keys of lines that are similar to a line whose first appearance is earlier."""
     # A line of fewer than five words is a single run, so it is similar to equal lines only.
-    runs = _with_runs(lines.filter(F.substring_index("line", " ", WORDS - 1) != F.col("line")), common)
-    prefixes = runs.select("key", F.size("runs").alias("n"), F.slice("runs", 1, _prefix_size()).alias("runs")).distinct()
-    # No prefix is empty. The outer form keeps Spark from testing that first, which would work all of them out again.
-    entries = stored(prefixes.select("key", "n", F.posexplode_outer("runs").alias("place", "run")), "prefixes")
-    repeated = entries.groupBy("run").agg(F.count("*").alias("lines")).filter("lines > 1").select("run")
-    entries = stored(entries.join(repeated, "run"), "shared-runs")
+    entries = keyed.select("key", "n", F.posexplode("prefix").alias("place", "run"))
+    one = F.col("key.one")
+    repeated = entries.groupBy("run").agg(F.min(one).alias("low"), F.max(one).alias("high")).filter("low < high").select("run")
+    entries = stored(entries.join(repeated, "run").distinct(), "shared-runs")
 
     # The few lines left are read again, with all their runs.
-    wanted = stored(entries.select("key").distinct().join(firsts, "key").select("key", "first.doc", "first.line_no"), "candidates")
-    texts = join_lookup(docs, wanted.select("doc").distinct(), "doc", "left_semi", max_broadcast_rows=1_000_000)
-    lines = stored(_with_runs(_lines(texts).join(wanted, ["doc", "line_no"]), common).select("key", "doc", "line_no", "runs"), "runs")
-    facts = lines.select("key", F.struct("doc", "line_no").alias("at"), _sketch(F.col("runs")).alias("bits"), F.slice("runs", 1, _prefix_size()).alias("prefix"))
-    entries = entries.join(facts, "key")
+    wanted = entries.select("key").distinct().join(firsts, "key").groupBy("first.doc").agg(F.collect_set("first.line_no").alias("numbers"))
+    lines = stored(_whole_lines(join_lookup(docs, stored(wanted, "candidates"), "doc", max_broadcast_rows=200_000).select("doc", "text", "numbers"), frequencies), "runs")
+    lines = lines.dropDuplicates(["key"])
+    entries = entries.join(lines.drop("runs"), "key")
     left, right = (entries.select("run", F.struct("key", "n", "place", "at", "bits", "prefix").alias(side)) for side in ("a", "b"))
     n, m = F.col("a.n"), F.col("b.n")
     differing = reduce(add, (F.bit_count(F.col("a.bits")[k].bitwiseXOR(F.col("b.bits")[k])) for k in range(_SKETCH_LONGS)))
@@ -134,11 +213,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     runs of five words have a Jaccard similarity of at least 0.8. A line of fewer than five
     words counts as one run. Blank lines never match.
     """
-    lines = _lines(docs)
-    keyed = stored(lines.select("doc", "line_no", F.xxhash64("line").alias("key")), "line-keys")
+    docs = docs.filter("doc is not null")
+    frequencies = word_frequencies(docs)
+    keyed = stored(_keyed_lines(docs, frequencies), "line-keys")
     firsts = keyed.groupBy("key").agg(F.min(F.struct("doc", "line_no")).alias("first"), F.count("*").alias("times"))
     firsts = stored(firsts, "first-lines")
-    similar = stored(_similar(docs, firsts, lines.select(F.xxhash64("line").alias("key"), "line")), "similar-lines")
+    similar = stored(_similar(docs, keyed, firsts, frequencies), "similar-lines")
     marked = firsts.join(similar.withColumn("similar", F.lit(True)), "key", "left").filter("times > 1 or similar")
     return (
         keyed.join(marked, "key")

@@ -14,10 +14,9 @@ import pyarrow.compute as pc
 
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-# Powers repeat after this many bytes of one word.
-_PERIOD = 4096
 _UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
-_WORDS_AT_ONCE = 1 << 17
+# Words are hashed in pieces of so many bytes, which fit a processor's cache. In a longer word powers repeat.
+_PIECE = 1 << 16
 _BYTES_AT_ONCE = 1 << 22
 
 
@@ -46,7 +45,10 @@ WRITTEN = _alphabet(WHITE_SPACE, cased=True)
 # Punctuation is dropped as well: a word is a run of letters, digits and non-ASCII characters.
 LETTERS = _alphabet(bytes(b for b in range(128) if not chr(b).isalnum()))
 
-_POWERS = np.full(_PERIOD, 0x5851F42D4C957F2D, np.uint64).cumprod(dtype=np.uint64)
+_BASE = 0x5851F42D4C957F2D
+_POWERS = np.full(_PIECE, _BASE, np.uint64).cumprod(dtype=np.uint64)
+# These undo the powers that come from where a word begins in its piece.
+_INVERSES = np.append(np.uint64(1), np.full(_PIECE - 1, pow(_BASE, -1, 2**64), np.uint64).cumprod(dtype=np.uint64))
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: int = 0) -> Iterator[pa.RecordBatch]:
@@ -90,19 +92,21 @@ def word_hashes(texts: pa.Array, alphabet: Alphabet = SPACED) -> tuple[np.ndarra
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
-    inside = alphabet.inside[data]
+    inside = np.frombuffer(data.tobytes().translate(alphabet.inside.tobytes()), bool)
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     edges = offsets[:-1][offsets[:-1] < len(data)]
     begins[edges] = inside[edges]
     starts = np.flatnonzero(begins)
+    ends = np.append(starts, len(data))
     hashes = np.empty(len(starts), np.uint64)
-    for low in range(0, len(starts), _WORDS_AT_ONCE):
-        high = min(low + _WORDS_AT_ONCE, len(starts))
-        piece = data[starts[low] : starts[high] if high < len(starts) else len(data)]
-        begin = starts[low:high] - starts[low]
-        position = np.arange(len(piece)) - np.repeat(begin, np.diff(np.append(begin, len(piece))))
-        hashes[low:high] = np.add.reduceat(alphabet.codes[piece] * _POWERS[position % _PERIOD], begin)
+    low = 0
+    while low < len(starts):
+        high = max(low + 1, int(np.searchsorted(ends, ends[low] + _PIECE, "right")) - 1)
+        piece, begin = data[ends[low] : ends[high]], starts[low:high] - starts[low]
+        powers = _POWERS[: len(piece)] if len(piece) <= _PIECE else np.resize(_POWERS, len(piece))
+        hashes[low:high] = np.add.reduceat(alphabet.codes[piece] * powers, begin) * _INVERSES[begin]
+        low = high
     return mix(hashes), np.searchsorted(starts, offsets)
 
 

@@ -177,12 +177,13 @@ def _similar(docs: DataFrame, keyed: DataFrame, firsts: DataFrame, frequencies:
     entries = keyed.select("key", "n", F.posexplode("prefix").alias("place", "run"))
     one = F.col("key.one")
     repeated = entries.groupBy("run").agg(F.min(one).alias("low"), F.max(one).alias("high")).filter("low < high").select("run")
-    entries = stored(entries.join(repeated, "run").distinct(), "shared-runs")
+    # Few runs are shared, so their hashes mostly fit a broadcast and the other runs need not be shuffled again.
+    repeated = stored(repeated, "repeated-runs")
+    entries = stored(join_lookup(entries, repeated, "run", max_broadcast_rows=2_000_000).distinct(), "shared-runs")
 
     # The few lines left are read again, with all their runs.
     wanted = entries.select("key").distinct().join(firsts, "key").groupBy("first.doc").agg(F.collect_set("first.line_no").alias("numbers"))
     lines = stored(_whole_lines(join_lookup(docs, stored(wanted, "candidates"), "doc", max_broadcast_rows=200_000).select("doc", "text", "numbers"), frequencies), "runs")
-    lines = lines.dropDuplicates(["key"])
     entries = entries.join(lines.drop("runs"), "key")
     left, right = (entries.select("run", F.struct("key", "n", "place", "at", "bits", "prefix").alias(side)) for side in ("a", "b"))
     n, m = F.col("a.n"), F.col("b.n")

@@ -162,13 +162,13 @@ def _whole_lines(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
                 [
                     _line_keys(words, first), pa.StructArray.from_arrays([batch.column(0), batch.column(1)], names=["doc", "line_no"]),
                     pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * _SKETCH_LONGS, pa.int32()), pa.array(longs)),
-                    _first_of_each(runs, begin, _prefix_sizes(sizes)), _first_of_each(runs, begin, sizes),
+                    _first_of_each(runs, begin, sizes),
                 ],
-                names=["key", "at", "bits", "prefix", "runs"],
+                names=["key", "at", "bits", "runs"],
             )
 
     kind = docs.schema["doc"].dataType.simpleString()
-    return docs.mapInArrow(read, f"key struct<one:long,two:long>, at struct<doc:{kind},line_no:int>, bits array<long>, prefix array<long>, runs array<long>")
+    return docs.mapInArrow(read, f"key struct<one:long,two:long>, at struct<doc:{kind},line_no:int>, bits array<long>, runs array<long>")
 
 
 def _similar(docs: DataFrame, keyed: DataFrame, firsts: DataFrame, frequencies: np.ndarray) -> DataFrame:
@@ -185,7 +185,7 @@ def _similar(docs: DataFrame, keyed: DataFrame, firsts: DataFrame, frequencies:
     wanted = entries.select("key").distinct().join(firsts, "key").groupBy("first.doc").agg(F.collect_set("first.line_no").alias("numbers"))
     lines = stored(_whole_lines(join_lookup(docs, stored(wanted, "candidates"), "doc", max_broadcast_rows=200_000).select("doc", "text", "numbers"), frequencies), "runs")
     entries = entries.join(lines.drop("runs"), "key")
-    left, right = (entries.select("run", F.struct("key", "n", "place", "at", "bits", "prefix").alias(side)) for side in ("a", "b"))
+    left, right = (entries.select("run", F.struct("key", "n", "place", "at", "bits").alias(side)) for side in ("a", "b"))
     n, m = F.col("a.n"), F.col("b.n")
     differing = reduce(add, (F.bit_count(F.col("a.bits")[k].bitwiseXOR(F.col("b.bits")[k])) for k in range(_SKETCH_LONGS)))
     possible = (
@@ -193,9 +193,8 @@ def _similar(docs: DataFrame, keyed: DataFrame, firsts: DataFrame, frequencies:
         & (F.least(n, m) * 100 >= F.greatest(n, m) * PERCENT)
         & (F.least(n - F.col("a.place"), m - F.col("b.place")) * (100 + PERCENT) >= (n + m) * PERCENT)
         & (differing * (100 + PERCENT) <= (n + m) * (100 - PERCENT))
-        # Lines that share several runs are paired by the first of them only.
-        & ~F.arrays_overlap(F.slice("a.prefix", F.lit(1), F.col("a.place")), F.slice("b.prefix", F.lit(1), F.col("b.place")))
     )
+    # Lines that share several runs meet at each. Dropping the repeats here is cheaper than shuffling what would tell them apart before.
     pairs = left.join(right, (left["run"] == right["run"]) & possible).select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
     both = pairs.join(lines.select(F.col("key").alias("a"), F.col("runs").alias("left")), "a").join(
         lines.select(F.col("key").alias("b"), F.col("runs").alias("right")), "b"

@@ -196,9 +196,12 @@ def _similar(docs: DataFrame, keyed: DataFrame, firsts: DataFrame, frequencies:
     )
     # Lines that share several runs meet at each. Dropping the repeats here is cheaper than shuffling what would tell them apart before.
     pairs = left.join(right, (left["run"] == right["run"]) & possible).select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
-    both = pairs.join(lines.select(F.col("key").alias("a"), F.col("runs").alias("left")), "a").join(
-        lines.select(F.col("key").alias("b"), F.col("runs").alias("right")), "b"
+    pairs = stored(pairs, "line-pairs")
+    left, right = (
+        join_lookup(lines.select(F.col("key").alias(side), F.col("runs").alias(name)), pairs, side, max_broadcast_rows=1_000_000)
+        for side, name in (("a", "left"), ("b", "right"))
     )
+    both = left.join(right, ["a", "b"])
     shared = F.size(F.array_intersect("left", "right"))
     alike = shared * 100 >= (F.size("left") + F.size("right") - shared) * PERCENT
     return both.filter(alike).select(F.col("b").alias("key")).distinct()

@@ -47,6 +47,22 @@ def test_running_summary_equals_batch(spark, scratch):
     same_rows(got, expected, rel=1e-9)
 
 
+def test_running_summary_updates_its_state_once_a_batch(spark, scratch):
+    paths = _paths(scratch)
+    _stage(spark, data_dir("odd"), paths[0])
+    query = st.start_running_summary(spark, *paths, AVAILABLE_NOW)
+    st.drain(query)
+    departments = st.read_published(spark, paths[2]).where("report = 'department'").count()
+    read = [p for p in query.recentProgress if p["numInputRows"]]
+    assert [p["stateOperators"][0]["numRowsTotal"] for p in read] == [departments]
+
+
+def test_summary_without_departments_has_a_total(spark):
+    schema = "department string, count long, salary_sum double, salaries long, min_salary double, max_salary double"
+    summary = st.summary_from_state(spark.createDataFrame([], schema))
+    assert as_tuples(summary.select(*st.REPORT_COLUMNS)) == [("total", None, 0, 0.0, None, None)]
+
+
 def test_city_distribution_equals_batch(spark, scratch):
     folder = data_dir("odd")
     paths = _paths(scratch)

@@ -51,26 +51,31 @@ def summary_from_state(state: DataFrame) -> DataFrame:
     The total's mean is the salary sum over the number of salaries, rounded
     half-up to two decimals and 0 when there is none.
     """
-    departments = state.select(
-        F.lit("department").alias("report"),
-        F.col("department").alias("group_key"),
-        "count",
-        F.try_divide(F.col("salary_sum"), F.col("salaries")).alias("avg_salary"),
-        "min_salary",
-        "max_salary",
+    # Each department counts for itself and for the total, so that the state is read only once.
+    reports = F.explode(
+        F.array(
+            F.struct(F.lit("department").alias("report"), F.col("department").alias("group_key")),
+            F.struct(F.lit("total").alias("report"), F.lit(None).cast("string").alias("group_key")),
+        )
+    )
+    rows = state.select(reports.alias("r"), *state.columns).select("r.*", *state.columns)
+    # The total is reported even when there are no departments.
+    nothing = state.sparkSession.range(0, 1, 1, 1).select(F.lit("total").alias("report"), F.lit(0).cast("long").alias("count"))
+    sums = rows.unionByName(nothing, allowMissingColumns=True).groupBy("report", "group_key").agg(
+        F.sum("count").alias("count"),
+        F.try_divide(F.sum("salary_sum"), F.sum("salaries")).alias("mean"),
+        F.min("min_salary").alias("lowest"),
+        F.max("max_salary").alias("highest"),
     )
-    total = state.agg(
-        F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("count"),
-        F.coalesce(F.round(F.try_divide(F.sum("salary_sum"), F.sum("salaries")), 2), F.lit(0.0)).alias("avg_salary"),
-    ).select(
-        F.lit("total").alias("report"),
-        F.lit(None).cast("string").alias("group_key"),
+    total = F.col("report") == "total"
+    return sums.select(
+        "report",
+        "group_key",
         "count",
-        "avg_salary",
-        F.lit(None).cast("double").alias("min_salary"),
-        F.lit(None).cast("double").alias("max_salary"),
+        F.when(total, F.coalesce(F.round("mean", 2), F.lit(0.0))).otherwise(F.col("mean")).alias("avg_salary"),
+        F.when(~total, F.col("lowest")).alias("min_salary"),
+        F.when(~total, F.col("highest")).alias("max_salary"),
     )
-    return departments.unionByName(total)
 
 
 # Results that a running stream leaves in place for readers that still use them.
@@ -82,21 +87,17 @@ def _publisher(publish_dir: str, shape: Callable[[DataFrame], DataFrame]):
 
     The result before it stays readable until the new one is complete, and when
     publishing fails. Of the results of this run, only the latest few are kept.
+    ``shape`` must read the batch once: each reading updates the state again, even of a
+    cached batch, as Spark does not recognise its second copy in a plan.
     """
     written = []
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        # The published shape may read the batch more than once; hold it so
-        # the micro-batch, and its state update, is computed once.
-        held = batch.persist()
-        try:
-            folder = f"{publish_dir}/result-{time.time_ns():020d}"
-            shape(held).write.parquet(folder)
-            written.append(folder)
-            if len(written) > KEPT_RESULTS:
-                remove_folder(held.sparkSession, written.pop(0))
-        finally:
-            held.unpersist()
+        folder = f"{publish_dir}/result-{time.time_ns():020d}"
+        shape(batch).write.parquet(folder)
+        written.append(folder)
+        if len(written) > KEPT_RESULTS:
+            remove_folder(batch.sparkSession, written.pop(0))
 
     return publish
 

@@ -199,6 +199,12 @@ def test_disguised_words_are_read_whole():
     assert blargo in hashed[word[doc == 0], 0] and blargo not in hashed[word[doc == 1], 0]
 
 
+def test_toxicity_reads_each_word_of_a_text_once():
+    model = CharacterModel(np.zeros(0, np.int64), np.zeros(0))
+    _, doc, word = _Reader(model).features(pa.array(["tree house tree tree", "house house"]))
+    assert doc.tolist() == [0, 0, 1] and len(set(zip(doc, word, strict=True))) == 3
+
+
 def test_filters_keep_columns_of_any_name_and_rows_without_id(spark):
     rng = random.Random(6)
     names = ["doc", "key", "line", "removed", "score", "predicted", "toxic", "item_id", "kept", "component_id", "n_links", "held_out"]

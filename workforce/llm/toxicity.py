@@ -30,6 +30,8 @@ _OUTER = "$!("
 MOST_LABELLED = 500_000
 MOST_WEIGHTS = 100_000
 BEGINNINGS = (4, 5, 6)
+# Bytes of text that a task reads at once; what it makes of them takes a hundred times as much memory.
+_TEXT_AT_ONCE = 1 << 20
 _LEAST_DOCUMENTS = 4
 _LEAST_EVIDENCE = 25.0
 _LEAST_WEIGHT = 3.5
@@ -51,7 +53,7 @@ def letter_counts(docs: DataFrame) -> DataFrame:
 
     def count(batches):
         codes = _letter_codes()
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, most=_TEXT_AT_ONCE):
             words = pc.utf8_split_whitespace(pc.utf8_lower(pc.fill_null(batch.column(0).cast(pa.large_string()), ""))).flatten().dictionary_encode()
             times = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
             letters = codes[np.frombuffer("  ".join(["", *words.dictionary.to_numpy(zero_copy_only=False), ""]).encode("utf-32-le"), np.uint32)].astype(np.int64)
@@ -133,7 +135,7 @@ class _Reader:
         return self.restored[word, spaced]
 
     def features(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hashes of the features of each distinct word (one row a word), and the text and word of each occurrence."""
+        """Hashes of the features of each distinct word (one row a word), and which text has which word, each pair once."""
         split = pc.utf8_split_whitespace(pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
         words = split.flatten().dictionary_encode()
         plain = pc.utf8_trim(words.dictionary, ".,;:?\"')[]{}*%&#~-_<>/")
@@ -168,6 +170,10 @@ class _Reader:
         for k, (column, least) in enumerate(zip(columns, (0, *BEGINNINGS), strict=True)):
             filled = (long_enough > least) & ~pc.match_substring_regex(column, r"[\x00-\x20]").to_numpy(zero_copy_only=False)
             hashed[filled, k] = word_hashes(column.filter(pa.array(filled)))[0] + np.uint64(k)
+        # Texts repeat their words: one place a pair, not one an occurrence, keeps what follows small.
+        pairs = doc * max(1, len(names)) + word
+        pairs.sort()
+        doc, word = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], max(1, len(names)))
         return hashed, doc, word
 
 
@@ -184,7 +190,7 @@ def _document_counts(docs: DataFrame, model: CharacterModel, wanted: np.ndarray
 
     def count(batches):
         reader = _Reader(model)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, most=_TEXT_AT_ONCE):
             hashed, doc, word = reader.features(batch.column(0))
             doc, feature = np.repeat(doc, hashed.shape[1]), hashed[word].ravel()
             if wanted is not None:
@@ -255,14 +261,13 @@ class ToxicityModel:
 
         def read(batches):
             reader = _Reader(characters)
-            for batch in small_batches(batches, place):
+            for batch in small_batches(batches, place, _TEXT_AT_ONCE):
                 hashed, doc, word = reader.features(batch.column(place))
                 at = _find(features, hashed.ravel()).reshape(hashed.shape)
                 # A word counts by its strongest feature, and once a document.
                 best = np.where(at >= 0, weights[at], 0).max(1) if len(weights) else np.zeros(len(hashed))
-                marked = np.flatnonzero(best[word] > 0)
-                seen = np.unique(np.stack((doc[marked], word[marked]), 1), axis=0)
-                total = np.bincount(seen[:, 0], best[seen[:, 1]], batch.num_rows) + bias
+                marked = best[word] > 0
+                total = np.bincount(doc[marked], best[word[marked]], batch.num_rows) + bias
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(1 / (1 + np.exp(-total)))], names=[*batch.schema.names, "score"])
 
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
@@ -292,8 +297,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Keep the documents that score below 0.5, with all their columns. Those without text stay unless most labels are toxic."""
     model = ToxicityModel.fit(docs, _training_rows(docs, labels, F.lit(True)))
-    text = docs.select(F.struct(*docs.columns).alias("row"), F.col("text"))
-    return model.score(text).filter("score < 0.5").select("row.*")
+    # Numbered names leave room for the score, and each text goes through the tasks only once.
+    numbered = docs.toDF(*("text" if name.lower() == "text" else f"c{k}" for k, name in enumerate(docs.columns)))
+    return model.score(numbered).filter("score < 0.5").drop("score").toDF(*docs.columns)
 
 
 def document_toxicity(spark, sf_dir: str) -> DataFrame:

@@ -10,11 +10,13 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from workforce.llm import line_dedup
 from workforce.llm.decontamination import contaminated, drop_contaminated, edit_distance_within
 from workforce.llm.line_dedup import drop_repeated_lines
 from workforce.llm.ngram_join import drop_near_duplicates
 from workforce.llm.packing import TOKENIZER_FILE, sequence_layout
 from workforce.llm.quality import judge_quality, kneser_ney
+from workforce.llm.storage import stored
 from workforce.llm.toxicity import LETTERS, CharacterModel, _Reader, drop_toxic, toxicity_scores
 from workforce.llm.training_order import permuted, read_slots, token_sequences, write_shards
 from workforce.llm.word_pairs import pair_weights
@@ -45,6 +47,36 @@ def test_repeated_lines_go_and_the_first_stays(spark):
     assert drop_repeated_lines(df.limit(0)).collect() == []
 
 
+def test_many_lines_alike_are_not_paired_with_one_another(spark, monkeypatch):
+    rows = []
+
+    def counted(df, purpose, compression=None):
+        rows.append(df.count())
+        return stored(df, purpose, compression)
+
+    def no_python(*args, **kwargs):
+        raise AssertionError("lines are compared by DataFrame functions alone")
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    monkeypatch.setattr(type(spark.range(1)), "mapInArrow", no_python)
+    line = " ".join(f"word{i}" for i in range(50))
+    kept = drop_repeated_lines(table(spark, [f"{line} ending{i}" for i in range(100)]))
+    assert [r.doc_id for r in kept.collect()] == [0]
+    # A line of 47 runs is joined by ten of them, while a hundred lines make 4,950 pairs.
+    assert max(rows) <= 1000
+
+
+def test_a_line_is_found_among_others_that_share_its_runs(spark):
+    line = [f"word{i}" for i in range(24)]
+
+    def parts(name):
+        """Two lines that share all runs of ``line`` between them, neither of which is like it."""
+        return [" ".join([*part, *(f"{name}{i}{k}" for i in range(10))]) for k, part in enumerate((line[:14], line[10:]))]
+
+    texts = [*parts("before"), " ".join(line), *parts("between"), " ".join([*line, "more"])]
+    assert sorted(r.doc_id for r in drop_repeated_lines(table(spark, texts)).collect()) == [0, 1, 2, 3, 4]
+
+
 def test_repeated_lines_of_any_length_and_script_go(spark):
     chinese = "天地玄黄宇宙洪荒日月盈昃辰宿列张寒来暑往秋收冬藏闰余成岁律吕调阳云腾致雨露结为霜金生丽水玉出昆冈"
     texts = ["Read more\none\ttwo\tthree\tfour\tfive\tsix\n" + chinese, "new\nread  more \n\nONE two\tthree four five six", f"other\n{chinese}", f"last\n{chinese[:-1]}剑"]

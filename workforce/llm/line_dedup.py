@@ -1,177 +1,91 @@
 """Lines that repeat across documents, exactly or nearly, removed after their first appearance.
 
-An exact set-similarity join. A line is the set of its runs of five words, ordered by the
-rarity of their words. Two lines similar enough to match must share one of the rarest few
-runs of each, so only those prefixes are joined. Positions in the prefixes, set sizes
-and a short bit sketch then rule out most pairs before the sets are compared in full.
+An exact set-similarity join, written in DataFrame functions. A line is the set of its
+runs of five words, ordered by the rarity of their words. Two lines similar enough to match
+must share one of the rarest few runs of each, so only those prefixes are joined. Positions
+in the prefixes, set sizes and a short bit sketch then rule out most pairs before the sets
+are compared in full. A line needs one match only, so it is first compared with two earlier
+lines of each run. Those left are semi-joined with all earlier lines, which returns each
+line once, however many others are like it.
 """
 
-from collections.abc import Iterable, Iterator
 from functools import reduce
-from operator import add
+from operator import add, or_
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workforce.llm.storage import stored
-from workforce.llm.words import mix, small_batches, spaced_scripts, word_hashes
 from workforce.operators.joins import join_lookup
 
 WORDS = 5
 PERCENT = 80
-# Words are counted in so many groups by hash; a group's count tells how rare its words are.
-_GROUP_BITS = 14
-_RAREST_SCALE = 255 // WORDS
+# The words used most are short in most languages. Words of fewer bytes count as common when runs are ordered by rarity.
+_SHORT_WORD = 5
 _SKETCH_LONGS = 4
-_ODD = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _cleaned(texts: pa.Array) -> pa.Array:
-    """Texts in lower case whose words are all set apart by ASCII white space."""
-    texts = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
-    for space in "\u00a0\u3000":
-        texts = pc.replace_substring(texts, space, " ")
-    return spaced_scripts(texts)
-
-
-def word_frequencies(docs: DataFrame) -> np.ndarray:
-    """How frequent the words of each hash group are in all texts, on a logarithmic scale of whole numbers."""
-
-    def count(batches):
-        words = np.zeros(1 << _GROUP_BITS, np.int64)
-        for batch in small_batches(batches):
-            words += np.bincount(_groups(word_hashes(_cleaned(batch.column(0)))[0]), minlength=len(words))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(words))), pa.array(words)], names=["part", "words"])
-
-    counted = docs.select("text").mapInArrow(count, "part long, words long").groupBy("part").agg(F.sum("words").alias("words")).toPandas()
-    scale = np.zeros(1 << _GROUP_BITS)
-    scale[counted["part"].to_numpy(np.int64)] = np.log2(counted["words"].to_numpy(float) + 1)
-    return (scale * _RAREST_SCALE / max(1, scale.max())).astype(np.uint64)
+_ALL = 1 << 30
+_OTHER_SPACES = "\t\r\x0b\x0c\u00a0\u3000"
+# Scripts that write no spaces between words; each of their characters counts as a word.
+_FIRST_UNSPACED = "[\u0e00-\U0010ffff]"
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    """``(doc, line_no, line, ...)`` for every line with words: in lower case, with one space between words."""
+    # Texts are cleaned whole, before they are split: a later filter on lines cannot repeat these steps.
+    texts = docs.withColumn("text", F.lower("text"))
+    # Most texts need no regular expression.
+    unspaced = F.col("text").rlike(_FIRST_UNSPACED)
+    texts = texts.withColumn("text", F.when(unspaced, F.regexp_replace("text", _UNSPACED, " $0 ")).otherwise(F.col("text")))
+    uneven = reduce(or_, (F.contains("text", F.lit(space)) for space in ("  ", *_OTHER_SPACES)))
+    tidy = F.regexp_replace("text", f"[ {_OTHER_SPACES}]+", " ")
+    texts = texts.withColumn("text", F.when(uneven, tidy).otherwise(F.col("text")))
+    others = [name for name in docs.columns if name != "text"]
+    lines = texts.select(*others, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return lines.withColumn("line", F.trim("line")).filter("line != ''")
+
+
+def _with_runs(lines: DataFrame) -> DataFrame:
+    """Add ``key``, which tells different lines apart, and ``runs``: the distinct runs of five words as hashes, rarest first.
+
+    The top bits of a hash tell which of the run's words are common, so sorting puts rare
+    runs first. Matches do not depend on the order, as long as it is the same for all lines.
+    """
 
+    def word(w: Column) -> Column:
+        common = F.shiftleft((F.octet_length(w) < _SHORT_WORD).cast("long"), 62)
+        return F.shiftrightunsigned(F.xxhash64(w), 2).bitwiseAND(F.lit((1 << 57) - 1)).bitwiseOR(common)
 
-def _groups(words: np.ndarray) -> np.ndarray:
-    return (words >> np.uint64(64 - _GROUP_BITS)).astype(np.int64)
+    def run(last: Column, i: Column) -> Column:
+        words = [*(F.get("words", i + k) for k in range(WORDS - 1)), last]
+        mixed = reduce(Column.bitwiseXOR, (F.shiftright(w, k) for k, w in enumerate(words)))
+        return F.coalesce(mixed, F.lit(0).cast("long"))
 
+    # Two hashes, so that different lines never count as equal.
+    keyed = lines.withColumn("key", F.struct(F.xxhash64("line").alias("one"), F.xxhash64(F.lit(1), "line").alias("two")))
+    hashed = keyed.withColumn("words", F.transform(F.split("line", " "), word)).drop("line")
+    return hashed.withColumn("runs", F.sort_array(F.array_distinct(F.transform(F.slice("words", WORDS, _ALL), run)))).drop("words")
 
-def _lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(doc, line_no, line, ...)`` for every line of ``(doc, text, ...)``, a few megabytes at once."""
 
-    def split():
-        for batch in small_batches(batches, 1):
-            lines = pc.split_pattern(_cleaned(batch.column(1)), "\n")
-            offsets = lines.offsets.to_numpy().astype(np.int64)
-            doc = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
-            number = np.arange(len(doc)) - (offsets[:-1] - offsets[0])[doc]
-            wanted = np.arange(len(doc))
-            if batch.num_columns > 2:  # only the lines that the third column lists
-                chosen = batch.column(2)
-                listed = np.repeat(np.arange(batch.num_rows), pc.list_value_length(chosen).to_numpy())
-                wanted = (offsets[:-1] - offsets[0])[listed] + chosen.flatten().to_numpy()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(doc[wanted])), pa.array(number[wanted].astype(np.int32)), lines.flatten().take(pa.array(wanted))],
-                names=["doc", "line_no", "line"],
-            )
+def _sketch(runs: Column) -> Column:
+    """Parity bits of the runs; two lines differ in no more bits than in runs."""
 
-    return small_batches(split(), 2)
+    def flip(k: int):
+        here = lambda r: F.shiftrightunsigned(r, 6).bitwiseAND(F.lit(_SKETCH_LONGS - 1)) == k
+        bit = lambda r: F.call_function("shiftleft", F.lit(1).cast("long"), r.bitwiseAND(F.lit(63)).cast("int"))
+        return lambda bits, r: F.when(here(r), bits.bitwiseXOR(bit(r))).otherwise(bits)
 
+    return F.array(*(F.aggregate(runs, F.lit(0).cast("long"), flip(k)) for k in range(_SKETCH_LONGS)))
 
-def _line_keys(words: np.ndarray, first: np.ndarray) -> pa.Array:
-    """Two independent hashes of each line's words in their order, so that different lines never count as equal."""
-    line = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    place = (np.arange(len(words)) - first[line]).astype(np.uint64)
-    filled = np.flatnonzero(np.diff(first))
-    hashes = np.zeros((2, len(first) - 1), np.uint64)
-    for k in range(2) if len(words) else ():
-        hashes[k, filled] = np.add.reduceat(mix(words ^ mix(place * np.uint64(2) + np.uint64(k + 1))), first[filled])
-    return pa.StructArray.from_arrays([pa.array(h.view(np.int64)) for h in hashes], names=["one", "two"])
 
+def _keyed_lines(docs: DataFrame) -> DataFrame:
+    """Every line with words: where it is, its key, how many runs it has and by which of them it must be joined, so that no match is missed."""
+    size = F.size("runs")
+    needed = (size - F.ceil(size * PERCENT / 100) + 1).cast("int")
+    return _with_runs(_lines(docs)).select("doc", "line_no", "key", size.alias("n"), F.slice("runs", F.lit(1), needed).alias("prefix"))
 
-def _line_runs(words: np.ndarray, first: np.ndarray, frequencies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each line's distinct runs of five words, rarest first, as hashes, and where each line's runs begin.
 
-    The top bits of a hash tell how frequent the run's words are, so that sorting puts
-    rare runs first. Matches do not depend on the order, as long as it is the same for all lines.
-    """
-    line = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    at = np.flatnonzero(line[: 1 - WORDS] == line[WORDS - 1 :])
-    common = frequencies[_groups(words)]
-    runs, rank = np.zeros(len(at), np.uint64), np.zeros(len(at), np.uint64)
-    for k in range(WORDS):
-        runs = runs * _ODD + words[at + k]
-        rank += common[at + k]
-    runs, line = (mix(runs) >> np.uint64(8)) | (rank << np.uint64(56)), line[at]
-    # Lines are sorted last and as the shortest kind of number, for which NumPy has a faster way.
-    order = np.argsort(runs)
-    order = order[np.argsort(line[order].astype(np.min_scalar_type(len(first))), kind="stable")]
-    runs, line = runs[order], line[order]
-    distinct = np.ones(len(runs), bool)
-    distinct[1:] = (runs[1:] != runs[:-1]) | (line[1:] != line[:-1])
-    runs, line = runs[distinct], line[distinct]
-    return runs, np.append(0, np.bincount(line, minlength=len(first) - 1).cumsum())
-
-
-def _prefix_sizes(sizes: np.ndarray) -> np.ndarray:
-    """By how many of its rarest runs a line must be joined, so that no match is missed."""
-    return np.where(sizes > 0, sizes - -(-sizes * PERCENT // 100) + 1, 0)
-
-
-def _first_of_each(runs: np.ndarray, begin: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """Lists of the first few runs of each line."""
-    ends = np.append(0, sizes.cumsum())
-    at = np.arange(ends[-1]) + np.repeat(begin[:-1] - ends[:-1], sizes)
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(runs[at].view(np.int64)))
-
-
-def _keyed_lines(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
-    """Every line with words: where it is, its key, how many runs it has and the rarest of them."""
-
-    def read(batches):
-        for batch in _lines(batches):
-            words, first = word_hashes(batch.column(2))
-            runs, begin = _line_runs(words, first, frequencies)
-            sizes = np.diff(begin)
-            found = pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), _line_keys(words, first), pa.array(sizes.astype(np.int32)), _first_of_each(runs, begin, _prefix_sizes(sizes))],
-                names=["doc", "line_no", "key", "n", "prefix"],
-            )
-            yield found.filter(pa.array(np.diff(first) > 0))
-
-    kind = docs.schema["doc"].dataType.simpleString()
-    return docs.mapInArrow(read, f"doc {kind}, line_no int, key struct<one:long,two:long>, n int, prefix array<long>")
-
-
-def _whole_lines(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
-    """All runs of the lines that ``docs(doc, text, numbers)`` lists, and parity bits of them.
-
-    Two lines differ in no more bits than in runs.
-    """
-    width = 64 * _SKETCH_LONGS
-
-    def read(batches):
-        for batch in _lines(batches):
-            words, first = word_hashes(batch.column(2))
-            runs, begin = _line_runs(words, first, frequencies)
-            sizes = np.diff(begin)
-            line = np.repeat(np.arange(len(sizes)), sizes)
-            bits = np.bincount(line * width + (runs % np.uint64(width)).astype(np.int64), minlength=len(sizes) * width) & 1
-            longs = np.packbits(bits.astype(bool)).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    _line_keys(words, first), pa.StructArray.from_arrays([batch.column(0), batch.column(1)], names=["doc", "line_no"]),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * _SKETCH_LONGS, pa.int32()), pa.array(longs)),
-                    _first_of_each(runs, begin, sizes),
-                ],
-                names=["key", "at", "bits", "runs"],
-            )
-
-    kind = docs.schema["doc"].dataType.simpleString()
-    return docs.mapInArrow(read, f"key struct<one:long,two:long>, at struct<doc:{kind},line_no:int>, bits array<long>, runs array<long>")
-
-
-def _similar(docs: DataFrame, keyed: DataFrame, firsts: DataFrame, frequencies: np.ndarray) -> DataFrame:
+def _similar(docs: DataFrame, keyed: DataFrame, firsts: DataFrame) -> DataFrame:
     """Keys of lines that are similar to a line whose first appearance is earlier."""
     # A line of fewer than five words is a single run, so it is similar to equal lines only.
     entries = keyed.select("key", "n", F.posexplode("prefix").alias("place", "run"))
@@ -183,9 +97,10 @@ def _similar(docs: DataFrame, keyed: DataFrame, firsts: DataFrame, frequencies:
 
     # The few lines left are read again, with all their runs.
     wanted = entries.select("key").distinct().join(firsts, "key").groupBy("first.doc").agg(F.collect_set("first.line_no").alias("numbers"))
-    lines = stored(_whole_lines(join_lookup(docs, stored(wanted, "candidates"), "doc", max_broadcast_rows=200_000).select("doc", "text", "numbers"), frequencies), "runs")
-    entries = entries.join(lines.drop("runs"), "key")
-    left, right = (entries.select("run", F.struct("key", "n", "place", "at", "bits").alias(side)) for side in ("a", "b"))
+    texts = join_lookup(docs, stored(wanted, "candidates"), "doc", max_broadcast_rows=200_000).select("doc", "text", "numbers")
+    lines = _with_runs(_lines(texts).filter(F.array_contains("numbers", F.col("line_no"))).drop("numbers"))
+    lines = stored(lines.select("key", F.struct("doc", "line_no").alias("at"), _sketch(F.col("runs")).alias("bits"), "runs"), "runs")
+    facts = entries.join(lines.drop("runs"), "key").select("run", F.struct("at", "key", "n", "place", "bits").alias("b"))
     n, m = F.col("a.n"), F.col("b.n")
     differing = reduce(add, (F.bit_count(F.col("a.bits")[k].bitwiseXOR(F.col("b.bits")[k])) for k in range(_SKETCH_LONGS)))
     possible = (
@@ -194,17 +109,30 @@ def _similar(docs: DataFrame, keyed: DataFrame, firsts: DataFrame, frequencies:
         & (F.least(n - F.col("a.place"), m - F.col("b.place")) * (100 + PERCENT) >= (n + m) * PERCENT)
         & (differing * (100 + PERCENT) <= (n + m) * (100 - PERCENT))
     )
-    # Lines that share several runs meet at each. Dropping the repeats here is cheaper than shuffling what would tell them apart before.
-    pairs = left.join(right, (left["run"] == right["run"]) & possible).select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
-    pairs = stored(pairs, "line-pairs")
+    shared = F.size(F.array_intersect("a_runs", "b_runs"))
+    alike = shared * (100 + PERCENT) >= (F.size("a_runs") + F.size("b_runs")) * PERCENT
+
+    # Most lines that match any match the first line with the same run, or the one just before them.
+    before = Window.partitionBy("run").orderBy("b.at")
+    near = facts.select("b", F.first("b").over(before).alias("first"), F.lag("b").over(before).alias("last"))
+    near = near.select("b", F.explode(F.array("first", "last")).alias("a"))
+    near = stored(near.filter(possible).select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct(), "near-lines")
     left, right = (
-        join_lookup(lines.select(F.col("key").alias(side), F.col("runs").alias(name)), pairs, side, max_broadcast_rows=1_000_000)
-        for side, name in (("a", "left"), ("b", "right"))
+        join_lookup(lines.select(F.col("key").alias(side), F.col("runs").alias(f"{side}_runs")), near, side, max_broadcast_rows=1_000_000)
+        for side in ("a", "b")
     )
-    both = left.join(right, ["a", "b"])
-    shared = F.size(F.array_intersect("left", "right"))
-    alike = shared * 100 >= (F.size("left") + F.size("right") - shared) * PERCENT
-    return both.filter(alike).select(F.col("b").alias("key")).distinct()
+    found = stored(left.join(right, ["a", "b"]).filter(alike).select(F.col("b").alias("key")).distinct(), "near-matches")
+
+    # The others are compared with every earlier line, but only where the short facts leave a match possible.
+    others = join_lookup(facts.withColumn("key", F.col("b.key")), found, "key", "left_anti", max_broadcast_rows=1_000_000).select("run", "b")
+    earlier = facts.select(F.col("run").alias("same_run"), F.col("b").alias("a"))
+    same_run = F.col("run") == F.col("same_run")
+    others = stored(others.join(earlier, same_run & possible, "left_semi"), "other-lines")
+    runs = join_lookup(earlier, others.select(F.col("run").alias("same_run")).distinct(), "same_run", "left_semi", max_broadcast_rows=1_000_000)
+    left = runs.join(lines.select(F.col("key").alias("a_key"), F.col("runs").alias("a_runs")), F.col("a.key") == F.col("a_key"))
+    right = others.join(lines.select(F.col("key").alias("b_key"), F.col("runs").alias("b_runs")), F.col("b.key") == F.col("b_key"))
+    matched = right.join(left, same_run & possible & alike, "left_semi").select(F.col("b_key").alias("key"))
+    return found.union(matched).distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -217,11 +145,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     words counts as one run. Blank lines never match.
     """
     docs = docs.filter("doc is not null")
-    frequencies = word_frequencies(docs)
-    keyed = stored(_keyed_lines(docs, frequencies), "line-keys")
+    keyed = stored(_keyed_lines(docs), "line-keys")
     firsts = keyed.groupBy("key").agg(F.min(F.struct("doc", "line_no")).alias("first"), F.count("*").alias("times"))
     firsts = stored(firsts, "first-lines")
-    similar = stored(_similar(docs, keyed, firsts, frequencies), "similar-lines")
+    similar = stored(_similar(docs, keyed, firsts), "similar-lines")
     marked = firsts.join(similar.withColumn("similar", F.lit(True)), "key", "left").filter("times > 1 or similar")
     return (
         keyed.join(marked, "key")

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from workforce.llm import line_dedup
@@ -33,6 +34,18 @@ def words(rng, n, size=400):
     return " ".join(f"w{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in (rng.randrange(size) for _ in range(n)))
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for k in range(files.size()) if (name := files.apply(k).getName()).startswith("shuffle_")}
+
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    setting, before = spark.conf.get(name), shuffled()
+    table = stored(spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count(), "test")
+    assert sorted(r["count"] for r in table.collect()) == [100] * 10
+    assert shuffled() <= before and spark.conf.get(name) == setting
+
+
 def test_repeated_lines_go_and_the_first_stays(spark):
     rng = random.Random(1)
     line = words(rng, 60)

@@ -20,7 +20,7 @@ from workforce.llm.quality import judge_quality, kneser_ney
 from workforce.llm.storage import stored
 from workforce.llm.toxicity import LETTERS, CharacterModel, _Reader, drop_toxic, toxicity_scores
 from workforce.llm.training_order import permuted, read_slots, token_sequences, write_shards
-from workforce.llm.word_pairs import pair_weights
+from workforce.llm.word_pairs import pair_counts, pair_weights
 
 DOCS = "doc_id long, text string, lang string, ids long"
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), TOKENIZER_FILE)
@@ -180,6 +180,20 @@ def test_word_probabilities_sum_to_one(spark):
             assert np.isclose(np.exp(np.array([*logs, 0]) + unknown[h] + back[10 * h + a]).sum(), 1)
 
 
+def test_word_pairs_are_counted_in_parts(spark):
+    """Each part holds a small share of the pairs, and together they hold every pair once."""
+    rng = random.Random(8)
+    texts = [words(rng, 200) for _ in range(20)]
+    parts = [pair_counts(table(spark, [*texts, *texts, None, ""]), part).collect() for part in range(8)]
+    pairs = Counter()
+    for text in texts:
+        edged = ["", *text.split(), ""]
+        pairs.update(zip(edged, edged[1:], strict=False))
+    found = [(r.before, r.word) for part in parts for r in part]
+    assert len(set(found)) == len(found) >= len(pairs) and max(map(len, parts)) < len(found) / 4
+    assert sum(r.times for part in parts for r in part) == 2 * sum(pairs.values())
+
+
 def test_unlike_text_is_not_kept(spark):
     rng = random.Random(4)
     texts = [*(words(rng, 100) for _ in range(60)), "#9!! QX7 $$ " * 30, None, "ab"]

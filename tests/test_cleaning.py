@@ -1,5 +1,6 @@
 """The cleaning jobs against their SQL statements, and cleaned tables cleaned again."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -52,6 +53,26 @@ def test_documents_lose_no_value(spark, scratch):
     assert {r.doc_id for r in kept.collect()} == set("bdegij") and cleaning.redundant_documents(kept).count() == 0
 
 
+def test_covering_equals_comparing_all_documents(spark, scratch):
+    # Made-up documents: few values and many gaps, so that chains of covering documents and all-empty ones occur.
+    rng = random.Random(7)
+    gap = lambda *values: rng.choice([None, *values])
+    rows = [
+        (f"{k:04}", rng.choice([None, -1, 0, 1, 2, *range(3, 90)]), gap("Ann", "ann", ""), gap(30), gap("IT", " IT"), gap(0.0, -0.0, 1.5), gap("Oslo"), gap("2020-01-02", "2020-01-02T00:00", "?"))
+        for k in rng.sample(range(2000), 1200)
+    ]
+    folder = _as_folder(spark.createDataFrame(rows, DOCUMENT_SCHEMA).coalesce(1), scratch, "staff_docs")
+    expected = duck(cleaning.DOCUMENT_CLEANUP_SQL.replace("staff_docs", f"read_parquet('{folder}/staff_docs.parquet/*.parquet')"), folder)[1]
+    assert expected
+    same_rows(as_tuples(cleaning.document_cleanup_job(spark, folder)), expected)
+
+
+def test_covering_reads_the_documents_few_times(spark):
+    docs = spark.read.schema(DOCUMENT_SCHEMA).parquet(f"{data_dir('sf0.01')}/staff_docs.parquet")
+    plan = cleaning.redundant_documents(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") <= 4
+
+
 def test_restored_corrections_last(spark, scratch):
     folder = data_dir("odd")
     found = as_tuples(cleaning.restore_corrections_job(spark, folder, f"{scratch}/out"))

document_cleanup_job: look only for combinations of fields that occur

Symptom: the job shuffled about twenty times as much data as the document collection holds.
Evidence: the plan grouped all documents by their values four times over, and each document of an employee with differing ones was sent out under up to 63 combinations of its fields, twice.
Fix: one small grouping notes which combinations of filled fields each employee's documents have, and only those are looked up; one aggregation finds the documents that nothing covers, so the grouped documents are shuffled once and reused.
Effect: at 1 GB of input CPU 581 -> 425 s, shuffle 2.08 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.38 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 155 -> 147 MB; at 6 GB of input CPU 1545 -> 969 s, shuffle 12.46 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 2.29 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 471 -> 305 MB; with hot keys, at 1 GB of input CPU 1138 -> 450 s, shuffle 10.26 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.37 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 647 -> 147 MB.

@@ -102,10 +102,10 @@ WHERE by_id NOT IN (SELECT doc_id FROM covers) GROUP BY doc_id, id
 def redundant_documents(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``id`` and ``kept_doc_id`` of each document whose values another document of its id holds as well.
 
-    Equal documents become one first. Of the others, each also stands for every choice of
-    fewer of its fields; a document is covered where its own fields and values are among
-    these. So covering is an equality of keys: no two documents of an id are compared, however
-    many it has.
+    Equal documents become one first. Of the others, each also stands for those choices of
+    fewer of its fields that are the filled fields of another document of its id; a document
+    is covered where its own fields and values are among these. So covering is an equality of
+    keys: no two documents of an id are compared, however many it has.
     """
     values = docs.where("id IS NOT NULL").select("doc_id", "id", *_FIELDS).withColumn("hire_date", F.substring("hire_date", 1, 10))
     filled = reduce(add, (F.when(F.col(c).isNotNull(), 1 << k).otherwise(0) for k, c in enumerate(_FIELDS)))
@@ -116,20 +116,23 @@ def redundant_documents(docs: DataFrame) -> DataFrame:
         chosen = (F.when(mask.bitwiseAND(F.lit(1 << k)) != 0, F.col(c)).alias(c) for k, c in enumerate(_FIELDS))
         return F.struct("id", mask.alias("filled"), *chosen)
 
-    keyed = keyed.select("doc_id", "id", "filled", *_FIELDS, key(F.col("filled")).alias("key"))
+    # Bit n of an id's shapes is set if one of its documents has n as its filled fields.
+    shapes = keyed.groupBy("id").agg(F.bit_or(F.expr("shiftleft(1L, filled)")).alias("shapes")).where(F.bit_count("shapes") > 1)
+    keyed = keyed.select("doc_id", key(F.col("filled")).alias("key"))
     distinct = keyed.groupBy("key").agg(F.min("doc_id").alias("first"))
-    several = distinct.groupBy("key.id").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("id")
-    open_kinds = distinct.select("key", "first", "key.*").join(several, "id", "left_semi")
 
     def parts(kinds: DataFrame) -> DataFrame:
-        part = kinds.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("filled") - 1)))
-        part = part.where((F.col("filled") > 0) & (F.col("part").bitwiseAND(F.col("filled")) == F.col("part")))
-        return part.select(key(F.col("part")).alias("key"), "first")
-
-    covered = parts(open_kinds).select("key").distinct()
-    keepers = parts(open_kinds.join(covered, "key", "left_anti")).groupBy("key").agg(F.min("first").alias("keeper"))
+        part = kinds.withColumn("part", F.explode(F.sequence(F.lit(0), "filled")))
+        part = part.where((F.col("part").bitwiseAND(F.col("filled")) == F.col("part")) & (F.getbit("shapes", "part") == 1))
+        return part.withColumn("key", key(F.col("part")))
+
+    own = F.when(F.col("part") == F.col("filled"), F.col("first"))
+    seen = parts(distinct.select("first", "key.*").join(shapes, "id")).groupBy("key")
+    seen = seen.agg(F.min(own).alias("first"), F.max("filled").alias("widest"), F.max("shapes").alias("shapes"))
+    uncovered = seen.where("widest = key.filled").select("first", "shapes", "key.*")
+    keepers = parts(uncovered).groupBy("key").agg(F.min("first").alias("keeper"))
     kept = distinct.join(keepers, "key", "left").select("key", F.coalesce("keeper", "first").alias("kept_doc_id"))
-    return keyed.select("doc_id", "id", "key").join(kept, "key").where("doc_id <> kept_doc_id").select("doc_id", "id", "kept_doc_id")
+    return keyed.join(kept, "key").where("doc_id <> kept_doc_id").select("doc_id", "key.id", "kept_doc_id")
 
 
 def document_cleanup_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
